@@ -69,6 +69,24 @@ def _slot_structs(slots: Sequence[Slot], with_rows: bool) -> Column:
     return F.array(*structs)
 
 
+def wide_spend(
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    slots: Sequence[Slot],
+    measure: str = "amount",
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group of ``keys``: ``vector``, the zero-filled slot sums in slot order.
+
+    ``extra`` aggregates (e.g. the group's arrival time) ride in the same
+    hash aggregate.
+    """
+    aggs = [_slot_sum(s, measure).alias(f"_sum{i}") for i, s in enumerate(slots)] + list(extra)
+    wide = df.groupBy(*keys).agg(*aggs)
+    vector = F.array(*[F.coalesce(F.col(f"_sum{i}"), F.lit(0)).cast(TOTAL) for i in range(len(slots))])
+    return wide.select(*[c for c in wide.columns if not c.startswith("_sum")], vector.alias("vector"))
+
+
 def spend_vector(records: DataFrame, slots: Sequence[Slot], keys: Sequence[str] = ("batch_id",)) -> DataFrame:
     """One row per batch present and per slot: the zero-filled spend sums."""
     return slot_sums(records, list(keys), slots)
