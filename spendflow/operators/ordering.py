@@ -76,8 +76,8 @@ def with_running_sums(
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` (name -> expression) in ``order``.
 
-    ``order`` must be unique per row.  ``position`` optionally names a
-    1-based position column as well.
+    ``order`` should be unique per row (ties are summed in arbitrary order).
+    ``position`` optionally names a 1-based position column as well.
     """
     ranged = _ranged(df, order, [], partitions)
     upto = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
