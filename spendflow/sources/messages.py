@@ -86,7 +86,12 @@ def decode_batches(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     fields and ts.  Unreadable messages give no rows; see ``bad_messages``.
     ``keep`` names extra message columns to carry along.
     """
-    good = parsed(messages).where(F.col("_kind") == "records")
+    return decode_parsed(parsed(messages), keep)
+
+
+def decode_parsed(parsed_messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``decode_batches`` for messages already passed through ``parsed``."""
+    good = parsed_messages.where(F.col("_kind") == "records")
     exploded = good.select(
         *MESSAGE_KEY, *keep, "timestamp", F.posexplode("_elements").alias("seq", "_e")
     )
@@ -98,8 +103,13 @@ def decode_batches(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not a batch of records, with the reason why."""
+    return bad_parsed(parsed(messages))
+
+
+def bad_parsed(parsed_messages: DataFrame) -> DataFrame:
+    """``bad_messages`` for messages already passed through ``parsed``."""
     return (
-        parsed(messages)
+        parsed_messages
         .where(F.col("_kind") != "records")
         .select("topic", "partition", "offset", "timestamp", "value", F.col("_kind").alias("reason"))
     )
@@ -135,3 +145,14 @@ def encode_batches(records: DataFrame) -> DataFrame:
         F.size("_records").cast("long").alias("records"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def spend_records(parsed_messages: DataFrame) -> Column:
+    """Each message's records as an array of (gender, city, goods_type, payment, amount)."""
+    return F.transform(
+        F.col("_elements"),
+        lambda e: F.struct(
+            *[_field(e, k).alias(k) for k in ("gender", "city", "goods_type", "payment")],
+            F.try_variant_get(e, "$.amount", "decimal(18,2)").alias("amount"),
+        ),
+    )
