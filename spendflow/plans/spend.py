@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
@@ -40,3 +41,14 @@ def densify_members(spark: SparkSession, base_dir: str, layout: str = "full20")
 def batch_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each batch's total over its six goods-type slots."""
     return spend.batch_totals(transactions(spark, base_dir))
+
+
+def event_time_window_spend(spark: SparkSession, base_dir: str, width: str = "1 hour") -> DataFrame:
+    """Spend and matching rows per full20 slot and hour of event time.
+
+    Late records count in the hour they happened; rows without a time are
+    left out.
+    """
+    slots = read_layout(slot_layouts(spark, base_dir), "full20")
+    timed = transactions(spark, base_dir).where(F.col("ts").isNotNull())
+    return spend.slot_sums(timed, [F.window("ts", width).start.alias("window_start")], slots, with_rows=True)
