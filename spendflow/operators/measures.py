@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.functions import labels
+from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.layouts import Slot
 from spendflow.operators.ordering import trailing_lists, with_positions, with_running_sums
 from spendflow.operators.spend import wide_spend
@@ -50,7 +51,7 @@ def running_totals(records: DataFrame) -> DataFrame:
     in_goods = F.col("goods_type").isin(*GOODS_MEMBERS)
     per_batch = records.groupBy("batch_id").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.coalesce(F.sum(F.when(in_goods, F.col("amount"))), F.lit(0)).alias("_amount"),
+        F.coalesce(F.sum(F.when(in_goods, cents(F.col("amount")))), F.lit(0)).alias("_amount"),
         F.count(F.lit(1)).alias("_rows"),
     )
     cumulative = with_running_sums(
@@ -61,7 +62,7 @@ def running_totals(records: DataFrame) -> DataFrame:
     )
     return cumulative.select(
         "batch_id",
-        F.col("cumulative_amount").cast(TOTAL).alias("cumulative_amount"),
+        from_cents(F.col("cumulative_amount")).alias("cumulative_amount"),
         "cumulative_batches",
         F.col("cumulative_rows").cast("long").alias("cumulative_rows"),
     )
@@ -76,7 +77,7 @@ def kpi_cards(records: DataFrame) -> DataFrame:
     """
     per_batch = records.groupBy("batch_id").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("_amount"),
+        F.coalesce(F.sum(cents(F.col("amount"))), F.lit(0)).alias("_amount"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("user_id").alias("batch_users"),
         F.count_distinct("city").alias("batch_cities"),
@@ -91,7 +92,7 @@ def kpi_cards(records: DataFrame) -> DataFrame:
     return cumulative.select(
         "batch_id",
         F.col("cumulative_rows").cast("long").alias("cumulative_rows"),
-        F.col("cumulative_amount").cast(TOTAL).alias("cumulative_amount"),
+        from_cents(F.col("cumulative_amount")).alias("cumulative_amount"),
         "batch_users",
         "batch_cities",
         uptime.alias("uptime_seconds"),
@@ -252,7 +253,7 @@ def money_labels(records: DataFrame) -> DataFrame:
     totals = (
         records.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.sum("amount").cast(TOTAL).alias("total_amount"))
+        .agg(sum_money(F.col("amount")).alias("total_amount"))
         .where(F.col("total_amount").isNotNull())
     )
     return totals.withColumn("label", labels.yuan_label(F.col("total_amount")))

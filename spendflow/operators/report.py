@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.ordering import with_positions
 from spendflow.schema import MEAN_MONEY, REPORT_DIMENSIONS, TOTAL, UNKNOWN
 
@@ -43,7 +44,7 @@ def exact_mean(total: Column, n: Column) -> Column:
 def breakdown(records: DataFrame, dimension: str) -> DataFrame:
     """Per stored value of ``dimension`` (null is a group): total and rows."""
     return records.groupBy(dimension).agg(
-        F.sum("amount").cast(TOTAL).alias("total_amount"),
+        sum_money(F.col("amount")).alias("total_amount"),
         F.count(F.lit(1)).alias("count"),
     )
 
@@ -51,7 +52,7 @@ def breakdown(records: DataFrame, dimension: str) -> DataFrame:
 def mean_breakdown(records: DataFrame, dimension: str) -> DataFrame:
     """Per stored value of ``dimension``: unrounded mean of non-null amounts, rows."""
     return records.groupBy(dimension).agg(
-        exact_mean(F.sum("amount"), F.count("amount")).alias("avg_amount"),
+        exact_mean(sum_money(F.col("amount")), F.count("amount")).alias("avg_amount"),
         F.count(F.lit(1)).alias("count"),
     )
 
@@ -73,10 +74,10 @@ def ranked_breakdown(records: DataFrame, dimension: str) -> DataFrame:
 
 def overview(records: DataFrame) -> DataFrame:
     """One row: total_count, total_amount, avg_amount, unique_users, active_cities."""
-    total = F.sum("amount")
+    total = sum_money(F.col("amount"))
     return records.agg(
         F.count(F.lit(1)).alias("total_count"),
-        total.cast(TOTAL).alias("total_amount"),
+        total.alias("total_amount"),
         rounded_mean(total, F.count("amount")).alias("avg_amount"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("city").alias("active_cities"),
@@ -101,11 +102,11 @@ def report(records: DataFrame) -> DataFrame:
     distinct non-null users and cities.
     """
     groups = (
-        records.select(F.inline(_pairs(REPORT_DIMENSIONS)), "amount")
+        records.select(F.inline(_pairs(REPORT_DIMENSIONS)), cents(F.col("amount")).alias("_cents"))
         .groupBy("section", "member")
         .agg(
-            F.sum("amount").alias("_total"),
-            F.count("amount").alias("_priced"),
+            from_cents(F.sum("_cents")).alias("_total"),
+            F.count("_cents").alias("_priced"),
             F.count(F.lit(1)).alias("count"),
         )
     )
@@ -155,9 +156,9 @@ def lenient_report(records: DataFrame) -> DataFrame:
     dims = list(LENIENT_SUM_SECTIONS + LENIENT_COUNT_SECTIONS)
     filled = fill_unknowns(records, dims + ["user_id"])
     groups = (
-        filled.select(F.inline(_pairs(dims)), "amount")
+        filled.select(F.inline(_pairs(dims)), cents(F.col("amount")).alias("_cents"))
         .groupBy("section", "member")
-        .agg(F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_rows"))
+        .agg(from_cents(F.sum("_cents")).alias("_total"), F.count(F.lit(1)).alias("_rows"))
     )
     section = F.col("section")
     sections = groups.where(~section.isin("_user", "_city", "overview")).select(

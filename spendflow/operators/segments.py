@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.functions.money import sum_money
+
 
 class Segment(NamedTuple):
     cluster: int
@@ -27,7 +29,7 @@ class Segment(NamedTuple):
 def user_features(records: DataFrame) -> DataFrame:
     """Per non-null user_id: amount (sum, 0 if none), action_num (rows), features."""
     per_user = records.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("amount"),
+        F.coalesce(sum_money(F.col("amount")), F.lit(0)).cast("double").alias("amount"),
         F.count(F.lit(1)).cast("double").alias("action_num"),
     )
     return per_user.withColumn("features", F.array("amount", "action_num"))

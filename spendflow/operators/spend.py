@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.operators.layouts import Slot
+from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.schema import GOODS_MEMBERS, TOTAL
 
 PRODUCER_SPAN = 1_000_000_000
@@ -25,7 +26,8 @@ PRODUCER_SPAN = 1_000_000_000
 
 
 def _slot_sum(slot: Slot, measure: str) -> Column:
-    return F.sum(F.when(F.col(slot.dimension) == F.lit(slot.member), F.col(measure)))
+    """Cents of ``measure`` over rows whose dimension equals the member."""
+    return F.sum(F.when(F.col(slot.dimension) == F.lit(slot.member), cents(F.col(measure))))
 
 
 def _slot_rows(slot: Slot) -> Column:
@@ -61,7 +63,7 @@ def _slot_structs(slots: Sequence[Slot], with_rows: bool) -> Column:
             F.lit(s.slot).cast("int").alias("slot"),
             F.lit(s.dimension).alias("dimension"),
             F.lit(s.member).alias("member"),
-            F.coalesce(F.col(f"_sum{i}"), F.lit(0)).cast(TOTAL).alias("total_amount"),
+            from_cents(F.coalesce(F.col(f"_sum{i}"), F.lit(0))).alias("total_amount"),
         ]
         if with_rows:
             fields.append(F.col(f"_rows{i}").cast("long").alias("rows"))
@@ -83,7 +85,7 @@ def wide_spend(
     """
     aggs = [_slot_sum(s, measure).alias(f"_sum{i}") for i, s in enumerate(slots)] + list(extra)
     wide = df.groupBy(*keys).agg(*aggs)
-    vector = F.array(*[F.coalesce(F.col(f"_sum{i}"), F.lit(0)).cast(TOTAL) for i in range(len(slots))])
+    vector = F.array(*[from_cents(F.coalesce(F.col(f"_sum{i}"), F.lit(0))) for i in range(len(slots))])
     return wide.select(*[c for c in wide.columns if not c.startswith("_sum")], vector.alias("vector"))
 
 
@@ -96,8 +98,8 @@ def member_spend(records: DataFrame, dimension: str, member: str, key: str = "ba
     """Per batch, spend of the rows whose ``dimension`` equals ``member``; 0 if none."""
     if dimension not in records.columns:
         raise ValueError(f"unknown dimension column {dimension!r}")
-    total = F.sum(F.when(F.col(dimension) == F.lit(member), F.col("amount")))
-    return records.groupBy(key).agg(F.coalesce(total, F.lit(0)).cast(TOTAL).alias("total_amount"))
+    total = F.sum(F.when(F.col(dimension) == F.lit(member), cents(F.col("amount"))))
+    return records.groupBy(key).agg(from_cents(F.coalesce(total, F.lit(0))).alias("total_amount"))
 
 
 def densify_members(records: DataFrame, slots: Sequence[Slot], key: str = "batch_id") -> DataFrame:
@@ -114,8 +116,8 @@ def densify_members(records: DataFrame, slots: Sequence[Slot], key: str = "batch
 def batch_totals(records: DataFrame, key: str = "batch_id") -> DataFrame:
     """A batch's total, defined as the sum of its six goods-type slots."""
     in_goods = F.col("goods_type").isin(*GOODS_MEMBERS)
-    total = F.sum(F.when(in_goods, F.col("amount")))
-    return records.groupBy(key).agg(F.coalesce(total, F.lit(0)).cast(TOTAL).alias("total_amount"))
+    total = F.sum(F.when(in_goods, cents(F.col("amount"))))
+    return records.groupBy(key).agg(from_cents(F.coalesce(total, F.lit(0))).alias("total_amount"))
 
 
 def producer_batch_ranges(records: DataFrame, chunk: int = 100_000) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.functions.money import cents, from_cents
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
 from spendflow.operators.ordering import with_positions
@@ -91,7 +92,7 @@ def system_overview(spark: SparkSession, base_dir: str, history: int = 1000) ->
         "zone", "length",
     )
     txn = F.col("_txn")
-    total = F.sum(F.when(txn, F.col("amount")))
+    total = from_cents(F.sum(F.when(txn, cents(F.col("amount")))))
     zone_cols = []
     for z, label in (("raw_data", "raw"), ("processed", "processed"), ("analytics", "analytics"), ("warehouse", "warehouse")):
         zone_cols.append(F.count(F.when(F.col("zone") == z, 1)).alias(f"{label}_files"))
@@ -99,7 +100,7 @@ def system_overview(spark: SparkSession, base_dir: str, history: int = 1000) ->
     return recent.unionByName(files).agg(
         F.count(F.when(txn, 1)).alias("history_rows"),
         F.count(F.when(txn, 1)).alias("total_count"),
-        total.cast(TOTAL).alias("total_amount"),
+        total.alias("total_amount"),
         rep.rounded_mean(total, F.count(F.when(txn, F.col("amount")))).alias("avg_amount"),
         F.count_distinct(F.when(txn, F.col("user_id"))).alias("unique_users"),
         F.count_distinct(F.when(txn, F.col("city"))).alias("active_cities"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.functions.money import sum_money
 from spendflow.operators import quality
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
@@ -86,10 +87,10 @@ def approx_overview(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> Da
     standard deviation.
     """
     records = transactions(spark, base_dir)
-    total = F.sum("amount")
+    total = sum_money(F.col("amount"))
     return records.agg(
         F.count(F.lit(1)).alias("total_count"),
-        total.cast(TOTAL).alias("total_amount"),
+        total.alias("total_amount"),
         rep.rounded_mean(total, F.count("amount")).cast(MEAN_MONEY).alias("avg_amount"),
         F.approx_count_distinct("user_id", rsd).alias("unique_users"),
         F.approx_count_distinct("city", rsd).alias("active_cities"),
@@ -127,7 +128,7 @@ def daily_city_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend, rows and distinct shoppers per arrival day and city."""
     records = transactions(spark, base_dir)
     return records.groupBy(F.to_date("arrived_at").alias("day"), "city").agg(
-        F.sum("amount").cast(TOTAL).alias("total_amount"),
+        sum_money(F.col("amount")).alias("total_amount"),
         F.count(F.lit(1)).alias("count"),
         F.count_distinct("user_id").alias("users"),
     )

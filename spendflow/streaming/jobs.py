@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
 from spendflow.operators.spend import slot_sums, wide_spend
@@ -28,15 +29,16 @@ from spendflow.streaming import sinks
 
 def message_vector(records: Column, slots: Sequence[Slot]) -> Column:
     """Zero-filled slot sums of one message's record array, in slot order."""
-    zero = F.lit(0).cast(TOTAL)
+    zero = F.lit(0).cast("long")
 
     def slot_total(s: Slot) -> Column:
-        return F.aggregate(
-            records,
-            zero,
-            lambda acc, r: (
-                acc + F.when(r[s.dimension] == F.lit(s.member), F.coalesce(r["amount"], F.lit(0))).otherwise(F.lit(0))
-            ).cast(TOTAL),
+        return from_cents(
+            F.aggregate(
+                records,
+                zero,
+                lambda acc, r: acc
+                + F.when(r[s.dimension] == F.lit(s.member), F.coalesce(cents(r["amount"]), F.lit(0))).otherwise(F.lit(0)),
+            )
         )
 
     return F.array(*[slot_total(s) for s in slots])
@@ -207,7 +209,7 @@ def running_totals(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Total rows and amount so far (complete mode, one row)."""
-    totals = records.agg(F.count(F.lit(1)).alias("total_rows"), F.sum("amount").cast(TOTAL).alias("total_amount"))
+    totals = records.agg(F.count(F.lit(1)).alias("total_rows"), sum_money(F.col("amount")).alias("total_amount"))
     return sinks.start(totals, sinks.versioned(folder), checkpoint, output_mode="complete", trigger=trigger)
 
 
