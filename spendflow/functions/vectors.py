@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.functions.rows import keep_if
+
 NUMERIC_SHAPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
@@ -46,10 +48,11 @@ def decode_vectors(messages: DataFrame) -> DataFrame:
     """
     parsed = messages.select("partition", "offset", elements(F.col("value")).alias("_els"))
     numeric = F.forall(F.col("_els"), lambda e: F.is_variant_null(e) | is_number(e))
-    return parsed.where(F.col("_els").isNotNull() & numeric).select(
+    valid = F.when(F.col("_els").isNotNull() & numeric, F.col("_els"))
+    return parsed.select(
         "partition",
         "offset",
-        F.posexplode("_els").alias("_pos", "_e"),
+        F.posexplode(valid).alias("_pos", "_e"),
     ).select(
         "partition",
         "offset",
@@ -65,11 +68,13 @@ def coerced_vectors(messages: DataFrame) -> DataFrame:
     value is not a JSON array are dropped.
     """
     parsed = messages.withColumn("_els", elements(F.col("value")))
-    return (
-        parsed.where(F.col("_els").isNotNull())
-        .withColumn("vector", F.transform("_els", lenient_number))
-        .withColumn("slots", F.size("_els").cast("int"))
-        .drop("_els")
+    return parsed.select(
+        keep_if(
+            F.col("_els").isNotNull(),
+            *[F.col(c) for c in messages.columns],
+            F.transform("_els", lenient_number).alias("vector"),
+            F.size("_els").cast("int").alias("slots"),
+        )
     )
 
 

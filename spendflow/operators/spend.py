@@ -25,9 +25,17 @@ PRODUCER_SPAN = 1_000_000_000
 """``batch_id div PRODUCER_SPAN`` is the producer of a batch."""
 
 
-def _slot_sum(slot: Slot, measure: str) -> Column:
-    """Cents of ``measure`` over rows whose dimension equals the member."""
-    return F.sum(F.when(F.col(slot.dimension) == F.lit(slot.member), cents(F.col(measure))))
+CENTS = "_cents"
+
+
+def _with_cents(df: DataFrame, measure: str) -> DataFrame:
+    """Add the measure in whole cents once, for every slot's sum to share."""
+    return df.withColumn(CENTS, cents(F.col(measure)))
+
+
+def _slot_sum(slot: Slot) -> Column:
+    """Cents over rows whose dimension equals the member."""
+    return F.sum(F.when(F.col(slot.dimension) == F.lit(slot.member), F.col(CENTS)))
 
 
 def _slot_rows(slot: Slot) -> Column:
@@ -48,10 +56,10 @@ def slot_sums(
     exact string comparison, null amounts add nothing, and a group without
     matching rows gets 0.  Works on streaming DataFrames as well.
     """
-    aggs = [_slot_sum(s, measure).alias(f"_sum{i}") for i, s in enumerate(slots)]
+    aggs = [_slot_sum(s).alias(f"_sum{i}") for i, s in enumerate(slots)]
     if with_rows:
         aggs += [_slot_rows(s).alias(f"_rows{i}") for i, s in enumerate(slots)]
-    wide = df.groupBy(*keys).agg(*aggs)
+    wide = _with_cents(df, measure).groupBy(*keys).agg(*aggs)
     key_names = [c for c in wide.columns if not c.startswith("_sum") and not c.startswith("_rows")]
     return wide.select(*key_names, F.inline(_slot_structs(slots, with_rows)))
 
@@ -83,8 +91,8 @@ def wide_spend(
     ``extra`` aggregates (e.g. the group's arrival time) ride in the same
     hash aggregate.
     """
-    aggs = [_slot_sum(s, measure).alias(f"_sum{i}") for i, s in enumerate(slots)] + list(extra)
-    wide = df.groupBy(*keys).agg(*aggs)
+    aggs = [_slot_sum(s).alias(f"_sum{i}") for i, s in enumerate(slots)] + list(extra)
+    wide = _with_cents(df, measure).groupBy(*keys).agg(*aggs)
     vector = F.array(*[from_cents(F.coalesce(F.col(f"_sum{i}"), F.lit(0))) for i in range(len(slots))])
     return wide.select(*[c for c in wide.columns if not c.startswith("_sum")], vector.alias("vector"))
 

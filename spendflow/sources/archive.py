@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.functions.rows import keep_if
 from spendflow.functions.vectors import is_number
+from spendflow.sources.messages import is_object
 from spendflow.schema import MONEY, RECORD_FIELDS
 
 ZONES = ("raw_data", "processed", "warehouse", "analytics", "checkpoint")
@@ -131,7 +133,7 @@ def parsed_raw_files(files: DataFrame) -> DataFrame:
     )
     doc = F.try_parse_json(F.col("content").cast("string"))
     elements = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
-    all_objects = F.forall(F.col("_elements"), lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
+    all_objects = F.forall(F.col("_elements"), is_object)
     return (
         raw.withColumn("_doc", doc)
         .withColumn("_elements", elements)
@@ -141,8 +143,8 @@ def parsed_raw_files(files: DataFrame) -> DataFrame:
 
 def load_raw_files(files: DataFrame) -> DataFrame:
     """Records of readable raw-zone files: path, seq and the reporting fields."""
-    readable = parsed_raw_files(files).where("_readable")
-    exploded = readable.select("path", F.posexplode("_elements").alias("seq", "_e"))
+    parsed = parsed_raw_files(files)
+    exploded = parsed.select("path", F.posexplode(F.when(F.col("_readable"), F.col("_elements"))).alias("seq", "_e"))
     e = F.col("_e")
     amount = F.when(is_number(F.try_variant_get(e, "$.amount", "variant")), F.try_variant_get(e, "$.amount", "decimal(18,2)"))
     fields = [c for c in RECORD_FIELDS if c not in ("name", "phone")]
@@ -158,10 +160,13 @@ def load_raw_files(files: DataFrame) -> DataFrame:
 
 def unreadable_raw_files(files: DataFrame) -> DataFrame:
     """Raw-zone JSON files that are not a JSON array of objects."""
-    return parsed_raw_files(files).where(~F.col("_readable")).select("path", "length", "modified_at")
+    parsed = parsed_raw_files(files)
+    return parsed.select(keep_if(~F.col("_readable"), F.col("path"), F.col("length"), F.col("modified_at")))
 
 
 def compact_raw_files(files: DataFrame) -> DataFrame:
     """Readable raw files re-serialised as one-line JSON arrays (``value``)."""
-    readable = parsed_raw_files(files).where("_readable")
-    return readable.select("path", "modified_at", F.to_json(F.col("_doc")).alias("value"))
+    parsed = parsed_raw_files(files)
+    return parsed.select(
+        keep_if(F.col("_readable"), F.col("path"), F.col("modified_at"), F.to_json(F.col("_doc")).alias("value"))
+    )

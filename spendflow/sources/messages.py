@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.functions.rows import keep_if
 from spendflow.schema import MONEY, RECORD_FIELDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -32,10 +33,9 @@ def parsed(messages: DataFrame) -> DataFrame:
     parse, and ``not_records`` for other JSON.
     """
     doc = F.try_parse_json(F.col("value"))
-    shape = F.schema_of_variant(F.col("_doc"))
-    lone = shape.startswith("OBJECT<")
-    elements = F.when(lone, F.array(F.col("_doc"))).otherwise(F.try_variant_get(F.col("_doc"), "$", "array<variant>"))
-    all_objects = F.forall(F.col("_elements"), lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
+    as_array = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
+    elements = F.coalesce(as_array, F.when(is_object(F.col("_doc")), F.array(F.col("_doc"))))
+    all_objects = F.forall(F.col("_elements"), is_object)
     kind = (
         F.when(F.col("_doc").isNull(), F.lit("not_json"))
         .when(F.col("_elements").isNotNull() & all_objects, F.lit("records"))
@@ -44,6 +44,11 @@ def parsed(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_doc", doc).withColumn("_elements", elements).withColumn("_kind", kind)
 
 
+def is_object(v: Column) -> Column:
+    """Whether a variant holds a JSON object (cast to an empty struct, no field walk)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def _field(e: Column, key: str) -> Column:
     return F.try_variant_get(e, f"$.{key}", "string")
 
@@ -91,9 +96,9 @@ def decode_batches(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def decode_parsed(parsed_messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``decode_batches`` for messages already passed through ``parsed``."""
-    good = parsed_messages.where(F.col("_kind") == "records")
-    exploded = good.select(
-        *MESSAGE_KEY, *keep, "timestamp", F.posexplode("_elements").alias("seq", "_e")
+    records = F.when(F.col("_kind") == "records", F.col("_elements"))
+    exploded = parsed_messages.select(
+        *MESSAGE_KEY, *keep, "timestamp", F.posexplode(records).alias("seq", "_e")
     )
     fields = bind_record(F.col("_e"), F.col("timestamp"))
     return exploded.select(*MESSAGE_KEY, *keep, F.col("seq").cast("long").alias("seq"), *fields).select(
@@ -108,11 +113,8 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 
 def bad_parsed(parsed_messages: DataFrame) -> DataFrame:
     """``bad_messages`` for messages already passed through ``parsed``."""
-    return (
-        parsed_messages
-        .where(F.col("_kind") != "records")
-        .select("topic", "partition", "offset", "timestamp", "value", F.col("_kind").alias("reason"))
-    )
+    columns = [F.col(c) for c in ("topic", "partition", "offset", "timestamp", "value")]
+    return parsed_messages.select(keep_if(F.col("_kind") != "records", *columns, F.col("_kind").alias("reason")))
 
 
 def project_spend_fields(decoded: DataFrame) -> DataFrame:

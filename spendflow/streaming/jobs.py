@@ -61,9 +61,9 @@ def slot_rows(vector: Column, slots: Sequence[Slot], with_dimension: bool = True
 
 def message_spend(parsed_messages: DataFrame, slots: Sequence[Slot], with_dimension: bool = True) -> DataFrame:
     """One row per readable message and slot: the message's own spend vector."""
-    good = parsed_messages.where(F.col("_kind") == "records")
-    vector = message_vector(msg.spend_records(good), slots)
-    return good.select("topic", "partition", "offset", F.inline(slot_rows(vector, slots, with_dimension)))
+    vector = message_vector(msg.spend_records(parsed_messages), slots)
+    rows = F.when(F.col("_kind") == "records", slot_rows(vector, slots, with_dimension))
+    return parsed_messages.select("topic", "partition", "offset", F.inline(rows))
 
 
 def ingest(
@@ -117,10 +117,16 @@ def per_message_spend(
 
 def _exploded_records(messages: DataFrame) -> DataFrame:
     """Records of readable messages; an empty batch keeps one all-null record."""
-    good = msg.parsed(messages).where(F.col("_kind") == "records")
-    return good.select("timestamp", F.explode_outer(msg.spend_records(good)).alias("_r")).select(
-        "timestamp", "_r.*"
-    )
+    parsed = msg.parsed(messages)
+    records = msg.spend_records(parsed)
+    # An empty batch keeps one all-null record so its window still appears.
+    padded = F.when(F.size(records) == 0, F.array(F.lit(None).cast(records_type()))).otherwise(records)
+    kept = F.when(F.col("_kind") == "records", padded)
+    return parsed.select("timestamp", F.explode(kept).alias("_r")).select("timestamp", "_r.*")
+
+
+def records_type() -> str:
+    return "struct<gender:string,city:string,goods_type:string,payment:string,amount:decimal(18,2)>"
 
 
 def relay(
