@@ -2,16 +2,20 @@
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 task.  Dashboard measures need exactly that -- positions in arrival order,
-running totals, trailing series -- so they are built here from a range
-partitioning instead:
-
-1. ``repartitionByRange`` splits rows into contiguous, sampled (hence
-   balanced) key ranges; equal keys stay in one range.
-2. Each range numbers and sums its own rows with a window partitioned by
-   the range id.
-3. Per-range counts and totals -- one row per range -- get an exclusive
-   prefix, which is broadcast back (its size is the range count, a number
-   we choose) and added.
+running totals, trailing series -- so they are built here from buckets of
+the order instead:
+
+1. The input (already reduced, e.g. one row per batch) is checkpointed
+   once into ``spark.checkpoint.dir``, so every later pass reads the same
+   rows even if executors are lost and work is recomputed.
+2. Bucket bounds are approximate quantiles of a numeric ``key`` that never
+   decreases along the order (one small driver-side list), and each row's
+   bucket is a pure function of its key -- so buckets are balanced and
+   deterministic.
+3. Each bucket numbers and sums its own rows with a window partitioned by
+   the bucket; per-bucket counts and totals (one row per bucket) get an
+   exclusive prefix, which is broadcast back -- its size is the bucket
+   count, a number we choose -- and added.
 
 Trailing windows (the last N values up to each row) then run on buckets
 of consecutive positions, each carrying a copy of the previous bucket's
@@ -25,44 +29,87 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range"
+from spendflow.session import checkpoint_root
+
+_BUCKET = "_bucket"
 _LOCAL = "_local"
 _OFFSET = "_offset"
+MAX_BUCKETS = 1024
+QUANTILE_ERROR = 0.001
+
+
+def time_key(ts: Column) -> Column:
+    """Order key of a timestamp (microseconds since the epoch)."""
+    return F.unix_micros(ts)
+
+
+def text_key(text: Column) -> Column:
+    """A number that never decreases along the binary order of strings.
+
+    It is the first 7 bytes of the UTF-8 text read as an unsigned integer,
+    so strings sharing a 7-byte prefix share a key (and a bucket).
+    """
+    hex_prefix = F.rpad(F.substr(F.hex(text), F.lit(1), F.lit(14)), 14, "0")
+    return F.conv(hex_prefix, 16, 10).cast("long")
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n, MAX_BUCKETS))
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _bucket_of(key: Column, bounds: list[float]) -> Column:
+    """Index of the first bound >= key (binary search as nested CASE); nulls go last."""
 
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
 
-def _range_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not bounds:
+        return F.lit(0)
+    return F.when(key.isNull(), F.lit(len(bounds))).otherwise(search(0, len(bounds)))
 
 
-def _ranged(df: DataFrame, order: Sequence[Column], by: Sequence[str], partitions: int | None) -> DataFrame:
-    n = _range_count(df, partitions)
-    return df.repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn(_PART, F.spark_partition_id())
+def _bucketed(df: DataFrame, key: Column, buckets: int | None) -> DataFrame:
+    n = _bucket_count(df, buckets)
+    keyed = df.withColumn("_key", key.cast("double"))
+    probabilities = [i / n for i in range(1, n)]
+    bounds = sorted(set(keyed.approxQuantile("_key", probabilities, QUANTILE_ERROR))) if n > 1 else []
+    return keyed.withColumn(_BUCKET, _bucket_of(F.col("_key"), bounds)).drop("_key")
 
 
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
+    key: Column,
     by: Sequence[str] = (),
     name: str = "position",
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``by`` group).
 
-    Rows tied on the whole order key get distinct, arbitrary positions.
+    ``key`` is numeric and never decreases along ``order`` (see
+    ``time_key`` and ``text_key``).  Rows tied on the whole order get
+    distinct, arbitrary positions.
     """
     by = list(by)
-    ranged = _ranged(df, order, by, partitions)
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART, *by).orderBy(*order)))
-    counts = ranged.groupBy(_PART, *by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, *by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    # Without groups the offsets table has one row per range: a known, small
-    # size.  With groups it grows with them, so the join strategy is left to
-    # the optimizer's size estimate.
+    bucketed = _bucketed(_materialized(df), key, buckets)
+    local = bucketed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order)))
+    counts = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    # Without groups the offsets table has one row per bucket: a known,
+    # small size.  With groups it grows with them, so the join strategy is
+    # left to the optimizer's size estimate.
     offsets = F.broadcast(offsets) if not by else offsets
-    return local.join(offsets, [_PART, *by]).select(
+    return local.join(offsets, [*by, _BUCKET]).select(
         *df.columns, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long").alias(name)
     )
 
@@ -70,31 +117,32 @@ def with_positions(
 def with_running_sums(
     df: DataFrame,
     order: Sequence[Column],
+    key: Column,
     sums: Mapping[str, Column],
     position: str | None = None,
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` (name -> expression) in ``order``.
 
-    ``order`` should be unique per row (ties are summed in arbitrary order).
+    ``order`` should be unique per row; ``key`` as in ``with_positions``.
     ``position`` optionally names a 1-based position column as well.
     """
-    ranged = _ranged(df, order, [], partitions)
-    upto = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucketed = _bucketed(_materialized(df), key, buckets)
+    upto = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_cols = [F.sum(expr).over(upto).alias(f"_cum_{k}") for k, expr in sums.items()]
     if position:
-        local_cols.append(F.row_number().over(Window.partitionBy(_PART).orderBy(*order)).alias(_LOCAL))
-    local = ranged.select("*", *local_cols)
+        local_cols.append(F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).alias(_LOCAL))
+    local = bucketed.select("*", *local_cols)
     totals = [F.sum(expr).alias(f"_tot_{k}") for k, expr in sums.items()]
     if position:
         totals.append(F.count(F.lit(1)).alias("_tot__n"))
-    per_range = ranged.groupBy(_PART).agg(*totals)
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(_BUCKET).agg(*totals)
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     names = list(sums) + (["_n"] if position else [])
-    offsets = per_range.select(
-        _PART, *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in names]
+    offsets = per_bucket.select(
+        _BUCKET, *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in names]
     )
-    joined = local.join(F.broadcast(offsets), _PART)
+    joined = local.join(F.broadcast(offsets), _BUCKET)
     out = [F.col(c) for c in df.columns]
     out += [(F.col(f"_off_{k}") + F.col(f"_cum_{k}")).alias(k) for k in sums]
     if position:
@@ -120,13 +168,13 @@ def trailing_lists(
         raise ValueError("bucket_size must be at least the window length")
     pos = F.col(position)
     bucket = F.floor((pos - 1) / bucket_size).cast("long")
-    own = df.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
+    own = df.withColumn("_pbucket", bucket).withColumn("_halo", F.lit(False))
     tail = (
         df.where(((pos - 1) % bucket_size) >= bucket_size - (length - 1))
-        .withColumn("_bucket", bucket + 1)
+        .withColumn("_pbucket", bucket + 1)
         .withColumn("_halo", F.lit(True))
     )
-    frame = Window.partitionBy("_bucket", *by).orderBy(pos).rowsBetween(-(length - 1), Window.currentRow)
+    frame = Window.partitionBy("_pbucket", *by).orderBy(pos).rowsBetween(-(length - 1), Window.currentRow)
     both = own.unionByName(tail) if length > 1 else own
     lists = [F.collect_list(expr).over(frame).alias(name) for name, expr in values.items()]
-    return both.select("*", *lists).where(~F.col("_halo")).drop("_bucket", "_halo")
+    return both.select("*", *lists).where(~F.col("_halo")).drop("_pbucket", "_halo")

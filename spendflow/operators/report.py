@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents, sum_money
+from spendflow.functions.rows import keep_if
 from spendflow.operators.ordering import with_positions
 from spendflow.schema import MEAN_MONEY, REPORT_DIMENSIONS, TOTAL, UNKNOWN
 
@@ -69,7 +70,8 @@ def spend_order(member: str) -> list[Column]:
 
 def ranked_breakdown(records: DataFrame, dimension: str) -> DataFrame:
     """``breakdown`` with a 1-based ``position`` by total, descending."""
-    return with_positions(breakdown(records, dimension), spend_order(dimension))
+    largest_first = F.coalesce(-F.col("total_amount").cast("double"), F.lit(float("inf")))
+    return with_positions(breakdown(records, dimension), spend_order(dimension), largest_first)
 
 
 def overview(records: DataFrame) -> DataFrame:
@@ -110,19 +112,27 @@ def report(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("count"),
         )
     )
+    # Both consumers read ``groups`` through a generator, so neither filter
+    # is pushed below the aggregate: the scan and shuffle run once and the
+    # second consumer reuses them.
     section = F.col("section")
-    sections = groups.where(~section.isin("_user", "_city", "overview")).select(
-        "section",
-        "member",
-        F.when(section.isin(*TOTAL_SECTIONS), F.col("_total")).cast(TOTAL).alias("total_amount"),
-        F.when(section.isin(*MEAN_SECTIONS), exact_mean(F.col("_total"), F.col("_priced"))).alias("avg_amount"),
-        "count",
-        F.lit(None).cast("long").alias("users"),
-        F.lit(None).cast("long").alias("cities"),
+    helper = section.isin("_user", "_city", "overview")
+    sections = groups.select(
+        keep_if(
+            ~helper,
+            section,
+            F.col("member"),
+            F.when(section.isin(*TOTAL_SECTIONS), F.col("_total")).cast(TOTAL).alias("total_amount"),
+            F.when(section.isin(*MEAN_SECTIONS), exact_mean(F.col("_total"), F.col("_priced"))).alias("avg_amount"),
+            F.col("count"),
+            F.lit(None).cast("long").alias("users"),
+            F.lit(None).cast("long").alias("cities"),
+        )
     )
+    helpers = groups.select(keep_if(helper, section, F.col("member"), F.col("_total"), F.col("_priced"), F.col("count")))
     is_overview = section == "overview"
     total = F.sum(F.when(is_overview, F.col("_total")))
-    summary = groups.where(section.isin("_user", "_city", "overview")).agg(
+    summary = helpers.agg(
         F.lit("overview").alias("section"),
         F.lit(None).cast("string").alias("member"),
         total.cast(TOTAL).alias("total_amount"),
@@ -161,18 +171,14 @@ def lenient_report(records: DataFrame) -> DataFrame:
         .agg(from_cents(F.sum("_cents")).alias("_total"), F.count(F.lit(1)).alias("_rows"))
     )
     section = F.col("section")
-    sections = groups.where(~section.isin("_user", "_city", "overview")).select(
-        "section",
-        "member",
-        F.when(section.isin(*LENIENT_SUM_SECTIONS), F.col("_total"))
-        .otherwise(F.col("_rows"))
-        .cast(TOTAL)
-        .alias("value"),
-    )
+    helper = section.isin("_user", "_city", "overview")
+    value = F.when(section.isin(*LENIENT_SUM_SECTIONS), F.col("_total")).otherwise(F.col("_rows")).cast(TOTAL)
+    sections = groups.select(keep_if(~helper, section, F.col("member"), value.alias("value")))
+    helpers = groups.select(keep_if(helper, section, F.col("_total"), F.col("_rows")))
     is_overview = section == "overview"
     rows = F.coalesce(F.sum(F.when(is_overview, F.col("_rows"))), F.lit(0))
     total = F.coalesce(F.sum(F.when(is_overview, F.col("_total"))), F.lit(0))
-    summary = groups.where(section.isin("_user", "_city", "overview")).agg(
+    summary = helpers.agg(
         rows.alias("total_count"),
         total.alias("total_amount"),
         F.coalesce(F.round(F.try_divide(total, rows), 2), F.lit(0)).alias("avg_amount"),

@@ -54,7 +54,20 @@ def test_positions_are_global_across_ranges(spark):
     from spendflow.operators.ordering import with_positions, with_running_sums
 
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit(1).alias("one"))
-    got = with_positions(df, [F.col("k")], partitions=7).select("k", "position").collect()
+    got = with_positions(df, [F.col("k")], F.col("k"), buckets=7).select("k", "position").collect()
     assert all(r.position == r.k + 1 for r in got)
-    sums = with_running_sums(df, [F.col("k")], {"c": F.col("one")}, position="p", partitions=5).collect()
+    sums = with_running_sums(df, [F.col("k")], F.col("k"), {"c": F.col("one")}, position="p", buckets=5).collect()
     assert all(r.c == r.k + 1 == r.p for r in sums)
+
+
+def test_text_key_follows_binary_order(spark):
+    from spendflow.operators.ordering import text_key, with_positions
+
+    # Made-up names mixing ASCII, CJK and shared prefixes.
+    names = ["a", "ab", "abcdefgh1", "abcdefgh2", "b", "北京", "上海", "Z", "", "zz"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    keys = {r.name: r.k for r in df.select("name", text_key(F.col("name")).alias("k")).collect()}
+    ordered = sorted(names, key=lambda n: n.encode("utf-8"))
+    assert [keys[n] for n in ordered] == sorted(keys[n] for n in ordered)
+    got = with_positions(df, [F.col("name")], text_key(F.col("name")), buckets=3).collect()
+    assert sorted(got, key=lambda r: r.position) == sorted(got, key=lambda r: r.name.encode("utf-8"))
