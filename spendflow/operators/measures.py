@@ -267,7 +267,10 @@ class Place(NamedTuple):
 
 
 MAX_PLACES = 4096
-"""Largest coordinate lookup a job accepts; it becomes literal expressions."""
+"""Largest coordinate lookup a job reads (it is broadcast)."""
+
+MAX_LITERAL_PLACES = 256
+"""Most mapped cities that become per-city conditional sums in one aggregate."""
 
 
 def read_places(coords: DataFrame) -> list[Place]:
@@ -282,38 +285,32 @@ def _mapped(places: Sequence[Place]) -> list[Place]:
     return [p for p in places if p.lon is not None and p.lat is not None]
 
 
+def places_frame(spark, places: Sequence[Place]) -> DataFrame:
+    return spark.createDataFrame([tuple(p) for p in places], "city string, lon double, lat double")
+
+
 def city_geo_spend(records: DataFrame, places: Sequence[Place]) -> DataFrame:
-    """Per batch and mapped city seen in it: coordinates and spend (0 if unpriced)."""
-    mapped = _mapped(places)
-    slots = [Slot(i + 1, "city", p.city) for i, p in enumerate(mapped)]
-    sums = wide_spend(
-        records,
-        ["batch_id"],
-        slots,
-        extra=[F.count(F.when(F.col("city") == F.lit(p.city), 1)).alias(f"_seen{i}") for i, p in enumerate(mapped)],
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(p.city).alias("city"),
-                F.lit(p.lon).cast("double").alias("lon"),
-                F.lit(p.lat).cast("double").alias("lat"),
-                F.col("vector")[i].alias("total_amount"),
-                F.col(f"_seen{i}").alias("_seen"),
-            )
-            for i, p in enumerate(mapped)
-        ]
-    )
-    return (
-        sums.select("batch_id", F.inline(entries))
-        .where(F.col("_seen") > 0)
-        .select("batch_id", "city", "lon", "lat", "total_amount")
+    """Per batch and mapped city seen in it: coordinates and spend (0 if unpriced).
+
+    An ordinary (batch, city) aggregate joined to the coordinate lookup,
+    which is broadcast: ``read_places`` has bounded its size.
+    """
+    mapped = places_frame(records.sparkSession, _mapped(places))
+    per_city = records.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(
+        F.coalesce(sum_money(F.col("amount")), F.lit(0).cast(TOTAL)).alias("total_amount")
     )
+    return per_city.join(F.broadcast(mapped), "city").select("batch_id", "city", "lon", "lat", "total_amount")
 
 
 def bubble_sizes(records: DataFrame, places: Sequence[Place], divisor: float = 1000.0) -> DataFrame:
-    """Per batch and mapped city: spend (0 if none) and its clamped bubble size."""
+    """Per batch and mapped city: spend (0 if none) and its clamped bubble size.
+
+    Every batch gets a row for every mapped city, so the cities become
+    conditional sums of one aggregate; their number is bounded.
+    """
     mapped = _mapped(places)
+    if len(mapped) > MAX_LITERAL_PLACES:
+        raise ValueError(f"more than {MAX_LITERAL_PLACES} mapped cities; zero-filled bubbles need a smaller lookup")
     slots = [Slot(i + 1, "city", p.city) for i, p in enumerate(mapped)]
     sums = wide_spend(records, ["batch_id"], slots)
     entries = F.array(
