@@ -15,7 +15,6 @@ from spendflow.schema import (
     DEVICE_MEMBERS,
     MEAN_MONEY,
     REPORTING_COLUMNS,
-    TOTAL,
 )
 from spendflow.session import run_folder
 from spendflow.sources.tables import slot_layouts, transactions

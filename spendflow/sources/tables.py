@@ -32,7 +32,7 @@ def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "txn_messages")
+    return spread(read_table(spark, base_dir, "txn_messages"))
 
 
 def vector_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def vector_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "archive_files")
+    return spread(read_table(spark, base_dir, "archive_files"))
 
 
 def city_coords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,3 +49,17 @@ def city_coords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def slot_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "slot_layouts")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing JSON messages is heavy per row; a small table stored as one
+    row group would otherwise be parsed by a single task.  Large inputs
+    (many files or row groups) are returned untouched, so this never adds
+    a shuffle where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

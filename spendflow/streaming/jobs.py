@@ -1,8 +1,7 @@
 """Streaming jobs.
 
-* Per-message spend vectors are computed from each message's own records
-  with higher-order array functions: a pure projection, so the stream
-  needs no shuffle and no state for them.
+* Per-message spend vectors are computed inside each micro-batch (a
+  plain batch DataFrame), so the stream keeps no state for them.
 * Time-windowed spend and distinct-user estimates are streaming
   aggregations with a watermark, so state for finished windows is dropped.
 * Outputs go through ``foreachBatch`` into folders keyed by micro-batch id
@@ -13,57 +12,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendflow.functions.money import cents, from_cents, sum_money
+from spendflow.functions.money import sum_money
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
 from spendflow.operators.spend import slot_sums, wide_spend
-from spendflow.schema import TOTAL
 from spendflow.sources import messages as msg
+from spendflow.sources.tables import spread
 from spendflow.sources.topics import publish
 from spendflow.streaming import sinks
 
 
-def message_vector(records: Column, slots: Sequence[Slot]) -> Column:
-    """Zero-filled slot sums of one message's record array, in slot order."""
-    zero = F.lit(0).cast("long")
-
-    def slot_total(s: Slot) -> Column:
-        return from_cents(
-            F.aggregate(
-                records,
-                zero,
-                lambda acc, r: acc
-                + F.when(r[s.dimension] == F.lit(s.member), F.coalesce(cents(r["amount"]), F.lit(0))).otherwise(F.lit(0)),
-            )
-        )
-
-    return F.array(*[slot_total(s) for s in slots])
-
-
-def slot_rows(vector: Column, slots: Sequence[Slot], with_dimension: bool = True) -> Column:
-    """A slot vector as an array of (slot, [dimension,] member, total_amount) structs."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(s.slot).cast("int").alias("slot"),
-                *([F.lit(s.dimension).alias("dimension")] if with_dimension else []),
-                F.lit(s.member).alias("member"),
-                vector[i].alias("total_amount"),
-            )
-            for i, s in enumerate(slots)
-        ]
-    )
-
-
 def message_spend(parsed_messages: DataFrame, slots: Sequence[Slot], with_dimension: bool = True) -> DataFrame:
-    """One row per readable message and slot: the message's own spend vector."""
-    vector = message_vector(msg.spend_records(parsed_messages), slots)
-    rows = F.when(F.col("_kind") == "records", slot_rows(vector, slots, with_dimension))
-    return parsed_messages.select("topic", "partition", "offset", F.inline(rows))
+    """One row per readable message and slot: the message's own spend vector.
+
+    Records are exploded and summed per message with the conditional-sum
+    aggregate; a message's records come from one input row, so partial
+    aggregation collapses them before the shuffle.  An empty batch still
+    yields its zero vector.
+    """
+    exploded = _exploded_records(parsed_messages, keys=("topic", "partition", "offset"), parsed=True)
+    rows = slot_sums(exploded, ["topic", "partition", "offset"], slots)
+    return rows if with_dimension else rows.drop("dimension")
 
 
 def ingest(
@@ -82,7 +55,7 @@ def ingest(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parsed(batch).persist()
+        parsed = msg.parsed(spread(batch)).persist()
         try:
             sinks.write_epoch(batch.select("topic", "partition", "offset", "timestamp", "value"), f"{root}/raw_data", epoch)
             sinks.write_epoch(msg.decode_parsed(parsed), f"{root}/history", epoch)
@@ -104,7 +77,7 @@ def per_message_spend(
     """One tick per readable message: its slot vector as rows; bad messages set aside."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parsed(batch).persist()
+        parsed = msg.parsed(spread(batch)).persist()
         try:
             rows = message_spend(parsed, slots, with_dimension=False)
             sinks.write_epoch(rows.select("partition", "offset", "slot", "member", "total_amount"), f"{root}/ticks", epoch)
@@ -115,14 +88,14 @@ def per_message_spend(
     return sinks.start(messages, handle, checkpoint, trigger=trigger)
 
 
-def _exploded_records(messages: DataFrame) -> DataFrame:
-    """Records of readable messages; an empty batch keeps one all-null record."""
-    parsed = msg.parsed(messages)
-    records = msg.spend_records(parsed)
-    # An empty batch keeps one all-null record so its window still appears.
+def _exploded_records(messages: DataFrame, keys: Sequence[str] = ("timestamp",), parsed: bool = False) -> DataFrame:
+    """Records of readable messages with ``keys``; an empty batch keeps one all-null record."""
+    parsed_messages = messages if parsed else msg.parsed(messages)
+    records = msg.spend_records(parsed_messages)
+    # An empty batch keeps one all-null record so its message or window still appears.
     padded = F.when(F.size(records) == 0, F.array(F.lit(None).cast(records_type()))).otherwise(records)
     kept = F.when(F.col("_kind") == "records", padded)
-    return parsed.select("timestamp", F.explode(kept).alias("_r")).select("timestamp", "_r.*")
+    return parsed_messages.select(*keys, F.explode(kept).alias("_r")).select(*keys, "_r.*")
 
 
 def records_type() -> str:

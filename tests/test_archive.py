@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendflow.plans import archive as jobs
 from spendflow.sources import archive as arc
