@@ -31,22 +31,25 @@ def _violation(column: str, value: Column, bad: Column) -> Column:
     )
 
 
-def violation_checks(domains: Mapping[str, Sequence[str]]) -> list[Column]:
-    """One (column, value, bad) struct per checked column of a record."""
+def _checks(domains: Mapping[str, Sequence[str]]) -> list[tuple[str, Column, Column]]:
+    """(column, value, offending) for every checked column of a record."""
     checks = []
     for column, members in domains.items():
         c = F.col(column)
-        checks.append(_violation(column, c, c.isNull() | ~c.isin(*members)))
+        checks.append((column, c, c.isNull() | ~c.isin(*members)))
     uid = F.col("user_id")
-    checks.append(_violation("user_id", uid, uid.isNull() | ~uid.rlike(USER_ID_PATTERN)))
-    checks.append(_violation("amount", F.lit(None), F.col("amount").isNull()))
-    checks.append(_violation("ts", F.lit(None), F.col("ts").isNull()))
+    checks.append(("user_id", uid, uid.isNull() | ~uid.rlike(USER_ID_PATTERN)))
+    checks.append(("amount", F.lit(None), F.col("amount").isNull()))
+    checks.append(("ts", F.lit(None), F.col("ts").isNull()))
     return checks
 
 
 def offending_rows(records: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rows with at least one out-of-domain or missing value."""
-    any_bad = F.exists(F.array(*violation_checks(domains)), lambda v: v["bad"])
+    conditions = [bad for _, _, bad in _checks(domains)]
+    any_bad = conditions[0]
+    for condition in conditions[1:]:
+        any_bad = any_bad | condition
     return records.where(any_bad)
 
 
@@ -55,11 +58,14 @@ def domain_violations(records: DataFrame, domains: Mapping[str, Sequence[str]])
 
     Offending means null or not exactly a listed member (case and spaces
     matter); ``user_id`` must be eight lower-case hex characters; ``amount``
-    and ``ts`` count their nulls under value null.
+    and ``ts`` count their nulls under value null.  Each row is unpivoted
+    into one (column, value, offending) triple per check; only offending
+    triples reach the aggregate, which is partial map-side.
     """
-    checks = F.filter(F.array(*violation_checks(domains)), lambda v: v["bad"])
+    checks = F.array(*[_violation(column, value, bad) for column, value, bad in _checks(domains)])
     return (
         records.select(F.inline(checks))
+        .where(F.col("bad"))
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
