@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendflow.operators import segments as seg
-from spendflow.session import run_folder
+from spendflow.session import checkpoint_root, run_folder
 from spendflow.sources.tables import transactions
 
 
@@ -15,7 +15,9 @@ def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, base_dir: str, k: int, seed: int):
-    features = seg.user_features(transactions(spark, base_dir)).persist()
+    """Features (checkpointed once: the fit and the assignment both read them) and the fit."""
+    checkpoint_root(spark)
+    features = seg.user_features(transactions(spark, base_dir)).checkpoint(eager=True)
     model, segments = seg.fit(features, k=k, seed=seed)
     return features, model, segments
 
@@ -32,7 +34,6 @@ def user_segmentation(spark: SparkSession, base_dir: str, k: int = 3, seed: int
     model.write().overwrite().save(f"{target}/model")
     assigned = seg.assign(features, segments)
     assigned.write.mode("overwrite").parquet(f"{target}/assignments")
-    features.unpersist()
     return seg.summary(spark.read.parquet(f"{target}/assignments"), segments)
 
 

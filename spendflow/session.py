@@ -17,7 +17,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     a fresh folder of its own; a cluster session must name a shared one.
     """
     sc = spark.sparkContext
-    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    directory = sc.getCheckpointDir()
+    if not directory:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            directory = sc.getCheckpointDir()
     if not directory:
         if not sc.master.startswith("local"):
             raise RuntimeError(
