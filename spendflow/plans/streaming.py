@@ -17,7 +17,7 @@ from spendflow.session import run_folder
 from spendflow.sources.tables import slot_layouts
 from spendflow.streaming import jobs, sinks
 from spendflow.streaming.jobs import _exists
-from spendflow.streaming.sources import stream_table
+from spendflow.streaming.sources import stream_table, stream_topic
 
 FULL_TOPIC = "shop.txn"
 LEGACY_TOPIC = "shop.txn.legacy"
@@ -35,7 +35,11 @@ def _versions(spark: SparkSession, folder: str, empty_schema: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _messages(spark: SparkSession, base_dir: str, topic: str, max_files: int | None) -> DataFrame:
+def _messages(spark: SparkSession, base_dir: str, topic: str, max_files: int | None,
+              bootstrap_servers: str | None = None) -> DataFrame:
+    """The raw topic as a stream: from Kafka when servers are given, else the messages table."""
+    if bootstrap_servers:
+        return stream_topic(spark, bootstrap_servers, topic)
     return stream_table(spark, base_dir, "txn_messages", max_files).where(F.col("topic") == topic)
 
 
@@ -43,30 +47,37 @@ INGEST_SCHEMA = "topic string, partition int, offset bigint, slot int, dimension
 
 
 def stream_spend_ingest(spark: SparkSession, base_dir: str, root: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Stream the full-shape topic: archive, decode, 20-slot vector per message."""
     root = root or run_folder(spark, "ingest")
     slots = read_layout(slot_layouts(spark, base_dir), "full20")
-    _await(jobs.ingest(_messages(spark, base_dir, FULL_TOPIC, max_files), slots, root, f"{root}/_checkpoint"))
+    messages = _messages(spark, base_dir, FULL_TOPIC, max_files, bootstrap_servers)
+    _await(jobs.ingest(messages, slots, root, f"{root}/_checkpoint"))
     return _versions(spark, f"{root}/processed", INGEST_SCHEMA).drop(sinks.EPOCH)
 
 
 def topic_spend_relay(spark: SparkSession, base_dir: str, root: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
-    """Stream legacy messages; 16-slot vector per 2-second window, published as JSON."""
+                      max_files: int | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Stream legacy messages; 16-slot vector per 2-second window, published as JSON.
+
+    With ``bootstrap_servers`` both the input and the result topic are Kafka.
+    """
     root = root or run_folder(spark, "relay")
     slots = read_layout(slot_layouts(spark, base_dir), "compact16")
-    _await(jobs.relay(_messages(spark, base_dir, LEGACY_TOPIC, max_files), slots, root, f"{root}/_checkpoint"))
+    messages = _messages(spark, base_dir, LEGACY_TOPIC, max_files, bootstrap_servers)
+    _await(jobs.relay(messages, slots, root, f"{root}/_checkpoint", bootstrap_servers=bootstrap_servers))
     versions = _versions(spark, f"{root}/windows", "window_start timestamp, window_end timestamp, value string")
     return sinks.latest_per_key(versions, ["window_start"])
 
 
 def stream_message_spend(spark: SparkSession, base_dir: str, topic: str = LEGACY_TOPIC,
-                         root: str | None = None, max_files: int | None = None) -> DataFrame:
+                         root: str | None = None, max_files: int | None = None,
+                         bootstrap_servers: str | None = None) -> DataFrame:
     """One 16-slot tick per readable message of ``topic`` as it arrives."""
     root = root or run_folder(spark, "message-spend")
     slots = read_layout(slot_layouts(spark, base_dir), "compact16")
-    _await(jobs.per_message_spend(_messages(spark, base_dir, topic, max_files), slots, root, f"{root}/_checkpoint"))
+    messages = _messages(spark, base_dir, topic, max_files, bootstrap_servers)
+    _await(jobs.per_message_spend(messages, slots, root, f"{root}/_checkpoint"))
     schema = "partition int, offset bigint, slot int, member string, total_amount decimal(28,2)"
     return _versions(spark, f"{root}/ticks", schema).drop(sinks.EPOCH)
 

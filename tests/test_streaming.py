@@ -83,3 +83,39 @@ def test_ingest_outputs_are_replay_safe(spark, sf0001, scratch):
     full = messages(spark, sf0001).where("topic = 'shop.txn'")
     from spendflow.sources.messages import decode_batches
     assert history.count() == decode_batches(full).count()
+
+
+def _split_by_arrival(spark, src, dest, table, time_col, fraction=0.6):
+    """Copy ``table`` into ``dest`` as two files split by ``time_col``; return a function adding the second."""
+    rows = spark.read.parquet(f"{src}/{table}.parquet")
+    cut = rows.select(F.percentile_approx(F.unix_micros(time_col), fraction)).scalar()
+    early = rows.where(F.unix_micros(time_col) <= cut)
+    late = rows.where(F.unix_micros(time_col) > cut)
+    target = os.path.join(dest, f"{table}.parquet")
+    early.coalesce(1).write.parquet(target)
+    return lambda: late.coalesce(1).write.mode("append").parquet(target)
+
+
+def _copy_lookups(spark, src, dest):
+    for name in ("slot_layouts", "city_coords"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(os.path.join(dest, f"{name}.parquet"))
+
+
+def test_tumbling_spend_after_restart_equals_batch(spark, sf0001, scratch):
+    data = os.path.join(scratch, "data")
+    _copy_lookups(spark, sf0001, data)
+    add_rest = _split_by_arrival(spark, sf0001, data, "txn_records", "arrived_at")
+    root = os.path.join(scratch, "state")
+    jobs.stream_tumbling_spend(spark, data, root=root, max_files=1).count()
+    add_rest()
+    assert_matches_sql(jobs.stream_tumbling_spend(spark, data, root=root, max_files=1), data, "stream_tumbling_spend")
+
+
+def test_ingest_after_restart_equals_batch(spark, sf0001, scratch):
+    data = os.path.join(scratch, "data")
+    _copy_lookups(spark, sf0001, data)
+    add_rest = _split_by_arrival(spark, sf0001, data, "txn_messages", "timestamp")
+    root = os.path.join(scratch, "state")
+    jobs.stream_spend_ingest(spark, data, root=root, max_files=1).count()
+    add_rest()
+    assert_matches_sql(jobs.stream_spend_ingest(spark, data, root=root, max_files=1), data, "stream_spend_ingest")
