@@ -17,6 +17,8 @@ from spendflow.sources.tables import archive_files, slot_layouts, transactions
 from spendflow.sources.topics import publish
 
 TRANSACTION_TOPIC = "shop.txn"
+ZONE_LABELS = (("raw_data", "raw"), ("processed", "processed"), ("analytics", "analytics"), ("warehouse", "warehouse"))
+"""Zones reported by the status row, with their column-name prefixes."""
 
 
 def archive_raw(spark: SparkSession, base_dir: str, archive_root: str | None = None) -> DataFrame:
@@ -94,9 +96,11 @@ def system_overview(spark: SparkSession, base_dir: str, history: int = 1000) ->
     txn = F.col("_txn")
     total = from_cents(F.sum(F.when(txn, cents(F.col("amount")))))
     zone_cols = []
-    for z, label in (("raw_data", "raw"), ("processed", "processed"), ("analytics", "analytics"), ("warehouse", "warehouse")):
-        zone_cols.append(F.count(F.when(F.col("zone") == z, 1)).alias(f"{label}_files"))
-        zone_cols.append(arc.size_kb(F.coalesce(F.sum(F.when(F.col("zone") == z, F.col("length"))), F.lit(0))).alias(f"{label}_kb"))
+    for zone, label in ZONE_LABELS:
+        in_zone = F.col("zone") == zone
+        zone_bytes = F.coalesce(F.sum(F.when(in_zone, F.col("length"))), F.lit(0))
+        zone_cols.append(F.count(F.when(in_zone, 1)).alias(f"{label}_files"))
+        zone_cols.append(arc.size_kb(zone_bytes).alias(f"{label}_kb"))
     return recent.unionByName(files).agg(
         F.count(F.when(txn, 1)).alias("history_rows"),
         F.count(F.when(txn, 1)).alias("total_count"),
@@ -108,10 +112,28 @@ def system_overview(spark: SparkSession, base_dir: str, history: int = 1000) ->
     )
 
 
-def _document(sections: DataFrame, overview: DataFrame) -> DataFrame:
-    entries = sections.select(F.struct("section", F.col("rows")).alias("_entry"), F.lit(None).alias("overview"))
-    both = entries.unionByName(overview.select(F.lit(None).alias("_entry"), "overview"), allowMissingColumns=True)
-    return both.agg(
+def report_document(report: DataFrame) -> DataFrame:
+    """A long-form report folded into one JSON-ready document row.
+
+    ``sections`` maps each breakdown to its rows, ``overview`` holds the
+    totals and ``_timestamp`` the time of writing.  The report covers at
+    most the recent-history window, so the document stays small.
+    """
+    row = F.struct("member", "total_amount", "avg_amount", "count")
+    sections = (
+        report.where(F.col("section") != "overview")
+        .groupBy("section")
+        .agg(F.collect_list(row).alias("rows"))
+        .select(F.struct("section", "rows").alias("_entry"), F.lit(None).alias("overview"))
+    )
+    overview = report.where(F.col("section") == "overview").select(
+        F.lit(None).alias("_entry"),
+        F.struct(
+            F.col("count").alias("total_count"), "total_amount", "avg_amount",
+            F.col("users").alias("unique_users"), F.col("cities").alias("active_cities"),
+        ).alias("overview"),
+    )
+    return sections.unionByName(overview, allowMissingColumns=True).agg(
         F.map_from_entries(F.collect_list("_entry")).alias("sections"),
         F.first("overview", ignorenulls=True).alias("overview"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("_timestamp"),
@@ -123,22 +145,10 @@ def recent_analytics_report(spark: SparkSession, base_dir: str, archive_root: st
     """The report over the newest ``history`` rows, appended stamped to the analytics zone."""
     recent = rep.recent_records(transactions(spark, base_dir), history)
     report = rep.report(recent).select(*rep.REPORT_COLUMNS)
-    arc.write_report(_document(*_split(report)), archive_root or run_folder(spark, "archive"))
+    arc.write_report(report_document(report), archive_root or run_folder(spark, "archive"))
     return report
 
 
-def _split(report: DataFrame) -> tuple[DataFrame, DataFrame]:
-    row = F.struct("member", "total_amount", "avg_amount", "count")
-    sections = report.where(F.col("section") != "overview").groupBy("section").agg(F.collect_list(row).alias("rows"))
-    overview = report.where(F.col("section") == "overview").select(
-        F.struct(
-            F.col("count").alias("total_count"), "total_amount", "avg_amount",
-            F.col("users").alias("unique_users"), F.col("cities").alias("active_cities"),
-        ).alias("overview")
-    )
-    return sections, overview
-
-
 def replay_archive_to_topic(spark: SparkSession, base_dir: str, topic_folder: str | None = None,
                             bootstrap_servers: str | None = None) -> DataFrame:
     """Republish readable raw files, oldest first, as one-line JSON messages."""
