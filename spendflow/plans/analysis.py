@@ -5,6 +5,9 @@
 * ``city_payment_mix`` -- spend per city and payment method with each
   method's share of the city.
 * ``top_spenders`` -- the users with the largest total spend.
+* ``batch_size_profile`` -- per producer: batches, gaps in the numbering
+  (lost batches), redelivered batches and batch-size extremes.
+* ``hourly_active_users`` -- exact distinct shoppers per arrival hour.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
+from spendflow.operators.spend import PRODUCER_SPAN
 from spendflow.sources.tables import transactions
 
 LATE_AFTER_SECONDS = 60
@@ -59,3 +63,35 @@ def top_spenders(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     order = [F.col("total_amount").desc_nulls_last(), F.col("user_id")]
     top = per_user.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "total_amount", "count")
+
+
+def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per producer: batches seen, numbering gaps, redeliveries and batch sizes.
+
+    A batch is redelivered when some (batch_id, seq) occurs more than once.
+    ``missing_batches`` counts numbers between the producer's first and last
+    batch that never arrived.  Sizes count distinct records per batch.
+    """
+    records = transactions(spark, base_dir)
+    per_record = records.groupBy("batch_id", "seq").agg(F.count(F.lit(1)).alias("_copies"))
+    per_batch = per_record.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.max("_copies").alias("_copies")
+    )
+    producer = (F.col("batch_id") / F.lit(PRODUCER_SPAN)).cast("long")
+    return per_batch.groupBy(producer.alias("producer")).agg(
+        F.count(F.lit(1)).alias("batches"),
+        (F.max("batch_id") - F.min("batch_id") + 1 - F.count(F.lit(1))).alias("missing_batches"),
+        F.count(F.when(F.col("_copies") > 1, 1)).alias("redelivered_batches"),
+        F.sum("_records").alias("records"),
+        F.min("_records").alias("min_records"),
+        F.max("_records").alias("max_records"),
+        F.count(F.when(F.col("_records") > 500, 1)).alias("batches_over_500"),
+    )
+
+
+def hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC arrival hour: rows and exact distinct non-null users."""
+    records = transactions(spark, base_dir)
+    return records.groupBy(F.date_trunc("hour", "arrived_at").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
+    )
