@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendflow.functions import labels
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.layouts import Slot
-from spendflow.operators.ordering import time_key, trailing_lists, with_positions, with_running_sums
+from spendflow.operators.ordering import order_key, trailing_lists, with_positions, with_running_sums
 from spendflow.operators.spend import wide_spend
 from spendflow.schema import GOODS_MEMBERS, TOTAL
 
@@ -43,7 +43,7 @@ def batch_vectors(records: DataFrame, slots: Sequence[Slot]) -> DataFrame:
 
 def positioned_batches(records: DataFrame, slots: Sequence[Slot], name: str = "position") -> DataFrame:
     """``batch_vectors`` with a 1-based position in arrival order."""
-    return with_positions(batch_vectors(records, slots), batch_order(), time_key(F.col("arrived_at")), name=name)
+    return with_positions(batch_vectors(records, slots), batch_order(), order_key(*BATCH_ORDER), name=name)
 
 
 def running_totals(records: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def running_totals(records: DataFrame) -> DataFrame:
     cumulative = with_running_sums(
         per_batch,
         batch_order(),
-        time_key(F.col("arrived_at")),
+        order_key(*BATCH_ORDER),
         {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")},
         position="cumulative_batches",
     )
@@ -85,7 +85,7 @@ def kpi_cards(records: DataFrame) -> DataFrame:
     )
     first_arrival = per_batch.select(F.min("arrived_at")).scalar()
     cumulative = with_running_sums(
-        per_batch, batch_order(), time_key(F.col("arrived_at")), {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")}
+        per_batch, batch_order(), order_key(*BATCH_ORDER), {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")}
     )
     uptime = F.floor(
         (F.unix_micros(F.col("arrived_at")) - F.unix_micros(first_arrival)) / F.lit(1_000_000)

@@ -8,10 +8,11 @@ the order instead:
 1. The input (already reduced, e.g. one row per batch) is checkpointed
    once into ``spark.checkpoint.dir``, so every later pass reads the same
    rows even if executors are lost and work is recomputed.
-2. Bucket bounds are approximate quantiles of a numeric ``key`` that never
-   decreases along the order (one small driver-side list), and each row's
-   bucket is a pure function of its key -- so buckets are balanced and
-   deterministic.
+2. Bucket bounds are taken from a seeded sample of the order key (a
+   struct of the order columns, ties broken by its later fields), sorted by
+   Spark; the bounds -- one per bucket, a list we size -- come back as
+   literals and each row's bucket is a binary search over them.  Buckets
+   are balanced whatever the skew of any one field, and deterministic.
 3. Each bucket numbers and sums its own rows with a window partitioned by
    the bucket; per-bucket counts and totals (one row per bucket) get an
    exclusive prefix, which is broadcast back -- its size is the bucket
@@ -28,6 +29,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendflow.session import checkpoint_root
 
@@ -35,22 +37,8 @@ _BUCKET = "_bucket"
 _LOCAL = "_local"
 _OFFSET = "_offset"
 MAX_BUCKETS = 1024
-QUANTILE_ERROR = 0.001
-
-
-def time_key(ts: Column) -> Column:
-    """Order key of a timestamp (microseconds since the epoch)."""
-    return F.unix_micros(ts)
-
-
-def text_key(text: Column) -> Column:
-    """A number that never decreases along the binary order of strings.
-
-    It is the first 7 bytes of the UTF-8 text read as an unsigned integer,
-    so strings sharing a 7-byte prefix share a key (and a bucket).
-    """
-    hex_prefix = F.rpad(F.substr(F.hex(text), F.lit(1), F.lit(14)), 14, "0")
-    return F.conv(hex_prefix, 16, 10).cast("long")
+SAMPLE_PER_BUCKET = 20
+SAMPLE_SEED = 17
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -63,28 +51,63 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _bucket_of(key: Column, bounds: list[float]) -> Column:
-    """Index of the first bound >= key (binary search as nested CASE); nulls go last."""
+def _literal(value, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        return F.struct(*[_literal(value[i], f.dataType).alias(f.name) for i, f in enumerate(data_type.fields)])
+    return F.lit(value).cast(data_type)
+
+
+def _bounds(keyed: DataFrame, n: int) -> list[Column]:
+    """Up to ``n - 1`` ascending bucket bounds of ``_key``, as literal columns.
+
+    About ``n * SAMPLE_PER_BUCKET`` keys are sampled with a fixed seed from
+    the materialized input and sorted by Spark, so the bounds follow Spark's
+    own ordering of the key.
+    """
+    if n <= 1:
+        return []
+    total = keyed.count()
+    if total == 0:
+        return []
+    wanted = n * SAMPLE_PER_BUCKET
+    keys = keyed.select("_key")
+    if total > wanted:
+        keys = keys.sample(fraction=wanted / total, seed=SAMPLE_SEED)
+    sample = [r["_key"] for r in keys.orderBy("_key").limit(4 * wanted).collect()]
+    if not sample:
+        return []
+    picks = []
+    for i in range(1, n):
+        candidate = sample[min(len(sample) - 1, (i * len(sample)) // n)]
+        if not picks or candidate != picks[-1]:
+            picks.append(candidate)
+    key_type = keyed.schema["_key"].dataType
+    return [_literal(p, key_type) for p in picks]
+
+
+def _bucket_of(key: Column, bounds: list[Column]) -> Column:
+    """Index of the first bound >= key (binary search as nested CASE)."""
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(key <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return F.when(key <= bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    if not bounds:
-        return F.lit(0)
-    return F.when(key.isNull(), F.lit(len(bounds))).otherwise(search(0, len(bounds)))
+    return search(0, len(bounds))
 
 
 def _bucketed(df: DataFrame, key: Column, buckets: int | None) -> DataFrame:
-    n = _bucket_count(df, buckets)
-    keyed = df.withColumn("_key", key.cast("double"))
-    probabilities = [i / n for i in range(1, n)]
-    bounds = sorted(set(keyed.approxQuantile("_key", probabilities, QUANTILE_ERROR))) if n > 1 else []
+    keyed = df.withColumn("_key", key)
+    bounds = _bounds(keyed, _bucket_count(df, buckets))
     return keyed.withColumn(_BUCKET, _bucket_of(F.col("_key"), bounds)).drop("_key")
 
 
+def order_key(*columns: str) -> Column:
+    """The key of an ascending order on ``columns``: their struct."""
+    return F.struct(*[F.col(c) for c in columns])
+
+
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -95,9 +118,9 @@ def with_positions(
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``by`` group).
 
-    ``key`` is numeric and never decreases along ``order`` (see
-    ``time_key`` and ``text_key``).  Rows tied on the whole order get
-    distinct, arbitrary positions.
+    ``key`` is a column whose ascending order agrees with ``order`` --
+    usually ``F.struct`` of the order columns (see ``order_key``).  Rows
+    tied on the whole order get distinct, arbitrary positions.
     """
     by = list(by)
     bucketed = _bucketed(_materialized(df), key, buckets)

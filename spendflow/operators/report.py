@@ -70,8 +70,14 @@ def spend_order(member: str) -> list[Column]:
 
 def ranked_breakdown(records: DataFrame, dimension: str) -> DataFrame:
     """``breakdown`` with a 1-based ``position`` by total, descending."""
-    largest_first = F.coalesce(-F.col("total_amount").cast("double"), F.lit(float("inf")))
-    return with_positions(breakdown(records, dimension), spend_order(dimension), largest_first)
+    # Ascending on this struct is the spend order: largest total first,
+    # null totals last, then the member with nulls last.
+    key = F.struct(
+        F.coalesce(-F.col("total_amount").cast("double"), F.lit(float("inf"))),
+        F.col(dimension).isNull(),
+        F.col(dimension),
+    )
+    return with_positions(breakdown(records, dimension), spend_order(dimension), key)
 
 
 def overview(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendflow.functions.money import cents, from_cents
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
-from spendflow.operators.ordering import text_key, time_key, with_positions
+from spendflow.operators.ordering import order_key, with_positions
 from spendflow.operators.spend import wide_spend
 from spendflow.schema import MONEY, TOTAL
 from spendflow.session import run_folder
@@ -69,7 +69,7 @@ def archive_scan_load(spark: SparkSession, base_dir: str, view: str = "transacti
 def list_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each zone's data files in name order, with size and time."""
     files = arc.data_files(archive_files(spark, base_dir))
-    ranked = with_positions(files, [F.col("name"), F.col("path")], text_key(F.col("name")), by=["zone"])
+    ranked = with_positions(files, [F.col("name"), F.col("path")], order_key("name", "path"), by=["zone"])
     return ranked.select("zone", "name", "length", "modified_at", "position")
 
 
@@ -154,7 +154,7 @@ def replay_archive_to_topic(spark: SparkSession, base_dir: str, topic_folder: st
     """Republish readable raw files, oldest first, as one-line JSON messages."""
     compact = arc.compact_raw_files(archive_files(spark, base_dir))
     ordered = with_positions(
-        compact, [F.col("modified_at"), F.col("path")], time_key(F.col("modified_at"))
+        compact, [F.col("modified_at"), F.col("path")], order_key("modified_at", "path")
     ).select("path", "position", "value")
     publish(
         ordered.orderBy("position"),

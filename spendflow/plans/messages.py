@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendflow.functions import vectors as vec
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
-from spendflow.operators.ordering import time_key, with_positions
+from spendflow.operators.ordering import order_key, with_positions
 from spendflow.session import run_folder
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import messages, slot_layouts, transactions, vector_messages
@@ -86,7 +86,7 @@ def result_tick_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each readable result vector as a numbered, clock-labelled tick."""
     readable, _ = readable_vectors(spark, base_dir)
     ordered = with_positions(
-        readable, [F.col("timestamp"), F.col("partition"), F.col("offset")], time_key(F.col("timestamp")), name="tick"
+        readable, [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
     )
     return ordered.select(
         "tick", F.date_format("timestamp", "HH:mm:ss").alias("label"), "slots", "vector"

@@ -60,14 +60,13 @@ def test_positions_are_global_across_ranges(spark):
     assert all(r.c == r.k + 1 == r.p for r in sums)
 
 
-def test_text_key_follows_binary_order(spark):
-    from spendflow.operators.ordering import text_key, with_positions
-
-    # Made-up names mixing ASCII, CJK and shared prefixes.
-    names = ["a", "ab", "abcdefgh1", "abcdefgh2", "b", "北京", "上海", "Z", "", "zz"]
-    df = spark.createDataFrame([(n,) for n in names], "name string")
-    keys = {r.name: r.k for r in df.select("name", text_key(F.col("name")).alias("k")).collect()}
-    ordered = sorted(names, key=lambda n: n.encode("utf-8"))
-    assert [keys[n] for n in ordered] == sorted(keys[n] for n in ordered)
-    got = with_positions(df, [F.col("name")], text_key(F.col("name")), buckets=3).collect()
-    assert sorted(got, key=lambda r: r.position) == sorted(got, key=lambda r: r.name.encode("utf-8"))
+def test_positions_with_heavy_ties_and_text(spark):
+    from spendflow.operators.ordering import order_key, with_positions
+
+    # Made-up names: one shared prefix, a third of rows tied on the first field, CJK and empty text.
+    rows = [("raw_2026" if i % 3 == 0 else f"raw_2026_{i:05d}", i) for i in range(3000)]
+    rows += [("北京", 3000), ("上海", 3001), ("", 3002)]
+    df = spark.createDataFrame(rows, "name string, i int")
+    got = with_positions(df, [F.col("name"), F.col("i")], order_key("name", "i"), buckets=9).collect()
+    expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert [(r.name, r.i) for r in sorted(got, key=lambda r: r.position)] == expected
