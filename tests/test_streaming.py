@@ -119,3 +119,32 @@ def test_ingest_after_restart_equals_batch(spark, sf0001, scratch):
     jobs.stream_spend_ingest(spark, data, root=root, max_files=1).count()
     add_rest()
     assert_matches_sql(jobs.stream_spend_ingest(spark, data, root=root, max_files=1), data, "stream_spend_ingest")
+
+
+def test_tumbling_windows_boundary_idle_and_late_rows(spark, sf0001, scratch):
+    import datetime as dt
+
+    data = os.path.join(scratch, "data")
+    _copy_lookups(spark, sf0001, data)
+    table = os.path.join(data, "txn_records.parquet")
+    t0 = dt.datetime(2026, 3, 2, 9, 0, 0)
+    schema = "batch_id long, seq long, city string, amount string, arrived_at timestamp"
+
+    def write(rows):
+        df = spark.createDataFrame(rows, schema).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+        df = df.withColumns({c: F.lit(None).cast("string") for c in ("gender", "payment", "goods_type")})
+        df.coalesce(1).write.mode("append").parquet(table)
+
+    # File 1: two rows in the first window, one exactly on the next window's start.
+    write([(0, 0, "北京", "1.00", t0), (0, 1, "北京", "2.00", t0 + dt.timedelta(seconds=1.999)),
+           (1, 0, "北京", "4.00", t0 + dt.timedelta(seconds=2))])
+    # File 2: after an idle gap of three windows.
+    write([(2, 0, "上海", "8.00", t0 + dt.timedelta(seconds=10))])
+    root = os.path.join(scratch, "state")
+    jobs.stream_tumbling_spend(spark, data, root=root, max_files=1).count()
+    # File 3, after the restart: a late row for the second window.
+    write([(3, 0, "北京", "16.00", t0 + dt.timedelta(seconds=3))])
+    got = jobs.stream_tumbling_spend(spark, data, root=root, max_files=1)
+    beijing = {r.window_start: float(r.total_amount) for r in got.where("slot = 1").collect()}
+    assert beijing == {t0: 3.0, t0 + dt.timedelta(seconds=2): 20.0, t0 + dt.timedelta(seconds=10): 0.0}
+    assert got.count() == 3 * 20
