@@ -72,12 +72,29 @@ def topic_spend_relay(spark: SparkSession, base_dir: str, root: str | None = Non
 
 def stream_message_spend(spark: SparkSession, base_dir: str, topic: str = LEGACY_TOPIC,
                          root: str | None = None, max_files: int | None = None,
-                         bootstrap_servers: str | None = None) -> DataFrame:
-    """One 16-slot tick per readable message of ``topic`` as it arrives."""
+                         bootstrap_servers: str | None = None, payload: str = "records") -> DataFrame:
+    """One tick per message of ``topic`` as it arrives.
+
+    ``payload="records"`` (default) aggregates each raw batch into the
+    16-slot vector; ``payload="vectors"`` reads ready-made result vectors
+    (the result-topic table, or ``topic`` on Kafka) and names their 16 or 20
+    slots through the matching layout.
+    """
     root = root or run_folder(spark, "message-spend")
-    slots = read_layout(slot_layouts(spark, base_dir), "compact16")
-    messages = _messages(spark, base_dir, topic, max_files, bootstrap_servers)
-    _await(jobs.per_message_spend(messages, slots, root, f"{root}/_checkpoint"))
+    layouts = slot_layouts(spark, base_dir)
+    if payload == "vectors":
+        by_width = {16: read_layout(layouts, "compact16"), 20: read_layout(layouts, "full20")}
+        if bootstrap_servers:
+            vectors = stream_topic(spark, bootstrap_servers, topic).select("partition", "offset", "timestamp", "value")
+        else:
+            vectors = stream_table(spark, base_dir, "vector_messages", max_files)
+        _await(jobs.vector_ticks(vectors, by_width, root, f"{root}/_checkpoint"))
+    elif payload == "records":
+        slots = read_layout(layouts, "compact16")
+        messages = _messages(spark, base_dir, topic, max_files, bootstrap_servers)
+        _await(jobs.per_message_spend(messages, slots, root, f"{root}/_checkpoint"))
+    else:
+        raise ValueError(f"payload must be 'records' or 'vectors', not {payload!r}")
     schema = "partition int, offset bigint, slot int, member string, total_amount decimal(28,2)"
     return _versions(spark, f"{root}/ticks", schema).drop(sinks.EPOCH)
 

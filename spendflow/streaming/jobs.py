@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendflow.functions.money import sum_money
+from spendflow.functions.vectors import coerced_vectors
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
 from spendflow.operators.spend import slot_sums, wide_spend
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import spread
 from spendflow.sources.topics import publish
+from spendflow.schema import TOTAL
 from spendflow.streaming import sinks
 
 
@@ -88,6 +90,41 @@ def per_message_spend(
     return sinks.start(messages, handle, checkpoint, trigger=trigger)
 
 
+def vector_ticks(
+    vectors: DataFrame,
+    layouts: dict[int, Sequence[Slot]],
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """One tick per readable result-topic vector, its slots named by layout.
+
+    ``layouts`` maps a vector length to its layout (e.g. 16 and 20).  The
+    decoding is a projection, so the stream keeps no state; vectors of other
+    lengths or unreadable text are set aside.
+    """
+    coerced = coerced_vectors(vectors)
+    named = F.lit(None)
+    for width, slots in layouts.items():
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(s.slot).cast("int").alias("slot"),
+                    F.lit(s.member).alias("member"),
+                    F.col("vector")[i].cast(TOTAL).alias("total_amount"),
+                )
+                for i, s in enumerate(slots)
+            ]
+        )
+        named = F.when(F.col("slots") == width, entries).otherwise(named)
+    rows = coerced.select("partition", "offset", F.inline(named))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        sinks.write_epoch(batch, f"{root}/ticks", epoch)
+
+    return sinks.start(rows, handle, checkpoint, trigger=trigger)
+
+
 def _exploded_records(messages: DataFrame, keys: Sequence[str] = ("timestamp",), parsed: bool = False) -> DataFrame:
     """Records of readable messages with ``keys``; an empty batch keeps one all-null record."""
     parsed_messages = messages if parsed else msg.parsed(messages)

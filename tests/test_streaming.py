@@ -148,3 +148,15 @@ def test_tumbling_windows_boundary_idle_and_late_rows(spark, sf0001, scratch):
     beijing = {r.window_start: float(r.total_amount) for r in got.where("slot = 1").collect()}
     assert beijing == {t0: 3.0, t0 + dt.timedelta(seconds=2): 20.0, t0 + dt.timedelta(seconds=10): 0.0}
     assert got.count() == 3 * 20
+
+
+def test_vector_payload_ticks_match_the_batch_panel(spark, sf001):
+    from spendflow.plans import messages as batch_jobs
+
+    got = jobs.stream_message_spend(spark, sf001, payload="vectors")
+    panel = batch_jobs.dimension_panel(spark, sf001, "city")
+    streamed = {(r.partition, r.offset, r.member): float(r.total_amount) for r in got.collect()}
+    for r in panel.collect():
+        assert streamed[(r.partition, r.offset, r.member)] == pytest.approx(round(r.value, 2), abs=0.006)
+    widths = {r[0] for r in got.groupBy("partition", "offset").count().select("count").distinct().collect()}
+    assert widths <= {16, 20}
