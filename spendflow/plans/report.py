@@ -78,12 +78,12 @@ def overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.overview(transactions(spark, base_dir))
 
 
-def approx_overview(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_overview(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
     """The overview with HyperLogLog++ estimates for the distinct counts.
 
     Exact distinct counts shuffle every distinct id; the sketches merge a
     few kilobytes per task instead.  ``rsd`` is the target relative
-    standard deviation.
+    standard deviation; 0.02 keeps about 95% of estimates within 4%.
     """
     records = transactions(spark, base_dir)
     total = sum_money(F.col("amount"))

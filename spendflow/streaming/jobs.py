@@ -203,7 +203,7 @@ def window_unique_users(
     checkpoint: str,
     width: str = "1 hour",
     delay: str = "1 hour",
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Exact rows and a HyperLogLog++ distinct-user estimate per arrival window."""

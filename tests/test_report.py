@@ -70,3 +70,12 @@ def test_positions_with_heavy_ties_and_text(spark):
     got = with_positions(df, [F.col("name"), F.col("i")], order_key("name", "i"), buckets=9).collect()
     expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert [(r.name, r.i) for r in sorted(got, key=lambda r: r.position)] == expected
+
+
+def test_approx_overview_is_exact_where_promised_and_close_elsewhere(spark, sf001):
+    approx = jobs.approx_overview(spark, sf001).first()
+    exact = jobs.overview(spark, sf001).first()
+    assert (approx.total_count, approx.total_amount, approx.avg_amount) == (
+        exact.total_count, exact.total_amount, exact.avg_amount)
+    assert abs(approx.unique_users - exact.unique_users) <= 0.05 * exact.unique_users
+    assert abs(approx.active_cities - exact.active_cities) <= max(1, 0.05 * exact.active_cities)
