@@ -1,7 +1,7 @@
 """Spend vectors: zero-filled sums of amount per listed member.
 
-The reference computation is "for each batch, SUM(amount) for every city,
-gender, payment method and goods type, zero-filled, in fixed slot order".
+A spend vector holds, for each batch, SUM(amount) for every listed city,
+gender, payment method and goods type, zero-filled, in fixed slot order.
 It is one hash aggregate: each slot is a conditional sum
 ``sum(amount) FILTER (WHERE <dimension> = <member>)`` evaluated in the same
 pass, so the scan is read once, partial aggregation collapses each batch
