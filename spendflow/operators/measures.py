@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendflow.functions import labels
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.layouts import Slot
-from spendflow.operators.ordering import order_key, trailing_lists, with_positions, with_running_sums
+from spendflow.operators.ordering import materialize, order_key, trailing_lists, with_positions, with_running_sums
 from spendflow.operators.spend import wide_spend
 from spendflow.schema import GOODS_MEMBERS, TOTAL
 
@@ -83,9 +83,14 @@ def kpi_cards(records: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("batch_users"),
         F.count_distinct("city").alias("batch_cities"),
     )
+    per_batch = materialize(per_batch)
     first_arrival = per_batch.select(F.min("arrived_at")).scalar()
     cumulative = with_running_sums(
-        per_batch, batch_order(), order_key(*BATCH_ORDER), {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")}
+        per_batch,
+        batch_order(),
+        order_key(*BATCH_ORDER),
+        {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")},
+        materialized=True,
     )
     uptime = F.floor(
         (F.unix_micros(F.col("arrived_at")) - F.unix_micros(first_arrival)) / F.lit(1_000_000)

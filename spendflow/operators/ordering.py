@@ -46,7 +46,13 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, min(n, MAX_BUCKETS))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there on.
+
+    Used for reduced tables (one row per batch, say) that several later
+    passes read: the big input is scanned once, and every pass sees the
+    same rows even when work is retried.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -115,15 +121,17 @@ def with_positions(
     by: Sequence[str] = (),
     name: str = "position",
     buckets: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``by`` group).
 
     ``key`` is a column whose ascending order agrees with ``order`` --
     usually ``F.struct`` of the order columns (see ``order_key``).  Rows
-    tied on the whole order get distinct, arbitrary positions.
+    tied on the whole order get distinct, arbitrary positions.  Pass
+    ``materialized=True`` when ``df`` comes from ``materialize`` already.
     """
     by = list(by)
-    bucketed = _bucketed(_materialized(df), key, buckets)
+    bucketed = _bucketed(df if materialized else materialize(df), key, buckets)
     local = bucketed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order)))
     counts = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -144,13 +152,15 @@ def with_running_sums(
     sums: Mapping[str, Column],
     position: str | None = None,
     buckets: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` (name -> expression) in ``order``.
 
     ``order`` should be unique per row; ``key`` as in ``with_positions``.
-    ``position`` optionally names a 1-based position column as well.
+    ``position`` optionally names a 1-based position column as well;
+    ``materialized`` as in ``with_positions``.
     """
-    bucketed = _bucketed(_materialized(df), key, buckets)
+    bucketed = _bucketed(df if materialized else materialize(df), key, buckets)
     upto = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_cols = [F.sum(expr).over(upto).alias(f"_cum_{k}") for k, expr in sums.items()]
     if position:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.operators.layouts import Slot
+from spendflow.operators.ordering import materialize
 from spendflow.functions.money import cents, from_cents
 from spendflow.schema import GOODS_MEMBERS, TOTAL
 
@@ -149,14 +150,31 @@ def producer_batch_ranges(records: DataFrame, chunk: int = 100_000) -> DataFrame
     )
 
 
+def _vector_rows(slots: Sequence[Slot]) -> Column:
+    """The ``vector`` column of ``wide_spend`` as (slot, dimension, member, total_amount) structs."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(s.slot).cast("int").alias("slot"),
+                F.lit(s.dimension).alias("dimension"),
+                F.lit(s.member).alias("member"),
+                F.col("vector")[i].alias("total_amount"),
+            )
+            for i, s in enumerate(slots)
+        ]
+    )
+
+
 def gap_filled_spend_vector(records: DataFrame, slots: Sequence[Slot]) -> DataFrame:
     """The spend vector with missing batch numbers filled as all-zero batches.
 
-    ``filled`` marks the batches that had no rows.
+    ``filled`` marks the batches that had no rows.  The per-batch vectors
+    are materialized once; the present rows, the producers' ranges and the
+    anti-join all read them instead of the raw table.
     """
-    present = spend_vector(records, slots).withColumn("filled", F.lit(False))
-    present_ids = records.select("batch_id").distinct()
-    missing = producer_batch_ranges(records).join(present_ids, "batch_id", "left_anti")
+    wide = materialize(wide_spend(records, ["batch_id"], slots))
+    present = wide.select("batch_id", F.inline(_vector_rows(slots)), F.lit(False).alias("filled"))
+    missing = producer_batch_ranges(wide).join(wide.select("batch_id"), "batch_id", "left_anti")
     zeros = missing.select(
         "batch_id",
         F.inline(

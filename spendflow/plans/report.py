@@ -152,4 +152,6 @@ def domain_violations(spark: SparkSession, base_dir: str, quarantine_dir: str |
     domains = listed_domains(slot_layouts(spark, base_dir))
     target = quarantine_dir or run_folder(spark, "quarantine")
     quality.offending_rows(records, domains).write.mode("overwrite").parquet(target)
-    return quality.domain_violations(records, domains)
+    # Every violation sits in an offending row, so the counts read the
+    # (much smaller) quarantine table instead of scanning the input again.
+    return quality.domain_violations(spark.read.parquet(target), domains)
