@@ -25,6 +25,7 @@ last N-1 rows, so no bucket depends on another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -183,6 +184,33 @@ def with_running_sums(
     return joined.select(*out)
 
 
+WINDOW_LIMIT = 1000
+"""Largest k for which Spark trims each task to its top k before a shuffle."""
+
+
+def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order`` (ties broken arbitrarily).
+
+    ``orderBy(...).limit(n)`` keeps ``n`` rows per task and merges them all
+    in one task, which at thousands of input partitions is itself big.  Here
+    tasks are first grouped (about the square root of the partition count
+    of them): a ranked window with a limit keeps ``n`` rows per group --
+    Spark trims every task to its own ``n`` before the shuffle -- and only
+    groups x ``n`` rows reach the final merge.
+    """
+    partitions = df.rdd.getNumPartitions()
+    if partitions <= 64 or n > WINDOW_LIMIT:
+        return df.orderBy(*order).limit(n)
+    groups = max(2, math.isqrt(partitions))
+    ranked = (
+        df.withColumn("_group", F.spark_partition_id() % groups)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
+        .where(F.col("_rank") <= n)
+        .drop("_group", "_rank")
+    )
+    return ranked.orderBy(*order).limit(n)
+
+
 def trailing_lists(
     df: DataFrame,
     position: str,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.functions.rows import keep_if
-from spendflow.operators.ordering import with_positions
+from spendflow.operators.ordering import top_rows, with_positions
 from spendflow.schema import MEAN_MONEY, REPORT_DIMENSIONS, TOTAL, UNKNOWN
 
 TOTAL_SECTIONS = ("city", "gender", "payment", "goods_type")
@@ -219,8 +219,8 @@ def newest_first() -> list[Column]:
 def recent_records(records: DataFrame, n: int = 1000) -> DataFrame:
     """The newest ``n`` rows by arrival, with a 1-based ``position``.
 
-    Sort plus limit plans as a top-k (each task keeps its own newest ``n``
-    rows before one merge), so only ``n`` rows per task ever move.
+    A top-k (``top_rows``): each task keeps only its own newest ``n`` rows
+    before any shuffle, and the merge is two-level on wide inputs.
     """
-    top = records.orderBy(*newest_first()).limit(n)
+    top = top_rows(records, newest_first(), n)
     return top.select(F.row_number().over(Window.orderBy(*newest_first())).cast("long").alias("position"), *records.columns)

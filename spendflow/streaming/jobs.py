@@ -20,6 +20,7 @@ from spendflow.functions.money import sum_money
 from spendflow.functions.vectors import coerced_vectors
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
+from spendflow.operators.ordering import top_rows
 from spendflow.operators.spend import slot_sums, wide_spend
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import spread
@@ -267,7 +268,7 @@ def recent_window(
         merged = batch.select(*columns)
         if epoch > 0 and _exists(spark, sinks.epoch_path(folder, epoch - 1)):
             merged = merged.unionByName(spark.read.parquet(sinks.epoch_path(folder, epoch - 1)))
-        top = merged.orderBy(*rep.newest_first()).limit(n)
+        top = top_rows(merged, rep.newest_first(), n)
         sinks.write_epoch(top, folder, epoch)
 
     return sinks.start(records, handle, checkpoint, trigger=trigger)

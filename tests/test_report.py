@@ -79,3 +79,15 @@ def test_approx_overview_is_exact_where_promised_and_close_elsewhere(spark, sf00
         exact.total_count, exact.total_amount, exact.avg_amount)
     assert abs(approx.unique_users - exact.unique_users) <= 0.05 * exact.unique_users
     assert abs(approx.active_cities - exact.active_cities) <= max(1, 0.05 * exact.active_cities)
+
+
+def test_top_rows_two_level_equals_plain_top_k(spark):
+    from spendflow.operators.ordering import top_rows
+
+    df = spark.range(0, 300_000, 1, 100).select("id", (F.col("id") % 997).alias("v"))
+    order = [F.col("v").desc(), F.col("id").desc()]
+    two_level = sorted(r.id for r in top_rows(df, order, 1000).collect())
+    plain = sorted(r.id for r in df.orderBy(*order).limit(1000).collect())
+    assert two_level == plain
+    plan = top_rows(df, order, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
