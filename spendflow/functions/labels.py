@@ -1,10 +1,12 @@
-"""Display labels as column expressions: times, money, uptime, bubble sizes."""
+"""Display labels as column expressions: times (UTC), money, uptime, bubble sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendflow.functions.times import format_utc
+
 # Text forms of a time: full timestamp, dashboard clock, archive file stamp.
 FULL = "yyyy-MM-dd HH:mm:ss"
 CLOCK = "HH:mm:ss"
@@ -12,23 +14,23 @@ STAMP = "yyyyMMdd_HHmmss"
 
 
 def full_time(ts: Column) -> Column:
-    return F.date_format(ts, FULL)
+    return format_utc(ts, FULL)
 
 
 def clock(ts: Column) -> Column:
-    return F.date_format(ts, CLOCK)
+    return format_utc(ts, CLOCK)
 
 
 def stamp(ts: Column) -> Column:
-    return F.date_format(ts, STAMP)
+    return format_utc(ts, STAMP)
 
 
 def asctime(ts: Column) -> Column:
     """C ``asctime`` text, e.g. 'Mon Mar  2 09:30:00 2026' (day padded with a space)."""
     return F.concat(
-        F.date_format(ts, "EEE MMM "),
-        F.lpad(F.date_format(ts, "d"), 2, " "),
-        F.date_format(ts, " HH:mm:ss yyyy"),
+        format_utc(ts, "EEE MMM "),
+        F.lpad(format_utc(ts, "d"), 2, " "),
+        format_utc(ts, " HH:mm:ss yyyy"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
+from spendflow.functions.times import utc_hour
 from spendflow.operators.ordering import top_rows
 from spendflow.operators.spend import PRODUCER_SPAN
 from spendflow.sources.tables import transactions
@@ -32,7 +33,7 @@ def arrival_lateness(spark: SparkSession, base_dir: str, late_after: int = LATE_
     """
     records = transactions(spark, base_dir)
     lag = F.floor((F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
-    return records.groupBy(F.date_trunc("hour", "arrived_at").alias("arrival_hour")).agg(
+    return records.groupBy(utc_hour(F.col("arrived_at")).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("ts").alias("timed_rows"),
         F.count(F.when(lag > late_after, 1)).alias("late_rows"),
@@ -93,6 +94,6 @@ def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC arrival hour: rows and exact distinct non-null users."""
     records = transactions(spark, base_dir)
-    return records.groupBy(F.date_trunc("hour", "arrived_at").alias("arrival_hour")).agg(
+    return records.groupBy(utc_hour(F.col("arrived_at")).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
     )

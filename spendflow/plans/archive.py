@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents
+from spendflow.functions.times import format_utc, utc_date
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
 from spendflow.operators.ordering import order_key, with_positions
@@ -47,7 +48,7 @@ def archive_processed(spark: SparkSession, base_dir: str, archive_root: str | No
             for i, s in enumerate(slots)
         ]
     )
-    dated = wide.select("batch_id", F.to_date("arrived_at").alias("arrival_date"), F.inline(rows))
+    dated = wide.select("batch_id", utc_date(F.col("arrived_at")).alias("arrival_date"), F.inline(rows))
     dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(
         arc.zone_path(root, "processed")
     )
@@ -136,7 +137,7 @@ def report_document(report: DataFrame) -> DataFrame:
     return sections.unionByName(overview, allowMissingColumns=True).agg(
         F.map_from_entries(F.collect_list("_entry")).alias("sections"),
         F.first("overview", ignorenulls=True).alias("overview"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("_timestamp"),
+        format_utc(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("_timestamp"),
     )
 
 

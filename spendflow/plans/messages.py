@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions import vectors as vec
+from spendflow.functions.times import format_utc
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
 from spendflow.operators.ordering import order_key, with_positions
@@ -89,7 +90,7 @@ def result_tick_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         readable, [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
     )
     return ordered.select(
-        "tick", F.date_format("timestamp", "HH:mm:ss").alias("label"), "slots", "vector"
+        "tick", format_utc(F.col("timestamp"), "HH:mm:ss").alias("label"), "slots", "vector"
     )
 
 

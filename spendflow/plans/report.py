@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
+from spendflow.functions.times import utc_date
 from spendflow.operators import quality
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
@@ -126,7 +127,7 @@ def dedupe_replayed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_city_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend, rows and distinct shoppers per arrival day and city."""
     records = transactions(spark, base_dir)
-    return records.groupBy(F.to_date("arrived_at").alias("day"), "city").agg(
+    return records.groupBy(utc_date(F.col("arrived_at")).alias("day"), "city").agg(
         sum_money(F.col("amount")).alias("total_amount"),
         F.count(F.lit(1)).alias("count"),
         F.count_distinct("user_id").alias("users"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions.rows import keep_if
+from spendflow.functions.times import parse_utc, utc_date
 from spendflow.functions.vectors import is_number
 from spendflow.sources.messages import is_object
 from spendflow.schema import MONEY, RECORD_FIELDS
@@ -41,7 +42,7 @@ def _write_by_date(df: DataFrame, path: str) -> None:
 
 def write_raw(records: DataFrame, root: str) -> None:
     """Archive transaction rows to the raw zone, partitioned by arrival date."""
-    _write_by_date(records.withColumn("arrival_date", F.to_date("arrived_at")), zone_path(root, "raw_data"))
+    _write_by_date(records.withColumn("arrival_date", utc_date(F.col("arrived_at"))), zone_path(root, "raw_data"))
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +54,7 @@ def write_processed(spend_rows: DataFrame, arrivals: DataFrame, root: str) -> No
 
     ``arrivals`` maps each batch_id to its arrived_at.
     """
-    dated = spend_rows.join(arrivals.select("batch_id", F.to_date("arrived_at").alias("arrival_date")), "batch_id")
+    dated = spend_rows.join(arrivals.select("batch_id", utc_date(F.col("arrived_at")).alias("arrival_date")), "batch_id")
     _write_by_date(dated, zone_path(root, "processed"))
 
 
@@ -154,7 +155,7 @@ def load_raw_files(files: DataFrame) -> DataFrame:
         *[_raw_field(e, k).alias(k) for k in fields[:6]],
         amount.cast(MONEY).alias("amount"),
         *[_raw_field(e, k).alias(k) for k in fields[6:]],
-        F.try_to_timestamp(_raw_field(e, "timestamp"), F.lit(RAW_TIME_FORMAT)).alias("ts"),
+        parse_utc(_raw_field(e, "timestamp"), RAW_TIME_FORMAT).alias("ts"),
     )
 
 

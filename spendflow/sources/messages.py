@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.functions.rows import keep_if
+from spendflow.functions.times import format_utc, parse_utc
 from spendflow.schema import MONEY, RECORD_FIELDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -56,17 +57,15 @@ def _field(e: Column, key: str) -> Column:
 def _asctime(text: Column) -> Column:
     """Parse C ``asctime`` text such as 'Mon Mar  2 09:30:00 2026' as UTC."""
     no_weekday = F.regexp_replace(F.trim(text), r"^[A-Za-z]+\s+", "")
-    return F.try_to_timestamp(F.regexp_replace(no_weekday, r"\s+", " "), F.lit(ASCTIME_PARSE_FORMAT))
+    return parse_utc(F.regexp_replace(no_weekday, r"\s+", " "), ASCTIME_PARSE_FORMAT)
 
 
 def record_time(e: Column, message_time: Column) -> Column:
     """Event time of a record from whichever time key its shape carries."""
-    full = F.try_to_timestamp(_field(e, "timestamp"), F.lit(FULL_TIME_FORMAT))
+    full = parse_utc(_field(e, "timestamp"), FULL_TIME_FORMAT)
     legacy = _asctime(_field(e, "consume_time"))
     clock = _field(e, "time")
-    demo = F.try_to_timestamp(
-        F.concat_ws(" ", F.date_format(message_time, "yyyy-MM-dd"), clock), F.lit(FULL_TIME_FORMAT)
-    )
+    demo = parse_utc(F.concat_ws(" ", format_utc(message_time, "yyyy-MM-dd"), clock), FULL_TIME_FORMAT)
     return F.coalesce(full, legacy, F.when(clock.isNotNull(), demo))
 
 
@@ -137,7 +136,7 @@ def encode_batches(records: DataFrame) -> DataFrame:
     """
     record = F.struct(
         *[F.col(c) for c in ENCODED_FIELDS],
-        F.date_format("ts", FULL_TIME_FORMAT).alias("timestamp"),
+        format_utc(F.col("ts"), FULL_TIME_FORMAT).alias("timestamp"),
     )
     keyed = F.struct(F.col("seq").alias("seq"), record.alias("record"))
     batches = records.groupBy("batch_id").agg(F.array_sort(F.collect_set(keyed)).alias("_records"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions.labels import asctime
+from spendflow.functions.times import parse_utc
 from spendflow.schema import ACTION_MEMBERS, AGE_MEMBERS, DEVICE_MEMBERS, MONEY
 
 BATCH_SIZE = 50
@@ -79,13 +80,14 @@ def legacy_records(
 ) -> DataFrame:
     """``n`` legacy-shape records: integer amounts, phones and asctime times.
 
-    Batch ``b`` is stamped ``start + b * interval_seconds`` (UTC), so times
+    Batch ``b`` is stamped ``start + b * interval_seconds`` (``start`` is
+    'yyyy-MM-dd HH:mm:ss' in UTC), so times
     never precede ``start``.  Phones have 5 to 11 digits, leading zeros kept.
     """
     digits = (F.lit(5) + _draw(seed, "phone_len", 7)).cast("int")
     number = F.format_string("%011d", _draw(seed, "phone", 100_000_000_000))
     phone = F.substr(number, F.lit(12) - digits, digits)
-    when = F.to_timestamp(F.lit(start)) + F.make_dt_interval(secs=(F.col("batch_id") * interval_seconds))
+    when = parse_utc(F.lit(start), "yyyy-MM-dd HH:mm:ss") + F.make_dt_interval(secs=(F.col("batch_id") * interval_seconds))
     return _ids(spark, n, partitions).select(
         "batch_id",
         "seq",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendflow.functions.money import sum_money
+from spendflow.functions.times import format_utc
 from spendflow.functions.vectors import coerced_vectors
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
@@ -172,7 +173,7 @@ def relay(
             publish(
                 batch,
                 topic,
-                key=F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss"),
+                key=format_utc(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss"),
                 folder=None if bootstrap_servers else f"{root}/topics",
                 bootstrap_servers=bootstrap_servers,
             )
