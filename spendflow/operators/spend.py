@@ -26,6 +26,11 @@ PRODUCER_SPAN = 1_000_000_000
 """``batch_id div PRODUCER_SPAN`` is the producer of a batch."""
 
 
+def producer_of(column: str = "batch_id") -> Column:
+    """The producer of a batch: exact integer division of its number."""
+    return F.expr(f"`{column}` div {PRODUCER_SPAN}")
+
+
 CENTS = "_cents"
 
 
@@ -137,7 +142,7 @@ def producer_batch_ranges(records: DataFrame, chunk: int = 100_000) -> DataFrame
     cluster before being expanded, so one busy producer never lands in a
     single task.
     """
-    bounds = records.groupBy((F.col("batch_id") / F.lit(PRODUCER_SPAN)).cast("long").alias("producer")).agg(
+    bounds = records.groupBy(producer_of().alias("producer")).agg(
         F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")
     )
     starts = bounds.select(

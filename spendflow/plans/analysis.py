@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendflow.functions.money import sum_money
 from spendflow.functions.times import utc_hour
 from spendflow.operators.ordering import top_rows
-from spendflow.operators.spend import PRODUCER_SPAN
+from spendflow.operators.spend import producer_of
 from spendflow.sources.tables import transactions
 
 LATE_AFTER_SECONDS = 60
@@ -79,7 +79,7 @@ def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     per_batch = per_record.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("_records"), F.max("_copies").alias("_copies")
     )
-    producer = (F.col("batch_id") / F.lit(PRODUCER_SPAN)).cast("long")
+    producer = producer_of()
     return per_batch.groupBy(producer.alias("producer")).agg(
         F.count(F.lit(1)).alias("batches"),
         (F.max("batch_id") - F.min("batch_id") + 1 - F.count(F.lit(1))).alias("missing_batches"),
