@@ -57,12 +57,18 @@ def archive_processed(spark: SparkSession, base_dir: str, archive_root: str | No
     )
 
 
-def archive_scan_load(spark: SparkSession, base_dir: str, view: str = "transactions") -> DataFrame:
+def archive_scan_load(spark: SparkSession, base_dir: str, view: str = "transactions",
+                      unreadable_dir: str | None = None) -> DataFrame:
     """Records of the readable raw-zone files, registered as ``view``.
 
-    Unreadable files are listed by ``spendflow.sources.archive.unreadable_raw_files``.
+    Unreadable raw files (path, length, modified_at) are written as Parquet
+    to ``unreadable_dir`` (a new folder under the checkpoint root by default).
     """
-    loaded = arc.load_raw_files(archive_files(spark, base_dir))
+    files = archive_files(spark, base_dir)
+    arc.unreadable_raw_files(files).write.mode("overwrite").parquet(
+        unreadable_dir or run_folder(spark, "unreadable-files")
+    )
+    loaded = arc.load_raw_files(files)
     loaded.createOrReplaceTempView(view)
     return loaded
 

@@ -83,9 +83,14 @@ def readable_vectors(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
     return readable, set_aside
 
 
-def result_tick_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each readable result vector as a numbered, clock-labelled tick."""
-    readable, _ = readable_vectors(spark, base_dir)
+def result_tick_feed(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Each readable result vector as a numbered, clock-labelled tick.
+
+    Unreadable messages (partition, offset, value) are written as Parquet
+    to ``quarantine_dir`` (a new folder under the checkpoint root by default).
+    """
+    readable, set_aside = readable_vectors(spark, base_dir)
+    set_aside.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "vector-quarantine"))
     ordered = with_positions(
         readable, [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
     )

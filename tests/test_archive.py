@@ -58,3 +58,17 @@ def test_replay_values_parse_like_content(spark, sf001, scratch):
         assert json.loads(r.value) == files[r.path]
     published = spark.read.json(f"{scratch}/shop.txn").count()
     assert published == len(replayed)
+
+
+def test_scan_load_lists_unreadable_files(spark, sf001, scratch):
+    jobs.archive_scan_load(spark, sf001, unreadable_dir=scratch + "/bad")
+    bad = {r.path for r in spark.read.parquet(scratch + "/bad").collect()}
+    files = archive_files(spark, sf001).collect()
+    raw_json = [r for r in files if "/raw_data/" in r.path and r.path.endswith(".json")]
+    for r in raw_json:
+        try:
+            doc = json.loads(bytes(r.content).decode("utf-8"))
+            readable = isinstance(doc, list) and all(isinstance(x, dict) for x in doc)
+        except ValueError:
+            readable = False
+        assert (r.path in bad) == (not readable and not r.path.rsplit("/", 1)[1].startswith(("_", ".")))

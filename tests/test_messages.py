@@ -90,3 +90,17 @@ def test_vector_codecs(spark):
     assert (2, 1) not in slots
     encoded = spark.createDataFrame([([1.5, 20.25],)], "v array<double>").select(vec.encode_vector(F.col("v"))).first()[0]
     assert json.loads(encoded) == [1.5, 20.25]
+
+
+def test_tick_feed_sets_unreadable_vectors_aside(spark, sf001, scratch):
+    ticks = jobs.result_tick_feed(spark, sf001, quarantine_dir=scratch + "/bad").count()
+    aside = spark.read.parquet(scratch + "/bad")
+    from spendflow.sources.tables import vector_messages
+
+    assert ticks + aside.count() == vector_messages(spark, sf001).count()
+    for r in aside.collect():
+        try:
+            doc = json.loads(r.value)
+            assert not (isinstance(doc, list) and len(doc) in (16, 20))
+        except ValueError:
+            pass
