@@ -49,9 +49,7 @@ def archive_processed(spark: SparkSession, base_dir: str, archive_root: str | No
         ]
     )
     dated = wide.select("batch_id", utc_date(F.col("arrived_at")).alias("arrival_date"), F.inline(rows))
-    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_date").parquet(
-        arc.zone_path(root, "processed")
-    )
+    arc.write_batches(dated, arc.zone_path(root, "processed"))
     return arc.read_processed(spark, root).select(
         "batch_id", "slot", "dimension", "member", F.col("total_amount").cast(TOTAL)
     )

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
-from spendflow.session import run_folder
+from spendflow.session import path_exists, run_folder
 from spendflow.sources.tables import slot_layouts
 from spendflow.streaming import jobs, sinks
-from spendflow.streaming.jobs import _exists
 from spendflow.streaming.sources import stream_table, stream_topic
 
 FULL_TOPIC = "shop.txn"
@@ -30,7 +29,7 @@ def _await(query) -> None:
 
 
 def _versions(spark: SparkSession, folder: str, empty_schema: str) -> DataFrame:
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], empty_schema + ", epoch int")
     return spark.read.parquet(folder)
 
@@ -143,7 +142,7 @@ def stream_recent_report(spark: SparkSession, base_dir: str, n: int = 1000, root
     root = root or run_folder(spark, "recent")
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.recent_window(records, f"{root}/window", f"{root}/_checkpoint", n=n))
-    if not _exists(spark, f"{root}/window"):
+    if not path_exists(spark, f"{root}/window"):
         window = records.sparkSession.createDataFrame([], records.schema)
     else:
         window = sinks.latest_version(spark.read.parquet(f"{root}/window"))

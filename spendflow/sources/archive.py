@@ -3,10 +3,9 @@
 An archive root holds one folder per zone -- ``raw_data``, ``processed``,
 ``warehouse``, ``analytics`` and ``checkpoint``.  Spark's writers fill the
 zones as Parquet partitioned by arrival date (so date filters prune whole
-folders) and a binary-file listing describes them.  Writes use dynamic
-partition overwrite: re-running a write replaces the date partitions it
-touches instead of adding copies, and a retried task never duplicates
-rows.
+folders) and a binary-file listing describes them.  Writes are idempotent
+per batch (``write_batches``): writing a batch again replaces its earlier
+rows, other batches are kept, and a retried task never duplicates rows.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.rows import keep_if
 from spendflow.functions.times import parse_utc, utc_date
+from spendflow.session import path_exists
 from spendflow.functions.vectors import is_number
 from spendflow.sources.messages import is_object
 from spendflow.schema import MONEY, RECORD_FIELDS
@@ -31,7 +31,23 @@ def zone_path(root: str, zone: str) -> str:
     return f"{root.rstrip('/')}/{zone}"
 
 
-def _write_by_date(df: DataFrame, path: str) -> None:
+def write_batches(df: DataFrame, path: str) -> None:
+    """Write rows of whole batches into a zone partitioned by ``arrival_date``.
+
+    Idempotent per batch: the arrival dates being written are read back
+    (partition pruning keeps it to those dates), rows of the incoming
+    batches are dropped from them, and the dates are rewritten with the
+    incoming rows added.  Spark stages a dynamic partition overwrite and
+    swaps the dates in at commit, so readers never see a half-written date
+    and a failed job changes nothing.  Batches keep their arrival date, so
+    an earlier copy of a batch is always in a date being rewritten.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        dates = [r[0] for r in df.select("arrival_date").distinct().collect()]
+        earlier = spark.read.parquet(path).where(F.col("arrival_date").isin(dates))
+        kept = earlier.join(df.select("batch_id").distinct(), "batch_id", "left_anti")
+        df = kept.unionByName(df.select(*kept.columns))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -42,7 +58,7 @@ def _write_by_date(df: DataFrame, path: str) -> None:
 
 def write_raw(records: DataFrame, root: str) -> None:
     """Archive transaction rows to the raw zone, partitioned by arrival date."""
-    _write_by_date(records.withColumn("arrival_date", utc_date(F.col("arrived_at"))), zone_path(root, "raw_data"))
+    write_batches(records.withColumn("arrival_date", utc_date(F.col("arrived_at"))), zone_path(root, "raw_data"))
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +71,7 @@ def write_processed(spend_rows: DataFrame, arrivals: DataFrame, root: str) -> No
     ``arrivals`` maps each batch_id to its arrived_at.
     """
     dated = spend_rows.join(arrivals.select("batch_id", utc_date(F.col("arrived_at")).alias("arrival_date")), "batch_id")
-    _write_by_date(dated, zone_path(root, "processed"))
+    write_batches(dated, zone_path(root, "processed"))
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from spendflow.sources import messages as msg
 from spendflow.sources.tables import spread
 from spendflow.sources.topics import publish
 from spendflow.schema import TOTAL
+from spendflow.session import path_exists
 from spendflow.streaming import sinks
 
 
@@ -267,16 +268,9 @@ def recent_window(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         merged = batch.select(*columns)
-        if epoch > 0 and _exists(spark, sinks.epoch_path(folder, epoch - 1)):
+        if epoch > 0 and path_exists(spark, sinks.epoch_path(folder, epoch - 1)):
             merged = merged.unionByName(spark.read.parquet(sinks.epoch_path(folder, epoch - 1)))
         top = top_rows(merged, rep.newest_first(), n)
         sinks.write_epoch(top, folder, epoch)
 
     return sinks.start(records, handle, checkpoint, trigger=trigger)
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)

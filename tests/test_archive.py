@@ -72,3 +72,16 @@ def test_scan_load_lists_unreadable_files(spark, sf001, scratch):
         except ValueError:
             readable = False
         assert (r.path in bad) == (not readable and not r.path.rsplit("/", 1)[1].startswith(("_", ".")))
+
+
+def test_rewriting_one_batch_replaces_only_that_batch(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    original = transactions(spark, sf0001)
+    arc.write_raw(original, scratch)
+    one = original.agg(F.min("batch_id")).first()[0]
+    changed = original.where(F.col("batch_id") == one).withColumn("name", F.lit("changed"))
+    arc.write_raw(changed, scratch)
+    back = arc.read_raw(spark, scratch).select(*original.columns)
+    expected = original.where(F.col("batch_id") != one).unionByName(changed)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
