@@ -21,9 +21,16 @@ HISTORY_COLUMNS = [
 ]
 
 
-def decode_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record of every readable raw message, in the canonical schema."""
-    return msg.decode_batches(messages(spark, base_dir))
+def decode_batches(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every record of every readable raw message, in the canonical schema.
+
+    Messages that are not a batch go, with their topic, partition, offset
+    and reason, to ``quarantine_dir`` as Parquet (a new folder under the
+    checkpoint root by default).
+    """
+    raw = messages(spark, base_dir)
+    msg.bad_messages(raw).write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "message-quarantine"))
+    return msg.decode_batches(raw)
 
 
 def conform_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,3 +104,12 @@ def test_tick_feed_sets_unreadable_vectors_aside(spark, sf001, scratch):
             assert not (isinstance(doc, list) and len(doc) in (16, 20))
         except ValueError:
             pass
+
+
+def test_decode_job_sets_bad_messages_aside(spark, sf001, scratch):
+    records = jobs.decode_batches(spark, sf001, quarantine_dir=scratch + "/bad")
+    bad = spark.read.parquet(scratch + "/bad")
+    assert bad.columns == ["topic", "partition", "offset", "timestamp", "value", "reason"]
+    decoded_messages = records.select("topic", "partition", "offset").distinct()
+    assert decoded_messages.join(bad, ["topic", "partition", "offset"]).count() == 0
+    assert bad.count() == jobs.quarantine_bad_messages(spark, sf001).count()
