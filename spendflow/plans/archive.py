@@ -73,7 +73,7 @@ def archive_scan_load(spark: SparkSession, base_dir: str, view: str = "transacti
 
 def list_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each zone's data files in name order, with size and time."""
-    files = arc.data_files(archive_files(spark, base_dir))
+    files = arc.data_files(archive_files(spark, base_dir)).select("zone", "name", "path", "length", "modified_at")
     ranked = with_positions(files, [F.col("name"), F.col("path")], order_key("name", "path"), by=["zone"])
     return ranked.select("zone", "name", "length", "modified_at", "position")
 
@@ -156,11 +156,17 @@ def recent_analytics_report(spark: SparkSession, base_dir: str, archive_root: st
 
 def replay_archive_to_topic(spark: SparkSession, base_dir: str, topic_folder: str | None = None,
                             bootstrap_servers: str | None = None) -> DataFrame:
-    """Republish readable raw files, oldest first, as one-line JSON messages."""
+    """Republish readable raw files, oldest first, as one-line JSON messages.
+
+    Positions are computed on (path, modified_at) alone and the compact
+    values joined back by path, so file contents are never copied into the
+    checkpoint folder.
+    """
     compact = arc.compact_raw_files(archive_files(spark, base_dir))
-    ordered = with_positions(
-        compact, [F.col("modified_at"), F.col("path")], order_key("modified_at", "path")
-    ).select("path", "position", "value")
+    positions = with_positions(
+        compact.select("path", "modified_at"), [F.col("modified_at"), F.col("path")], order_key("modified_at", "path")
+    )
+    ordered = positions.join(compact.select("path", "value"), "path").select("path", "position", "value")
     publish(
         ordered.orderBy("position"),
         TRANSACTION_TOPIC,

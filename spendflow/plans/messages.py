@@ -99,7 +99,7 @@ def result_tick_feed(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     readable, set_aside = readable_vectors(spark, base_dir)
     set_aside.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "vector-quarantine"))
     ordered = with_positions(
-        readable, [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
+        readable.select("timestamp", "partition", "offset", "slots", "vector"), [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
     )
     return ordered.select(
         "tick", format_utc(F.col("timestamp"), "HH:mm:ss").alias("label"), "slots", "vector"
