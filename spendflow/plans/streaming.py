@@ -126,14 +126,12 @@ def stream_running_totals(spark: SparkSession, base_dir: str, root: str | None =
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.running_totals(records, f"{root}/totals", f"{root}/_checkpoint/totals"))
     _await(jobs.batch_count(records, f"{root}/batches", f"{root}/_checkpoint/batches"))
-    totals = _versions(spark, f"{root}/totals", "total_rows bigint, total_amount decimal(28,2)")
-    batches = _versions(spark, f"{root}/batches", "total_batches bigint")
-    if totals.limit(1).count() == 0:
+    totals = sinks.read_newest(spark, f"{root}/totals")
+    batches = sinks.read_newest(spark, f"{root}/batches")
+    if totals is None or batches is None:
         return spark.createDataFrame([(0, None, 0)], "total_rows bigint, total_amount decimal(28,2), total_batches bigint")
-    latest_batches = sinks.latest_version(batches).select(F.coalesce(F.max("total_batches"), F.lit(0)))
-    return sinks.latest_version(totals).select(
-        "total_rows", "total_amount", latest_batches.scalar().cast("long").alias("total_batches")
-    )
+    latest_batches = batches.select(F.coalesce(F.max("total_batches"), F.lit(0)))
+    return totals.select("total_rows", "total_amount", latest_batches.scalar().cast("long").alias("total_batches"))
 
 
 def stream_recent_report(spark: SparkSession, base_dir: str, n: int = 1000, root: str | None = None,
@@ -142,8 +140,7 @@ def stream_recent_report(spark: SparkSession, base_dir: str, n: int = 1000, root
     root = root or run_folder(spark, "recent")
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.recent_window(records, f"{root}/window", f"{root}/_checkpoint", n=n))
-    if not path_exists(spark, f"{root}/window"):
-        window = records.sparkSession.createDataFrame([], records.schema)
-    else:
-        window = sinks.latest_version(spark.read.parquet(f"{root}/window"))
+    window = sinks.read_newest(spark, f"{root}/window")
+    if window is None:
+        window = spark.createDataFrame([], records.schema)
     return rep.report(window).select(*rep.REPORT_COLUMNS)

@@ -71,7 +71,22 @@ def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select("_row.*")
 
 
-def latest_version(versions: DataFrame) -> DataFrame:
-    """For complete-mode outputs: the rows of the newest micro-batch."""
-    newest = versions.select(F.max(EPOCH)).scalar()
-    return versions.where(F.col(EPOCH) == newest).drop(EPOCH)
+def newest_epoch(spark: SparkSession, folder: str) -> int | None:
+    """The highest micro-batch id stored under ``folder`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    epochs = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{EPOCH}=") and name[len(EPOCH) + 1:].isdigit():
+            epochs.append(int(name[len(EPOCH) + 1:]))
+    return max(epochs) if epochs else None
+
+
+def read_newest(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows stored by the newest micro-batch, reading only its folder."""
+    epoch = newest_epoch(spark, folder)
+    return None if epoch is None else spark.read.parquet(epoch_path(folder, epoch))
