@@ -72,3 +72,20 @@ def test_synthetic_legacy_records(spark, sf0001):
     assert {r.city for r in rows} <= {"北京", "上海", "广州", "深圳"}
     assert all(5 <= len(r.phone) <= 11 and r.phone.isdigit() and 0 <= r.amount <= 9999 for r in rows)
     assert rows[0].consume_time == "Mon Mar  2 00:00:00 2026"
+
+
+def test_segmentation_error_is_near_the_best_of_random_starts(spark, sf001):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    summary = {r.cluster: r for r in jobs.user_segmentation(spark, sf001).collect()}
+    users = jobs.user_segments(spark, sf001).collect()
+    ours = sum((u.amount - summary[u.cluster].center_amount) ** 2 + (u.action_num - summary[u.cluster].center_actions) ** 2
+               for u in users)
+    vectors = jobs.user_features(spark, sf001).select(array_to_vector("features").alias("features")).cache()
+    best = min(
+        KMeans(k=3, seed=s, initMode="random", maxIter=300, tol=0.0).fit(vectors).summary.trainingCost
+        for s in range(20)
+    )
+    vectors.unpersist()
+    assert ours <= 1.01 * best
