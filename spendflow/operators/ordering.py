@@ -20,7 +20,8 @@ the order instead:
 
 Trailing windows (the last N values up to each row) then run on buckets
 of consecutive positions, each carrying a copy of the previous bucket's
-last N-1 rows, so no bucket depends on another.
+last N-1 rows, so no bucket depends on another.  ``top_rows`` takes the
+first n rows of an order with a two-level merge.
 """
 
 from __future__ import annotations
@@ -43,8 +44,10 @@ SAMPLE_SEED = 17
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, MAX_BUCKETS))
+    if not buckets:
+        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        buckets = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(buckets, MAX_BUCKETS))
 
 
 def materialize(df: DataFrame) -> DataFrame:
