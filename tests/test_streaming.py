@@ -160,3 +160,12 @@ def test_vector_payload_ticks_match_the_batch_panel(spark, sf001):
         assert streamed[(r.partition, r.offset, r.member)] == pytest.approx(round(r.value, 2), abs=0.006)
     widths = {r[0] for r in got.groupBy("partition", "offset").count().select("count").distinct().collect()}
     assert widths <= {16, 20}
+
+
+def test_relay_rerun_publishes_nothing_new(spark, sf0001, scratch):
+    first = jobs.topic_spend_relay(spark, sf0001, root=scratch).count()
+    published = spark.read.json(os.path.join(scratch, "topics", "shop.spend"))
+    sent = published.count()
+    assert sent >= first and published.select("key").distinct().count() == first
+    jobs.topic_spend_relay(spark, sf0001, root=scratch)
+    assert spark.read.json(os.path.join(scratch, "topics", "shop.spend")).count() == sent
