@@ -85,3 +85,19 @@ def test_rewriting_one_batch_replaces_only_that_batch(spark, sf0001, scratch):
     back = arc.read_raw(spark, scratch).select(*original.columns)
     expected = original.where(F.col("batch_id") != one).unionByName(changed)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_status_row_on_small_history_and_empty_archive(spark, sf0001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    data = os.path.join(scratch, "data")
+    records = transactions(spark, sf0001).orderBy("arrived_at", "batch_id", "seq").limit(120)
+    records.write.parquet(os.path.join(data, "txn_records.parquet"))
+    archive_files(spark, sf0001).limit(0).write.parquet(os.path.join(data, "archive_files.parquet"))
+    row = jobs.system_overview(spark, data).first()
+    assert row.history_rows == row.total_count == 120
+    assert all(row[f"{z}_files"] == 0 and float(row[f"{z}_kb"]) == 0 for z in ("raw", "processed", "analytics", "warehouse"))
+    expected = records.agg(F.sum("amount").alias("t"), F.count_distinct("user_id").alias("u")).first()
+    assert (row.total_amount, row.unique_users) == (expected.t, expected.u)
