@@ -169,3 +169,13 @@ def test_relay_rerun_publishes_nothing_new(spark, sf0001, scratch):
     assert sent >= first and published.select("key").distinct().count() == first
     jobs.topic_spend_relay(spark, sf0001, root=scratch)
     assert spark.read.json(os.path.join(scratch, "topics", "shop.spend")).count() == sent
+
+
+def test_message_ticks_set_unreadable_messages_aside(spark, sf001, scratch):
+    from spendflow.plans import messages as batch_jobs
+
+    jobs.stream_message_spend(spark, sf001, root=scratch)
+    aside = spark.read.parquet(os.path.join(scratch, "quarantine")).select("partition", "offset", "reason")
+    expected = batch_jobs.quarantine_bad_messages(spark, sf001).where("topic = 'shop.txn.legacy'").select(
+        "partition", "offset", "reason")
+    assert aside.exceptAll(expected).count() == 0 and expected.exceptAll(aside).count() == 0
