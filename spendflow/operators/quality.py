@@ -31,7 +31,7 @@ def _violation(column: str, value: Column, bad: Column) -> Column:
     )
 
 
-def _checks(domains: Mapping[str, Sequence[str]]) -> list[tuple[str, Column, Column]]:
+def _domain_checks(domains: Mapping[str, Sequence[str]]) -> list[tuple[str, Column, Column]]:
     """(column, value, offending) for every checked column of a record."""
     checks = []
     for column, members in domains.items():
@@ -46,7 +46,7 @@ def _checks(domains: Mapping[str, Sequence[str]]) -> list[tuple[str, Column, Col
 
 def offending_rows(records: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rows with at least one out-of-domain or missing value."""
-    conditions = [bad for _, _, bad in _checks(domains)]
+    conditions = [bad for _, _, bad in _domain_checks(domains)]
     any_bad = conditions[0]
     for condition in conditions[1:]:
         any_bad = any_bad | condition
@@ -62,7 +62,7 @@ def domain_violations(records: DataFrame, domains: Mapping[str, Sequence[str]])
     into one (column, value, offending) triple per check; only offending
     triples reach the aggregate, which is partial map-side.
     """
-    checks = F.array(*[_violation(column, value, bad) for column, value, bad in _checks(domains)])
+    checks = F.array(*[_violation(column, value, bad) for column, value, bad in _domain_checks(domains)])
     return (
         records.select(F.inline(checks))
         .where(F.col("bad"))
