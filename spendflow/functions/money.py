@@ -2,9 +2,8 @@
 
 Amounts are decimal(18,2).  Summing them directly makes Spark keep a
 decimal(28,2) buffer, which is arbitrary-precision arithmetic on every
-row.  Instead each amount becomes whole cents as a 64-bit integer (exact:
-an amount of at most 18 digits converts to double and back without loss
-below 2**53 cents), the cents are summed with plain ``long`` additions
+row.  Instead each amount becomes whole cents as a 64-bit integer, by way of
+a double below 2**53 cents and of decimal arithmetic above; the cents are summed with plain ``long`` additions
 inside generated code, and only each group's total is turned back into a
 decimal.  A long holds more than 9 * 10**16 yuan, and ANSI mode raises
 instead of wrapping if that were ever exceeded.
@@ -18,9 +17,15 @@ from pyspark.sql import functions as F
 from spendflow.schema import TOTAL
 
 
+#: Below this many yuan a double holds every cent.
+EXACT_DOUBLE = 4e13
+
+
 def cents(amount: Column) -> Column:
     """An amount in whole cents (long); null stays null."""
-    return F.round(amount.cast("double") * F.lit(100.0)).cast("long")
+    value = amount.cast("double")
+    exact = (amount.cast("decimal(18,2)") * F.lit(100)).cast("long")
+    return F.when(F.abs(value) < EXACT_DOUBLE, F.round(value * F.lit(100.0)).cast("long")).otherwise(exact)
 
 
 def from_cents(total_cents: Column) -> Column:

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.functions.json import is_number_text, whole_document
 from spendflow.functions.rows import keep_if
 
 NUMERIC_SHAPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def elements(value: Column) -> Column:
+def elements(messages: DataFrame, value: Column) -> Column:
     """The elements of a JSON array as variants; null for anything else."""
-    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
+    return F.try_variant_get(whole_document(messages, value), "$", "array<variant>")
 
 
 def is_number(e: Column) -> Column:
@@ -31,11 +32,8 @@ def strict_number(e: Column) -> Column:
 
 def lenient_number(e: Column) -> Column:
     """A number, or text holding a finite number; everything else reads 0."""
-    shape = F.schema_of_variant(e)
-    value = (
-        F.when(shape.rlike(NUMERIC_SHAPE), F.try_variant_get(e, "$", "double"))
-        .when(shape == "STRING", F.try_variant_get(e, "$", "string").try_cast("double"))
-    )
+    text = F.try_variant_get(e, "$", "string")
+    value = F.when(is_number_text(text), text.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value).otherwise(F.lit(0.0))
 
@@ -46,7 +44,7 @@ def decode_vectors(messages: DataFrame) -> DataFrame:
     Output: partition, offset, position (1-based), value (null for a JSON
     null).  Arrays holding anything but numbers and nulls give no rows.
     """
-    parsed = messages.select("partition", "offset", elements(F.col("value")).alias("_els"))
+    parsed = messages.select("partition", "offset", elements(messages, F.col("value")).alias("_els"))
     numeric = F.forall(F.col("_els"), lambda e: F.is_variant_null(e) | is_number(e))
     valid = F.when(F.col("_els").isNotNull() & numeric, F.col("_els"))
     return parsed.select(
@@ -61,19 +59,20 @@ def decode_vectors(messages: DataFrame) -> DataFrame:
     )
 
 
-def coerced_vectors(messages: DataFrame) -> DataFrame:
+def coerced_vectors(messages: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     """Every JSON-array message with its elements read leniently as doubles.
 
     Adds ``vector`` (array<double>) and ``slots`` (its length); rows whose
-    value is not a JSON array are dropped.
+    value is not a JSON array are dropped, or have null in both columns with
+    ``keep_unreadable``.
     """
-    parsed = messages.withColumn("_els", elements(F.col("value")))
+    parsed = messages.withColumn("_els", elements(messages, F.col("value")))
     return parsed.select(
         keep_if(
-            F.col("_els").isNotNull(),
+            F.lit(True) if keep_unreadable else F.col("_els").isNotNull(),
             *[F.col(c) for c in messages.columns],
             F.transform("_els", lenient_number).alias("vector"),
-            F.size("_els").cast("int").alias("slots"),
+            F.when(F.col("_els").isNotNull(), F.size("_els")).cast("int").alias("slots"),
         )
     )
 

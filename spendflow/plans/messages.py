@@ -10,7 +10,7 @@ from spendflow.functions.times import format_utc
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
 from spendflow.operators.ordering import order_key, with_positions
-from spendflow.session import run_folder
+from spendflow.session import path_exists, run_folder
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import messages, slot_layouts, transactions, vector_messages
 from spendflow.sources.topics import publish
@@ -54,20 +54,32 @@ def encode_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Append decoded topic records to the transaction history table.
+    """Append newly decoded topic records to the transaction history table.
 
     The history table (Parquet at ``history_dir``, a new folder under the
-    checkpoint root by default) first receives the flat table, then the
-    topic's records are appended in place; the table is read back.
+    checkpoint root by default) starts as a copy of the flat table.  Each call
+    adds the records of the messages behind the last offsets it has read, as a
+    numbered load; earlier files stay as they are, and a load that was cut short
+    is replaced by the next call.  The whole table is read back.
     """
     target = history_dir or run_folder(spark, "history")
-    table_rows = transactions(spark, base_dir).select(F.lit("table").alias("source"), *HISTORY_COLUMNS)
-    topic_rows = msg.decode_batches(messages(spark, base_dir)).select(
-        F.lit("topic").alias("source"), *HISTORY_COLUMNS
-    )
-    table_rows.write.mode("append").parquet(target)
-    topic_rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    progress = f"{target}/_offsets"
+    raw, load = messages(spark, base_dir), 1
+    if path_exists(spark, progress):
+        read = spark.read.parquet(progress)
+        load = read.agg(F.max("load")).first()[0] + 1
+        last = read.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+        raw = raw.join(last, ["topic", "partition"], "left").where("last IS NULL OR offset > last").drop("last")
+    else:
+        table_rows = transactions(spark, base_dir).select(F.lit("table").alias("source"), *HISTORY_COLUMNS)
+        table_rows.write.mode("overwrite").parquet(f"{target}/load=0")
+    reached = raw.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).persist()
+    if not reached.isEmpty():
+        topic_rows = msg.decode_batches(raw).select(F.lit("topic").alias("source"), *HISTORY_COLUMNS)
+        topic_rows.write.mode("overwrite").parquet(f"{target}/load={load}")
+        reached.write.mode("overwrite").parquet(f"{progress}/load={load}")
+    reached.unpersist()
+    return spark.read.parquet(target).drop("load")
 
 
 def decode_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

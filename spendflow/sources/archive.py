@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.functions.json import whole_document
 from spendflow.functions.rows import keep_if
 from spendflow.functions.times import parse_utc, utc_date
 from spendflow.session import path_exists
@@ -148,7 +149,7 @@ def parsed_raw_files(files: DataFrame) -> DataFrame:
         & ~F.col("name").startswith("_")
         & ~F.col("name").startswith(".")
     )
-    doc = F.try_parse_json(F.col("content").cast("string"))
+    doc = whole_document(files, F.col("content").cast("string"))
     elements = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     all_objects = F.forall(F.col("_elements"), is_object)
     return (

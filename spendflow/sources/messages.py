@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.functions.json import is_number_text, whole_document
 from spendflow.functions.rows import keep_if
 from spendflow.functions.times import format_utc, parse_utc
 from spendflow.schema import MONEY, RECORD_FIELDS
@@ -33,7 +34,7 @@ def parsed(messages: DataFrame) -> DataFrame:
     (or empty) and for a lone object, ``not_json`` when the value does not
     parse, and ``not_records`` for other JSON.
     """
-    doc = F.try_parse_json(F.col("value"))
+    doc = whole_document(messages, F.col("value"))
     as_array = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     elements = F.coalesce(as_array, F.when(is_object(F.col("_doc")), F.array(F.col("_doc"))))
     all_objects = F.forall(F.col("_elements"), is_object)
@@ -54,6 +55,12 @@ def _field(e: Column, key: str) -> Column:
     return F.try_variant_get(e, f"$.{key}", "string")
 
 
+def amount(e: Column) -> Column:
+    """A record's amount: a JSON number or text that holds one; null for anything else."""
+    text = _field(e, "amount")
+    return F.when(is_number_text(text), text.try_cast(MONEY))
+
+
 def _asctime(text: Column) -> Column:
     """Parse C ``asctime`` text such as 'Mon Mar  2 09:30:00 2026' as UTC."""
     no_weekday = F.regexp_replace(F.trim(text), r"^[A-Za-z]+\s+", "")
@@ -72,7 +79,7 @@ def record_time(e: Column, message_time: Column) -> Column:
 def bind_record(e: Column, message_time: Column) -> list[Column]:
     """Canonical fields of one record variant, bound by key name."""
     cols = [_field(e, k).alias(k) for k in RECORD_FIELDS]
-    cols.append(F.try_variant_get(e, "$.amount", "decimal(18,2)").cast(MONEY).alias("amount"))
+    cols.append(amount(e).alias("amount"))
     cols.append(record_time(e, message_time).alias("ts"))
     return cols
 
@@ -154,6 +161,6 @@ def spend_records(parsed_messages: DataFrame) -> Column:
         F.col("_elements"),
         lambda e: F.struct(
             *[_field(e, k).alias(k) for k in ("gender", "city", "goods_type", "payment")],
-            F.try_variant_get(e, "$.amount", "decimal(18,2)").alias("amount"),
+            amount(e).alias("amount"),
         ),
     )

@@ -113,3 +113,42 @@ def test_decode_job_sets_bad_messages_aside(spark, sf001, scratch):
     decoded_messages = records.select("topic", "partition", "offset").distinct()
     assert decoded_messages.join(bad, ["topic", "partition", "offset"]).count() == 0
     assert bad.count() == jobs.quarantine_bad_messages(spark, sf001).count()
+
+
+def test_json_is_read_strictly(spark):
+    """Made-up broken and odd messages."""
+    values = ['[{"city": "x"}] x', '{"city": "x"}} x', '[{"city": "x"}], []', '[{"city": "a", "city": "b"}]',
+              '[{"amount": true}]', '[{"amount": " 1.5e1"}]', ' [ ] ', '', '[1,2] x']
+    df = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                               "topic string, partition int, offset long, value string").withColumn(
+        "timestamp", F.current_timestamp())
+    got = {r.offset: r for r in msg.decode_batches(df).collect()}
+    assert set(got) == {3, 4, 5} and got[3].city == "b" and got[4].amount is None and float(got[5].amount) == 15
+    assert {r.offset: r.reason for r in msg.bad_messages(df).collect()} == dict.fromkeys((0, 1, 2, 7, 8), "not_json")
+    vectors = spark.createDataFrame([(0, 0, '["1d", "0x1p3", "2.5", true]'), (0, 1, "[1,2] x")],
+                                    "partition int, offset long, value string")
+    assert [(r.offset, r.value) for r in vec.coerce_slots(vectors, 4).orderBy("slot").collect()] == [
+        (0, 0.0), (0, 0.0), (0, 2.5), (0, 0.0)]
+
+
+def test_history_appends_only_new_messages(spark, sf0001, scratch):
+    import os
+
+    history = os.path.join(scratch, "history")
+    first = jobs.append_history(spark, sf0001, history_dir=history)
+    from spendflow.sources.tables import messages, transactions
+
+    topic = msg.decode_batches(messages(spark, sf0001)).select(*jobs.HISTORY_COLUMNS)
+    assert first.where("source = 'topic'").drop("source").exceptAll(topic).count() == 0
+    n = topic.count() + transactions(spark, sf0001).count()
+    assert first.count() == n
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(history) for f in fs}
+    assert jobs.append_history(spark, sf0001, history_dir=history).count() == n
+    assert files == {f: os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(history) for f in fs}
+
+
+def test_money_sums_are_exact_for_sixteen_digits(spark):
+    from spendflow.functions.money import sum_money
+
+    df = spark.sql("SELECT cast(90071992547409.93 AS decimal(18,2)) AS amount UNION ALL SELECT 0.01")
+    assert str(df.select(sum_money(F.col("amount"))).first()[0]) == "90071992547409.94"
