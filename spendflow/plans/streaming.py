@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
+from spendflow.schema import TOTAL
 from spendflow.session import path_exists, run_folder
 from spendflow.sources.tables import slot_layouts
 from spendflow.streaming import jobs, sinks
@@ -64,9 +65,11 @@ def topic_spend_relay(spark: SparkSession, base_dir: str, root: str | None = Non
     root = root or run_folder(spark, "relay")
     slots = read_layout(slot_layouts(spark, base_dir), "compact16")
     messages = _messages(spark, base_dir, LEGACY_TOPIC, max_files, bootstrap_servers)
-    _await(jobs.relay(messages, slots, root, f"{root}/_checkpoint", bootstrap_servers=bootstrap_servers))
-    versions = _versions(spark, f"{root}/windows", "window_start timestamp, window_end timestamp, value string")
-    return sinks.latest_per_key(versions, ["window_start"])
+    _await(jobs.relay(messages, slots, root, f"{root}/_checkpoint"))
+    parts = _versions(spark, f"{root}/windows", "start timestamp, end timestamp, slot int, total_amount decimal(28,2)")
+    windows = jobs.window_vectors(parts)
+    jobs.publish_windows(windows, root, bootstrap_servers=bootstrap_servers)
+    return windows
 
 
 def stream_message_spend(spark: SparkSession, base_dir: str, topic: str = LEGACY_TOPIC,
@@ -106,7 +109,9 @@ def stream_tumbling_spend(spark: SparkSession, base_dir: str, width: str = "2 se
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.tumbling_spend(records, slots, f"{root}/windows", f"{root}/_checkpoint", width=width))
     schema = "window_start timestamp, slot int, dimension string, member string, total_amount decimal(28,2)"
-    return sinks.latest_per_key(_versions(spark, f"{root}/windows", schema), ["window_start", "slot"])
+    parts = _versions(spark, f"{root}/windows", schema)
+    return parts.groupBy("window_start", "slot", "dimension", "member").agg(
+        F.sum("total_amount").cast(TOTAL).alias("total_amount"))
 
 
 def stream_window_unique_users(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -115,8 +120,10 @@ def stream_window_unique_users(spark: SparkSession, base_dir: str, root: str | N
     root = root or run_folder(spark, "unique-users")
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.window_unique_users(records, f"{root}/windows", f"{root}/_checkpoint"))
-    versions = _versions(spark, f"{root}/windows", "window_start timestamp, rows bigint, users bigint")
-    return sinks.latest_per_key(versions, ["window_start"])
+    parts = _versions(spark, f"{root}/windows", "window_start timestamp, rows bigint, users binary")
+    merged = parts.groupBy("window_start").agg(
+        F.sum("rows").alias("rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+    return merged.withColumn("users", F.least("users", "rows"))
 
 
 def stream_running_totals(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -124,14 +131,13 @@ def stream_running_totals(spark: SparkSession, base_dir: str, root: str | None =
     """Stream the flat table; total rows, amount and distinct batches so far."""
     root = root or run_folder(spark, "running-totals")
     records = stream_table(spark, base_dir, "txn_records", max_files)
-    _await(jobs.running_totals(records, f"{root}/totals", f"{root}/_checkpoint/totals"))
-    _await(jobs.batch_count(records, f"{root}/batches", f"{root}/_checkpoint/batches"))
-    totals = sinks.read_newest(spark, f"{root}/totals")
-    batches = sinks.read_newest(spark, f"{root}/batches")
-    if totals is None or batches is None:
-        return spark.createDataFrame([(0, None, 0)], "total_rows bigint, total_amount decimal(28,2), total_batches bigint")
-    latest_batches = batches.select(F.coalesce(F.max("total_batches"), F.lit(0)))
-    return totals.select("total_rows", "total_amount", latest_batches.scalar().cast("long").alias("total_batches"))
+    _await(jobs.batch_totals_so_far(records, f"{root}/totals", f"{root}/_checkpoint"))
+    parts = _versions(spark, f"{root}/totals", "batch_id bigint, total_rows bigint, total_amount decimal(28,2)")
+    return parts.agg(
+        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
+        F.sum("total_amount").cast(TOTAL).alias("total_amount"),
+        F.count_distinct("batch_id").alias("total_batches"),
+    )
 
 
 def stream_recent_report(spark: SparkSession, base_dir: str, n: int = 1000, root: str | None = None,

@@ -20,8 +20,13 @@ def publish(
     key: Column | str | None = None,
     folder: str | None = None,
     bootstrap_servers: str | None = None,
+    part: int | None = None,
 ) -> None:
-    """Append the rows of ``df`` to ``topic`` as (key, value) messages."""
+    """Append the rows of ``df`` to ``topic`` as (key, value) messages.
+
+    In a folder topic, a numbered ``part`` replaces an earlier attempt of the
+    same number.
+    """
     value_col = F.col(value) if isinstance(value, str) else value
     key_col = F.lit(None).cast("string") if key is None else (F.col(key) if isinstance(key, str) else key)
     out = df.select(key_col.cast("string").alias("key"), value_col.cast("string").alias("value"))
@@ -35,7 +40,11 @@ def publish(
         return
     if not folder:
         raise ValueError("either bootstrap_servers or folder is required")
-    out.write.mode("append").json(f"{folder.rstrip('/')}/{topic}")
+    target = f"{folder.rstrip('/')}/{topic}"
+    if part is None:
+        out.write.mode("append").json(target)
+    else:
+        out.write.mode("overwrite").json(f"{target}/part={part}")
 
 
 def read_topic_folder(spark, folder: str, topic: str) -> DataFrame:

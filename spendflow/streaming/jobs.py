@@ -2,8 +2,9 @@
 
 * Per-message spend vectors are computed inside each micro-batch (a
   plain batch DataFrame), so the stream keeps no state for them.
-* Time-windowed spend and distinct-user estimates are streaming
-  aggregations with a watermark, so state for finished windows is dropped.
+* Windowed spend, user estimates and running totals are aggregated within each
+  micro-batch and stored as partial results that add up on reading, so rows
+  count however late or out of order they come, and the stream keeps no state.
 * Outputs go through ``foreachBatch`` into folders keyed by micro-batch id
   (see ``spendflow.streaming.sinks``), which makes replays harmless.
 """
@@ -22,7 +23,7 @@ from spendflow.functions.vectors import coerced_vectors
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import Slot
 from spendflow.operators.ordering import top_rows
-from spendflow.operators.spend import slot_sums, wide_spend
+from spendflow.operators.spend import slot_sums
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import spread
 from spendflow.sources.topics import publish
@@ -30,6 +31,9 @@ from spendflow.schema import TOTAL
 from spendflow.session import path_exists
 from spendflow.streaming import sinks
 
+#: Size of the user sketches as a power of two; the error is about 1.6%.
+SKETCH_BITS = 12
+
 
 def message_spend(parsed_messages: DataFrame, slots: Sequence[Slot], with_dimension: bool = True) -> DataFrame:
     """One row per readable message and slot: the message's own spend vector.
@@ -102,30 +106,33 @@ def vector_ticks(
 ) -> StreamingQuery:
     """One tick per readable result-topic vector, its slots named by layout.
 
-    ``layouts`` maps a vector length to its layout (e.g. 16 and 20).  The
-    decoding is a projection, so the stream keeps no state; vectors of other
-    lengths or unreadable text are set aside.
+    ``layouts`` maps a vector length to its layout (e.g. 16 and 20).  Vectors
+    of other lengths and unreadable text go to ``quarantine``.
     """
-    coerced = coerced_vectors(vectors)
-    named = F.lit(None)
-    for width, slots in layouts.items():
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(s.slot).cast("int").alias("slot"),
-                    F.lit(s.member).alias("member"),
-                    F.col("vector")[i].cast(TOTAL).alias("total_amount"),
-                )
-                for i, s in enumerate(slots)
-            ]
-        )
-        named = F.when(F.col("slots") == width, entries).otherwise(named)
-    rows = coerced.select("partition", "offset", F.inline(named))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(batch, f"{root}/ticks", epoch)
+        read = coerced_vectors(batch, keep_unreadable=True).persist()
+        try:
+            named = F.lit(None)
+            for width, slots in layouts.items():
+                entries = F.array(
+                    *[
+                        F.struct(
+                            F.lit(s.slot).cast("int").alias("slot"),
+                            F.lit(s.member).alias("member"),
+                            F.col("vector")[i].cast(TOTAL).alias("total_amount"),
+                        )
+                        for i, s in enumerate(slots)
+                    ]
+                )
+                named = F.when(F.col("slots") == width, entries).otherwise(named)
+            sinks.write_epoch(read.select("partition", "offset", F.inline(named)), f"{root}/ticks", epoch)
+            unread = read.where(F.col("slots").isNull() | ~F.col("slots").isin(*layouts))
+            sinks.write_epoch(unread.select("partition", "offset", "value"), f"{root}/quarantine", epoch)
+        finally:
+            read.unpersist()
 
-    return sinks.start(rows, handle, checkpoint, trigger=trigger)
+    return sinks.start(vectors, handle, checkpoint, trigger=trigger)
 
 
 def _exploded_records(messages: DataFrame, keys: Sequence[str] = ("timestamp",), parsed: bool = False) -> DataFrame:
@@ -148,40 +155,59 @@ def relay(
     root: str,
     checkpoint: str,
     width: str = "2 seconds",
-    delay: str = "1 hour",
-    topic: str = "shop.spend",
-    bootstrap_servers: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Spend vector per tumbling window of message time, published as JSON arrays.
+    """Spend per tumbling window of message time, kept as partial sums.
 
-    Windows with at least one readable message (an empty batch counts)
-    are emitted in update mode, keyed by window start; once the watermark
-    passes a window its state is dropped and it is never sent again.
+    Windows with at least one readable message (an empty batch counts) have
+    rows.  ``publish_windows`` sends them.
     """
-    records = _exploded_records(messages).withWatermark("timestamp", delay)
-    vectors = wide_spend(records, [F.window("timestamp", width).alias("window")], slots)
-    out = vectors.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.to_json(F.col("vector")).alias("value"),
-    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.write_epoch(batch, f"{root}/windows", epoch)
-            publish(
-                batch,
-                topic,
-                key=format_utc(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss"),
-                folder=None if bootstrap_servers else f"{root}/topics",
-                bootstrap_servers=bootstrap_servers,
-            )
-        finally:
-            batch.unpersist()
+        rows = slot_sums(_exploded_records(batch), [F.window("timestamp", width).alias("window")], slots)
+        sinks.write_epoch(rows.select("window.start", "window.end", "slot", "total_amount"), f"{root}/windows", epoch)
 
-    return sinks.start(out, handle, checkpoint, output_mode="update", trigger=trigger)
+    return sinks.start(messages, handle, checkpoint, trigger=trigger)
+
+
+def window_vectors(parts: DataFrame) -> DataFrame:
+    """Each window's vector as a JSON array, from the partial sums that ``relay`` keeps."""
+    sums = parts.groupBy("start", "end", "slot").agg(F.sum("total_amount").cast(TOTAL).alias("total_amount"))
+    ordered = F.array_sort(F.collect_list(F.struct("slot", "total_amount")))
+    return sums.groupBy(F.col("start").alias("window_start"), F.col("end").alias("window_end")).agg(
+        F.to_json(F.transform(ordered, lambda s: s["total_amount"])).alias("value")
+    )
+
+
+def publish_windows(windows: DataFrame, root: str, topic: str = "shop.spend",
+                    bootstrap_servers: str | None = None) -> None:
+    """Send each window that was not sent before, keyed by its start.
+
+    Call it when the windows' input is complete, as after a run over all that
+    is available.  What is about to be sent is written down first, under the
+    number of the sending; without Kafka a sending that was cut short is
+    replaced by the next call.  With Kafka its messages may arrive twice.
+    """
+    spark = windows.sparkSession
+    log, done = f"{root}/sendings", f"{root}/sent"
+    number = 0
+    if path_exists(spark, done):
+        sent = spark.read.parquet(done)
+        number = sent.agg(F.max(sinks.EPOCH)).first()[0] + 1
+        windows = windows.join(sent.select("window_start"), "window_start", "left_anti")
+    sinks.write_epoch(windows, log, number)
+    sending = spark.read.schema(windows.schema).parquet(sinks.epoch_path(log, number))
+    if sending.isEmpty():
+        return
+    publish(
+        sending,
+        topic,
+        key=format_utc(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss"),
+        folder=None if bootstrap_servers else f"{root}/topics",
+        bootstrap_servers=bootstrap_servers,
+        part=number,
+    )
+    sinks.write_epoch(sending.select("window_start"), done, number)
 
 
 def tumbling_spend(
@@ -190,14 +216,16 @@ def tumbling_spend(
     folder: str,
     checkpoint: str,
     width: str = "2 seconds",
-    delay: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Slot spend per tumbling window of arrival time, in update mode."""
-    windowed = records.withWatermark("arrived_at", delay)
-    rows = slot_sums(windowed, [F.window("arrived_at", width).alias("window")], slots)
-    out = rows.select(F.col("window.start").alias("window_start"), "slot", "dimension", "member", "total_amount")
-    return sinks.start(out, sinks.versioned(folder), checkpoint, output_mode="update", trigger=trigger)
+    """Slot spend per tumbling window of arrival time, as partial sums of each micro-batch."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = slot_sums(batch, [F.window("arrived_at", width).alias("window")], slots)
+        kept = rows.select(F.col("window.start").alias("window_start"), "slot", "dimension", "member", "total_amount")
+        sinks.write_epoch(kept, folder, epoch)
+
+    return sinks.start(records, handle, checkpoint, trigger=trigger)
 
 
 def window_unique_users(
@@ -205,49 +233,32 @@ def window_unique_users(
     folder: str,
     checkpoint: str,
     width: str = "1 hour",
-    delay: str = "1 hour",
-    rsd: float = 0.02,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Exact rows and a HyperLogLog++ distinct-user estimate per arrival window."""
-    counts = (
-        records.withWatermark("arrived_at", delay)
-        .groupBy(F.window("arrived_at", width).alias("window"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("user_id", rsd).alias("users"))
-    )
-    out = counts.select(
-        F.col("window.start").alias("window_start"), "rows", F.least("users", "rows").alias("users")
-    )
-    return sinks.start(out, sinks.versioned(folder), checkpoint, output_mode="update", trigger=trigger)
+    """Rows and a mergeable sketch of the users per arrival window and micro-batch."""
 
+    def handle(batch: DataFrame, epoch: int) -> None:
+        parts = batch.groupBy(F.window("arrived_at", width).start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+        sinks.write_epoch(parts, folder, epoch)
 
-def running_totals(
-    records: DataFrame,
-    folder: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Total rows and amount so far (complete mode, one row)."""
-    totals = records.agg(F.count(F.lit(1)).alias("total_rows"), sum_money(F.col("amount")).alias("total_amount"))
-    return sinks.start(totals, sinks.versioned(folder), checkpoint, output_mode="complete", trigger=trigger)
+    return sinks.start(records, handle, checkpoint, trigger=trigger)
 
 
-def batch_count(
+def batch_totals_so_far(
     records: DataFrame,
     folder: str,
     checkpoint: str,
-    delay: str = "1 day",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Distinct batches so far: redeliveries dropped within the watermark, then counted.
+    """Rows and amount of every batch id in each micro-batch."""
 
-    A redelivered batch repeats its rows exactly, arrival time included, so
-    deduplicating on batch_id within a watermark on arrival time keeps the
-    state bounded to recent batches.
-    """
-    firsts = records.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["batch_id"])
-    counted = firsts.agg(F.count(F.lit(1)).alias("total_batches"))
-    return sinks.start(counted, sinks.versioned(folder), checkpoint, output_mode="complete", trigger=trigger)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        parts = batch.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("total_rows"), sum_money(F.col("amount")).alias("total_amount"))
+        sinks.write_epoch(parts, folder, epoch)
+
+    return sinks.start(records, handle, checkpoint, trigger=trigger)
 
 
 def recent_window(

@@ -9,10 +9,9 @@ micro-batches are done.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
@@ -48,29 +47,6 @@ def start(
     return writer.start()
 
 
-def versioned(folder: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler that stores each micro-batch's rows under its id."""
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, folder, epoch)
-
-    return handle
-
-
-def read_versions(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
-
-
-def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from its newest micro-batch."""
-    cols = [c for c in versions.columns if c != EPOCH]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(EPOCH)).alias("_row"))
-    return latest.select("_row.*")
-
-
 def newest_epoch(spark: SparkSession, folder: str) -> int | None:
     """The highest micro-batch id stored under ``folder`` (a listing, no data read)."""
     jvm = spark.sparkContext._jvm

@@ -166,7 +166,7 @@ def test_relay_rerun_publishes_nothing_new(spark, sf0001, scratch):
     first = jobs.topic_spend_relay(spark, sf0001, root=scratch).count()
     published = spark.read.json(os.path.join(scratch, "topics", "shop.spend"))
     sent = published.count()
-    assert sent >= first and published.select("key").distinct().count() == first
+    assert sent == first and published.select("key").distinct().count() == first
     jobs.topic_spend_relay(spark, sf0001, root=scratch)
     assert spark.read.json(os.path.join(scratch, "topics", "shop.spend")).count() == sent
 
@@ -179,3 +179,53 @@ def test_message_ticks_set_unreadable_messages_aside(spark, sf001, scratch):
     expected = batch_jobs.quarantine_bad_messages(spark, sf001).where("topic = 'shop.txn.legacy'").select(
         "partition", "offset", "reason")
     assert aside.exceptAll(expected).count() == 0 and expected.exceptAll(aside).count() == 0
+
+
+def _newest_first(spark, src, dest, table, time_col, files=4):
+    """Copy ``table`` as files that a stream reads from the newest rows to the oldest."""
+    rows = spark.read.parquet(f"{src}/{table}.parquet").withColumn("_at", F.unix_micros(time_col))
+    cuts = rows.select(F.percentile_approx("_at", [i / files for i in range(1, files)])).scalar()
+    cuts = [None, *spark.range(1).select(cuts).first()[0], None]
+    for low, high in reversed(list(zip(cuts, cuts[1:]))):
+        part = rows
+        if low is not None:
+            part = part.where(F.col("_at") > low)
+        if high is not None:
+            part = part.where(F.col("_at") <= high)
+        yield lambda part=part: part.drop("_at").coalesce(1).write.mode("append").parquet(f"{dest}/{table}.parquet")
+
+
+@pytest.mark.parametrize("name", ["stream_tumbling_spend", "stream_running_totals"])
+def test_rows_count_in_any_file_order_across_restarts(spark, sf0001, scratch, name):
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    _copy_lookups(spark, sf0001, data)
+    for add in _newest_first(spark, sf0001, data, "txn_records", "arrived_at"):
+        add()
+        got = getattr(jobs, name)(spark, data, root=root, max_files=1)
+    assert_matches_sql(got, data, name)
+
+
+def test_unique_users_count_every_row_in_any_file_order(spark, sf0001, scratch):
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    for add in _newest_first(spark, sf0001, data, "txn_records", "arrived_at"):
+        add()
+        got = jobs.stream_window_unique_users(spark, data, root=root, max_files=1)
+    assert got.agg(F.sum("rows")).first()[0] == transactions(spark, sf0001).count()
+
+
+def test_relay_sends_a_split_window_once_with_its_whole_sum(spark, sf0001, scratch):
+    import datetime as dt
+
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    _copy_lookups(spark, sf0001, data)
+    t0 = dt.datetime(2026, 3, 2, 9, 0, 0)
+    for i, (second, amount) in enumerate([(30, 4), (0, 1), (0.5, 2)]):  # made-up messages, the newest first
+        value = f'[{{"city": "北京", "amount": {amount}}}]'
+        spark.createDataFrame(
+            [("shop.txn.legacy", 0, i, t0 + dt.timedelta(seconds=second), value)],
+            "topic string, partition int, offset long, timestamp timestamp, value string",
+        ).coalesce(1).write.mode("append").parquet(f"{data}/txn_messages.parquet")
+    jobs.topic_spend_relay(spark, data, root=root, max_files=1)
+    jobs.topic_spend_relay(spark, data, root=root, max_files=1)
+    sent = spark.read.json(os.path.join(root, "topics", "shop.spend")).collect()
+    assert sorted((r.key, json.loads(r.value)[0]) for r in sent) == [("2026-03-02T09:00:00", 3.0), ("2026-03-02T09:00:30", 4.0)]
