@@ -36,10 +36,11 @@ def user_features(records: DataFrame) -> DataFrame:
 
 
 def fit(features: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 300,
-        partitions: int | None = None) -> tuple[KMeansModel, list[Segment]]:
+        partitions: int | None = None, starts: int = 8) -> tuple[KMeansModel, list[Segment]]:
     """Fit k-means and return the model with its centres, numbered by spend.
 
-    The input is hash-partitioned by user and sorted within partitions so
+    One start can settle on a poor fit, so the cheapest of several is taken,
+    their seeds counting up from ``seed``.  The input is hash-partitioned by user and sorted within partitions so
     that a given session fits the same centres on every run.
     """
     n = partitions or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,8 +51,11 @@ def fit(features: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 300,
         .persist()
     )
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
-                       distanceMeasure="euclidean").fit(prepared)
+        models = [
+            KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="vec").fit(prepared)
+            for i in range(starts)
+        ]
+        model = min(models, key=lambda m: m.summary.trainingCost)
     finally:
         prepared.unpersist()
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
