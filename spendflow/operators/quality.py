@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-USER_ID_PATTERN = "^[0-9a-f]{8}$"
+USER_ID_PATTERN = r"\A[0-9a-f]{8}\z"
 """A well-formed user id: eight lower-case hex characters."""
 
 
