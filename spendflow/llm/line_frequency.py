@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.llm.tables import saved
+
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -35,11 +37,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_windows": F.expr("""
-            zip_with(zip_with(_words, slice(_words, 2, greatest(size(_words) - 2, 0)), (a, b) -> struct(a, b)),
-                     slice(_words, 3, greatest(size(_words) - 2, 0)),
-                     (ab, c) -> if(c is null, null, xxhash64(ab.a, ab.b, c)))"""),
+            slice(transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2))),
+                  1, greatest(size(_words) - 2, 0))"""),
     })
-    windows = measured.withColumn("_sorted", F.array_sort(F.array_compact("_windows")))
+    windows = measured.withColumn("_sorted", F.sort_array("_windows"))
     windows = windows.withColumn("_twice", F.expr("""
         array_distinct(array_compact(zip_with(_sorted, slice(_sorted, 2, greatest(size(_sorted) - 1, 0)),
                                               (a, b) -> if(a = b, a, null))))"""))
@@ -58,11 +59,12 @@ def source_lines(docs: DataFrame) -> DataFrame:
     Lines are compared in lower case, without outer white space and digits.
     """
     line = F.trim(F.lower(F.translate("line", WHITE + "0123456789", " " * len(WHITE))))
+    words = F.size(F.array_remove(F.split("line", " "), ""))
     return (
         docs.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .select("doc_id", "source", "at", line.alias("line"))
         .where("line != ''")
-        .select("doc_id", "source", "at", F.size(F.split("line", " +")).alias("words"), F.xxhash64("line").alias("line"))
+        .select("doc_id", "source", "at", words.alias("words"), F.xxhash64("line").alias("line"))
     )
 
 
@@ -74,7 +76,7 @@ def judge_lines(docs: DataFrame, min_documents: int = 10, max_share: float = 0.0
     words of such lines; documents without any are not listed.  A null source
     is a source of its own; rows that repeat an id are one document.
     """
-    lines = source_lines(docs.withColumn("source", F.coalesce("source", F.lit(""))))
+    lines = saved(source_lines(docs.withColumn("source", F.coalesce("source", F.lit("")))), "lines")
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count("*").alias("documents"))
     frequent = (
         lines.groupBy("source", "line", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("part"))

@@ -13,7 +13,6 @@ Windows are equal where neighbouring suffixes share ``WINDOW`` bytes.
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +28,7 @@ from spendflow.llm.tables import saved, shuffle_partitions
 WINDOW = 50
 ANCHOR = 8
 PORTION_BYTES = 5 << 20
-COLLECTION_BYTES = 4 << 20
+COLLECTION_BYTES = 1 << 19
 #: Marks the start of a piece in the transform; UTF-8 text never holds this byte.
 START = 255
 PLACE = np.uint64((1 << 24) - 1)
@@ -111,17 +110,27 @@ def may_repeat(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anc
 class ColumnFiles:
     """The sorted suffixes so far, in files: symbol before, common prefix with the one above, and identity."""
 
-    KINDS = {"symbols": np.uint8, "common": np.uint8, "suffixes": np.uint32}
+    KINDS = (np.uint8, np.uint8, np.uint32)
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.rows = 0
+        self.files = [tempfile.TemporaryFile(dir=folder, buffering=0) for _ in self.KINDS]
 
     def read(self) -> list[np.ndarray]:
-        return [np.fromfile(os.path.join(self.folder, name), kind) for name, kind in self.KINDS.items()]
+        columns = []
+        for file, kind in zip(self.files, self.KINDS):
+            file.seek(0)
+            columns.append(np.fromfile(file, kind, self.rows))
+        return columns
 
     def write(self, *columns: np.ndarray) -> None:
-        for name, column in zip(self.KINDS, columns):
-            column.tofile(os.path.join(self.folder, name))
+        """Replace the rows; there are never fewer than before, so the new ones cover the old."""
+        self.rows = len(columns[0])
+        for file, column in zip(self.files, columns):
+            file.seek(0)
+            left = memoryview(column).cast("B")
+            while left:
+                left = left[file.write(left) :]
 
 
 def sort_suffixes(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, files: ColumnFiles) -> None:
@@ -152,8 +161,7 @@ def sort_suffixes(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
             columns.append(merged)
 
         # A new suffix and the one below it share one byte more than the rows they come from.
-        changed = np.unique(np.append(new, new + 1))
-        changed = changed[(changed > 0) & (changed < len(order))]
+        changed = np.flatnonzero(fresh[1:] | fresh[:-1]) + 1
         above, own = order[changed - 1], order[changed]
         same = symbols[above] == symbols[own]
         columns[1][changed[~same] + n] = 0
