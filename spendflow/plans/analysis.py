@@ -1,24 +1,27 @@
 """Jobs: extra analyses of the same traffic.
 
 * ``arrival_lateness`` -- how far event times trail arrival, per arrival
-  hour: the evidence for choosing a stream's watermark delay.
+  hour: the evidence for how late rows may come.
 * ``city_payment_mix`` -- spend per city and payment method with each
   method's share of the city.
 * ``top_spenders`` -- the users with the largest total spend.
 * ``batch_size_profile`` -- per producer: batches, gaps in the numbering
   (lost batches), redelivered batches and batch-size extremes.
 * ``hourly_active_users`` -- exact distinct shoppers per arrival hour.
+* ``repeat_shoppers`` -- per day, shoppers seen before and their spend.
+* ``payment_shift`` -- users whose preferred payment method changed in a week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
 from spendflow.functions.times import utc_hour
 from spendflow.operators.ordering import top_rows
 from spendflow.operators.spend import producer_of
+from spendflow.schema import TOTAL
 from spendflow.sources.tables import transactions
 
 LATE_AFTER_SECONDS = 60
@@ -97,3 +100,55 @@ def hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.groupBy(utc_hour(F.col("arrived_at")).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
     )
+
+
+DAY_SECONDS = 86_400
+
+
+def _utc_day(seconds: Column) -> Column:
+    """Days since 1970-01-01 UTC."""
+    return F.floor(seconds / DAY_SECONDS).cast("int")
+
+
+def _date(days: Column) -> Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def repeat_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day: shoppers, those seen on an earlier day, and the latter's share of the spend."""
+    day = _utc_day(F.unix_seconds("arrived_at"))
+    daily = transactions(spark, base_dir).groupBy("user_id", day.alias("_day")).agg(
+        sum_money(F.col("amount")).alias("amount"))
+    first = daily.where("user_id IS NOT NULL").groupBy("user_id").agg(F.min("_day").alias("_first"))
+    again = F.coalesce(F.col("_first") < F.col("_day"), F.lit(False))
+    totals = daily.join(first, "user_id", "left").groupBy("_day").agg(
+        F.count("user_id").alias("shoppers"),
+        F.count_if(again).alias("repeat_shoppers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("total_amount"),
+        F.coalesce(F.sum(F.when(again, F.col("amount"))), F.lit(0)).cast(TOTAL).alias("repeat_amount"),
+    )
+    share = F.when(F.col("total_amount") != 0, F.col("repeat_amount").cast("double") / F.col("total_amount").cast("double"))
+    return totals.select(_date(F.col("_day")).alias("day"), "shoppers", "repeat_shoppers", "total_amount",
+                         "repeat_amount", share.alias("repeat_share"))
+
+
+def payment_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and week: the payment method with the most spend in each half, and whether it changed.
+
+    Weeks start on Monday, second halves on Thursday noon, in UTC.
+    """
+    seconds = F.unix_seconds("arrived_at")
+    monday = _utc_day(seconds) - F.pmod(_utc_day(seconds) + 3, F.lit(7))
+    late = seconds - monday.cast("long") * DAY_SECONDS >= F.lit(7 * DAY_SECONDS // 2)
+    sums = (
+        transactions(spark, base_dir).where("user_id IS NOT NULL AND payment IS NOT NULL")
+        .groupBy("user_id", monday.alias("_week"), late.alias("_late"), "payment")
+        .agg(sum_money(F.col("amount")).alias("amount"))
+    )
+    order = F.struct(F.col("amount").isNull().alias("none"), (-F.col("amount")).alias("spend"), F.col("payment"))
+    halves = sums.groupBy("user_id", "_week").agg(
+        F.min(F.when(~F.col("_late"), order))["payment"].alias("first_payment"),
+        F.min(F.when(F.col("_late"), order))["payment"].alias("second_payment"),
+    )
+    return halves.select("user_id", _date(F.col("_week")).alias("week"), "first_payment", "second_payment",
+                         (F.col("first_payment") != F.col("second_payment")).alias("changed"))

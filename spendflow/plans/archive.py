@@ -174,3 +174,11 @@ def replay_archive_to_topic(spark: SparkSession, base_dir: str, topic_folder: st
         bootstrap_servers=bootstrap_servers,
     )
     return ordered
+
+
+def stored_reports(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The analytics zone's reports as one table; paths of unreadable ones go to ``quarantine_dir``."""
+    rows = arc.stored_reports(archive_files(spark, base_dir))
+    rows.where("section IS NULL").select("path").write.mode("overwrite").parquet(
+        quarantine_dir or run_folder(spark, "report-quarantine"))
+    return rows.where("section IS NOT NULL")

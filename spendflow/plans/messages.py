@@ -13,8 +13,9 @@ from spendflow.operators.ordering import order_key, with_positions
 from spendflow.session import path_exists, run_folder
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import messages, slot_layouts, transactions, vector_messages
-from spendflow.sources.topics import publish
+from spendflow.sources.topics import publish, publish_new
 
+TRANSACTION_TOPIC = "shop.txn"
 RESULT_TOPIC = "shop.spend"
 HISTORY_COLUMNS = [
     "user_id", "gender", "age_group", "city", "device", "goods_type", "amount", "payment", "action", "ts",
@@ -53,6 +54,15 @@ def encode_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.encode_batches(transactions(spark, base_dir))
 
 
+def publish_transactions(spark: SparkSession, base_dir: str, root: str | None = None,
+                         bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish each batch of the flat table to the transaction topic, once per ``root``."""
+    encoded = msg.encode_batches(transactions(spark, base_dir))
+    publish_new(encoded, "batch_id", root or run_folder(spark, "publish"), TRANSACTION_TOPIC,
+                bootstrap_servers=bootstrap_servers)
+    return encoded
+
+
 def append_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
     """Append newly decoded topic records to the transaction history table.
 

@@ -188,3 +188,36 @@ def compact_raw_files(files: DataFrame) -> DataFrame:
     return parsed.select(
         keep_if(F.col("_readable"), F.col("path"), F.col("modified_at"), F.to_json(F.col("_doc")).alias("value"))
     )
+
+
+FIGURES = ("total_amount", "avg_amount", "count")
+
+
+def stored_reports(files: DataFrame) -> DataFrame:
+    """Reports of the analytics zone as one row per section entry; null ``section`` marks an unreadable file.
+
+    A report is one JSON object; its arrays of objects are sections, and its
+    ``overview`` object is a section of one row.
+    """
+    kept = with_zone(files).where((F.col("zone") == "analytics") & F.col("name").endswith(".json"))
+    parsed = kept.select("path", whole_document(files, F.col("content").cast("string")).alias("_doc"))
+    keys = F.try_variant_get("_doc", "$", "map<string,variant>")
+    stamp = parse_utc(F.try_variant_get("_doc", "$._timestamp", "string"), RAW_TIME_FORMAT)
+    sections = parsed.select("path", stamp.alias("reported_at"), keys.isNull().alias("_unread"),
+                             F.explode_outer(keys).alias("section", "_v"))
+    entries = F.try_variant_get("_v", "$", "array<variant>")
+    rows = F.when(F.col("section") == "overview", F.when(is_object(F.col("_v")), F.array("_v"))).when(
+        F.forall(entries, is_object), entries)
+    listed = F.when(F.col("_unread"), F.array(F.lit(None).cast("variant"))).otherwise(rows)
+    e, whole = F.col("_e"), F.col("section") == "overview"
+    own = F.map_values(F.map_filter(F.try_variant_get(e, "$", "map<string,string>"), lambda k, v: ~k.isin(*FIGURES)))
+    count = F.when(whole, F.try_variant_get(e, "$.total_count", "bigint")).otherwise(F.try_variant_get(e, "$.count", "bigint"))
+    return sections.select("path", "reported_at", "section", F.posexplode(listed).alias("_at", "_e")).select(
+        "path", "reported_at", "section", (F.col("_at") + 1).cast("long").alias("position"),
+        F.when(~whole, F.get(own, F.lit(0))).alias("member"),
+        F.try_variant_get(e, "$.total_amount", "decimal(38,10)").cast("decimal(28,2)").alias("total_amount"),
+        F.try_variant_get(e, "$.avg_amount", "double").alias("avg_amount"),
+        count.alias("count"),
+        F.when(whole, F.try_variant_get(e, "$.unique_users", "bigint")).alias("users"),
+        F.when(whole, F.try_variant_get(e, "$.active_cities", "bigint")).alias("cities"),
+    )

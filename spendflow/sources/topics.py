@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.session import path_exists
+
 
 def publish(
     df: DataFrame,
@@ -47,6 +49,41 @@ def publish(
         out.write.mode("overwrite").json(f"{target}/part={part}")
 
 
+def publish_new(
+    df: DataFrame,
+    id_column: str,
+    root: str,
+    topic: str,
+    key: Column | None = None,
+    bootstrap_servers: str | None = None,
+) -> None:
+    """Publish the rows whose id no earlier call with the same ``root`` has sent.
+
+    What is about to be sent is written down first, under the number of the
+    sending; in a folder topic (``root``/topics) a sending that was cut short is
+    replaced by the next call.  With Kafka its messages may arrive twice.
+    """
+    spark = df.sparkSession
+    log, done, number = f"{root}/sendings", f"{root}/sent", 0
+    if path_exists(spark, done):
+        sent = spark.read.parquet(done)
+        number = sent.agg(F.max("sending")).first()[0] + 1
+        df = df.join(sent.select(id_column), id_column, "left_anti")
+    df.write.mode("overwrite").parquet(f"{log}/sending={number}")
+    sending = spark.read.schema(df.schema).parquet(f"{log}/sending={number}")
+    if sending.isEmpty():
+        return
+    publish(
+        sending,
+        topic,
+        key=key,
+        folder=None if bootstrap_servers else f"{root}/topics",
+        bootstrap_servers=bootstrap_servers,
+        part=number,
+    )
+    sending.select(id_column).write.mode("overwrite").parquet(f"{done}/sending={number}")
+
+
 def read_topic_folder(spark, folder: str, topic: str) -> DataFrame:
     """Read back a folder-backed topic as (key, value) rows."""
     return spark.read.schema("key string, value string").json(f"{folder.rstrip('/')}/{topic}")

@@ -26,7 +26,7 @@ from spendflow.operators.ordering import top_rows
 from spendflow.operators.spend import slot_sums
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import spread
-from spendflow.sources.topics import publish
+from spendflow.sources.topics import publish_new
 from spendflow.schema import TOTAL
 from spendflow.session import path_exists
 from spendflow.streaming import sinks
@@ -184,30 +184,10 @@ def publish_windows(windows: DataFrame, root: str, topic: str = "shop.spend",
     """Send each window that was not sent before, keyed by its start.
 
     Call it when the windows' input is complete, as after a run over all that
-    is available.  What is about to be sent is written down first, under the
-    number of the sending; without Kafka a sending that was cut short is
-    replaced by the next call.  With Kafka its messages may arrive twice.
+    is available.
     """
-    spark = windows.sparkSession
-    log, done = f"{root}/sendings", f"{root}/sent"
-    number = 0
-    if path_exists(spark, done):
-        sent = spark.read.parquet(done)
-        number = sent.agg(F.max(sinks.EPOCH)).first()[0] + 1
-        windows = windows.join(sent.select("window_start"), "window_start", "left_anti")
-    sinks.write_epoch(windows, log, number)
-    sending = spark.read.schema(windows.schema).parquet(sinks.epoch_path(log, number))
-    if sending.isEmpty():
-        return
-    publish(
-        sending,
-        topic,
-        key=format_utc(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss"),
-        folder=None if bootstrap_servers else f"{root}/topics",
-        bootstrap_servers=bootstrap_servers,
-        part=number,
-    )
-    sinks.write_epoch(sending.select("window_start"), done, number)
+    start = format_utc(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss")
+    publish_new(windows, "window_start", root, topic, key=start, bootstrap_servers=bootstrap_servers)
 
 
 def tumbling_spend(

@@ -4,6 +4,7 @@ from spendflow.plans import analysis as jobs
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["arrival_lateness", "city_payment_mix", "top_spenders", "batch_size_profile", "hourly_active_users"])
+@pytest.mark.parametrize("name", ["arrival_lateness", "city_payment_mix", "top_spenders", "batch_size_profile",
+                                  "hourly_active_users", "repeat_shoppers", "payment_shift"])
 def test_matches_reference_sql(spark, sf001, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, name)

@@ -101,3 +101,32 @@ def test_status_row_on_small_history_and_empty_archive(spark, sf0001, scratch):
     assert all(row[f"{z}_files"] == 0 and float(row[f"{z}_kb"]) == 0 for z in ("raw", "processed", "analytics", "warehouse"))
     expected = records.agg(F.sum("amount").alias("t"), F.count_distinct("user_id").alias("u")).first()
     assert (row.total_amount, row.unique_users) == (expected.t, expected.u)
+
+
+def test_transactions_are_published_once(spark, sf0001, scratch):
+    from spendflow.plans import messages as message_jobs
+    from spendflow.sources.topics import read_topic_folder
+
+    rows = message_jobs.publish_transactions(spark, sf0001, root=scratch)
+    message_jobs.publish_transactions(spark, sf0001, root=scratch)
+    topic = read_topic_folder(spark, f"{scratch}/topics", "shop.txn").select("value")
+    assert topic.exceptAll(rows.select("value")).count() == 0 and topic.count() == rows.count()
+
+
+def test_stored_reports_read_back(spark, scratch):
+    """Made-up report files."""
+    from spendflow.sources.archive import stored_reports
+
+    texts = {
+        "a.json": '{"_timestamp": "2026-03-02 10:00:00", "city_stats": [{"city": "x", "total_amount": 1.005, "count": 2}],'
+                  ' "overview": {"total_count": 5, "total_amount": 7, "avg_amount": 1.4, "unique_users": 3, "active_cities": 1}}',
+        "b.json": '{"cut": ', "c.json": "[]", "d.json": "{}", "e.tmp": "{}",
+    }
+    files = spark.createDataFrame([(f"file:/r/n/analytics/{k}", v) for k, v in texts.items()], "path string, text string")
+    got = stored_reports(files.selectExpr("path", "now() AS modified_at", "0L AS length", "cast(text AS binary) AS content"))
+    rows = {(r.path[-6:], r.section): r for r in got.collect()}
+    assert set(rows) == {("a.json", "city_stats"), ("a.json", "overview"), ("b.json", None), ("c.json", None)}
+    city, overview = rows["a.json", "city_stats"], rows["a.json", "overview"]
+    assert (city.position, city.member, str(city.total_amount), city["count"], city.users) == (1, "x", "1.01", 2, None)
+    assert (overview.member, overview["count"], overview.users, overview.cities) == (None, 5, 3, 1)
+    assert str(city.reported_at) == "2026-03-02 10:00:00"
