@@ -9,6 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def take_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs ``values[starts[i] : starts[i] + counts[i]]``, end to end."""
     counts = np.asarray(counts, np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendflow.llm.arrays import portions, take_runs, utf8
+from spendflow.llm.arrays import Numbers, portions, take_runs
 
 #: Splits a text into words before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -156,14 +156,6 @@ def every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return at[(np.arange(len(at)) - run_start) % 2 == 0]
 
 
-class Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class PieceNumbers(dict):
     """Numbers what stands between spaces, together with the space before it."""
 

@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendflow.llm.arrays import portions, take_runs
+from spendflow.llm.arrays import Numbers, portions, take_runs
 from spendflow.llm.tables import saved, shuffle_partitions
 from spendflow.session import run_folder
 
@@ -142,14 +143,14 @@ def encode_portion(texts: list[str | None], tokenizer, end_id: int) -> tuple[np.
     The tokenizer must treat what stands between spaces and line breaks on its
     own, so each distinct piece is encoded once.
     """
-    numbers: dict[str, int] = {}
+    numbers = Numbers()
     used = []
     for text in texts:
         pieces = (text or "").replace("\n", " ").split(" ")
-        used.append(np.fromiter((numbers.setdefault(piece, len(numbers)) for piece in pieces), np.int64, len(pieces)))
+        used.append(np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces)))
     encoded = [e.ids for e in tokenizer.encode_batch(list(numbers), add_special_tokens=False)] + [[end_id]]
     counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.int64, int(counts.sum()))
+    flat = np.fromiter(chain.from_iterable(encoded), np.int64, int(counts.sum()))
     end = np.array([len(encoded) - 1])
     pieces = np.concatenate([part for own in used for part in (own, end)])
     text = np.repeat(np.arange(len(used)), [len(own) + 1 for own in used])
