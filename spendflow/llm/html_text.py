@@ -296,10 +296,16 @@ def example_page(draw: random.Random, texts: list[str]) -> tuple[str, str]:
 
 
 def train(pages: DataFrame, examples: int = 1000, sample: int = 200, seed: int = 7) -> BlockLabeller:
-    """Train a labeller on ``examples`` laid-out pages whose words come from ``sample`` of the given pages."""
-    rows = pages.select("page_id", F.substring("html", 1, 20_000).alias("html")).where("html is not null")
-    chosen = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
-    texts = [text for row in chosen for _, text, _ in blocks(row.html)] or ["text"]
+    """Train a labeller on ``examples`` laid-out pages.
+
+    Their words come from the first 20,000 characters of ``sample`` of the
+    given pages, which bounds what the fit holds.  The choice depends on the ids
+    alone, so no other page's text is moved.
+    """
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).distinct()
+    start = F.min(F.substring("html", 1, 20_000)).alias("html")
+    rows = pages.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(start).orderBy("page_id").collect()
+    texts = [text for row in rows for _, text, _ in blocks(row.html)] or ["text"]
     draw, vectors, labels = random.Random(seed), [], []
     for _ in range(examples):
         page, article = example_page(draw, texts)
