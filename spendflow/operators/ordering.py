@@ -196,15 +196,14 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
 
     ``orderBy(...).limit(n)`` keeps ``n`` rows per task and merges them all
     in one task, which at thousands of input partitions is itself big.  Here
-    tasks are first grouped (about the square root of the partition count
-    of them): a ranked window with a limit keeps ``n`` rows per group --
+    tasks are first grouped (about the square root of the session's number of
+    shuffle partitions): a ranked window with a limit keeps ``n`` rows per group --
     Spark trims every task to its own ``n`` before the shuffle -- and only
     groups x ``n`` rows reach the final merge.
     """
-    partitions = df.rdd.getNumPartitions()
-    if partitions <= 64 or n > WINDOW_LIMIT:
+    if n > WINDOW_LIMIT:
         return df.orderBy(*order).limit(n)
-    groups = max(2, math.isqrt(partitions))
+    groups = max(2, math.isqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     ranked = (
         df.withColumn("_group", F.spark_partition_id() % groups)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))

@@ -11,18 +11,13 @@ USER_ID_PATTERN = r"\A[0-9a-f]{8}\z"
 """A well-formed user id: eight lower-case hex characters."""
 
 
-def dedupe_records(records: DataFrame, key: Sequence[str] = ("batch_id", "seq")) -> DataFrame:
-    """One row per record key with its columns and ``copies``, the times it appeared.
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per record with ``copies``, the times it appeared.
 
-    Repeated deliveries are identical rows, so any copy stands for all.
-    The aggregate is partial map-side: a batch delivered twice collapses
-    before the shuffle.
+    Repeated deliveries are identical rows, so whole rows are grouped: a hash
+    aggregate without any sort.
     """
-    key = list(key)
-    rest = [c for c in records.columns if c not in key]
-    return records.groupBy(*key).agg(
-        *[F.any_value(c).alias(c) for c in rest], F.count(F.lit(1)).alias("copies")
-    ).select(*records.columns, "copies")
+    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _violation(column: str, value: Column, bad: Column) -> Column:

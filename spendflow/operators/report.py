@@ -5,12 +5,10 @@ goods type with total and count; age group with mean and count; device
 and action with count) and an overview (row count, total, rounded mean and
 exact distinct users and cities).
 
-``report`` computes all of it in one scan: every row is unpivoted into one
-(section, member) pair per dimension plus helper pairs for the overview
-and the distinct counts, and a single grouped aggregate -- with map-side
-partial aggregation, so hot members and heavy users collapse before the
-shuffle -- yields every section.  Distinct users and cities are counted by
-a second, tiny aggregate over the distinct (section, member) groups.
+``report`` first groups the rows by all seven dimensions at once, which
+leaves one row per combination that occurs.  Only those are unpivoted into
+(section, member) pairs and grouped again, so no input row is multiplied.
+Distinct users are counted by an aggregate of their own over one column.
 """
 
 from __future__ import annotations
@@ -92,12 +90,23 @@ def overview(records: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(dimensions: Sequence[str]) -> Column:
+def _member_groups(records: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """``_total``, ``_priced`` (rows with an amount) and ``count`` per section and member.
+
+    The sections are the dimensions, ``overview`` with a null member, and
+    ``_city``, the cities once more for the overview's count.
+    """
+    combinations = records.groupBy(*dimensions).agg(
+        F.sum(cents(F.col("amount"))).alias("_cents"), F.count("amount").alias("_n"), F.count(F.lit(1)).alias("_rows")
+    )
     pairs = [F.struct(F.lit(d).alias("section"), F.col(d).alias("member")) for d in dimensions]
     pairs.append(F.struct(F.lit("overview").alias("section"), F.lit(None).cast("string").alias("member")))
-    pairs.append(F.struct(F.lit("_user").alias("section"), F.col("user_id").alias("member")))
     pairs.append(F.struct(F.lit("_city").alias("section"), F.col("city").alias("member")))
-    return F.array(*pairs)
+    return (
+        combinations.select(F.inline(F.array(*pairs)), "_cents", "_n", "_rows")
+        .groupBy("section", "member")
+        .agg(from_cents(F.sum("_cents")).alias("_total"), F.sum("_n").alias("_priced"), F.sum("_rows").alias("count"))
+    )
 
 
 def report(records: DataFrame) -> DataFrame:
@@ -109,20 +118,13 @@ def report(records: DataFrame) -> DataFrame:
     count, total_amount, avg_amount rounded half up to cents, and exact
     distinct non-null users and cities.
     """
-    groups = (
-        records.select(F.inline(_pairs(REPORT_DIMENSIONS)), cents(F.col("amount")).alias("_cents"))
-        .groupBy("section", "member")
-        .agg(
-            from_cents(F.sum("_cents")).alias("_total"),
-            F.count("_cents").alias("_priced"),
-            F.count(F.lit(1)).alias("count"),
-        )
-    )
+    groups = _member_groups(records, REPORT_DIMENSIONS)
+    users = records.agg(F.count_distinct("user_id")).scalar()
     # Both consumers read ``groups`` through a generator, so neither filter
     # is pushed below the aggregate: the scan and shuffle run once and the
     # second consumer reuses them.
     section = F.col("section")
-    helper = section.isin("_user", "_city", "overview")
+    helper = section.isin("_city", "overview")
     sections = groups.select(
         keep_if(
             ~helper,
@@ -144,9 +146,8 @@ def report(records: DataFrame) -> DataFrame:
         total.cast(TOTAL).alias("total_amount"),
         rounded_mean(total, F.sum(F.when(is_overview, F.col("_priced")))).cast("double").alias("avg_amount"),
         F.coalesce(F.sum(F.when(is_overview, F.col("count"))), F.lit(0)).alias("count"),
-        F.count(F.when((section == "_user") & F.col("member").isNotNull(), F.lit(1))).alias("users"),
         F.count(F.when((section == "_city") & F.col("member").isNotNull(), F.lit(1))).alias("cities"),
-    )
+    ).withColumn("users", users)
     return sections.unionByName(summary)
 
 
@@ -171,26 +172,22 @@ def lenient_report(records: DataFrame) -> DataFrame:
     """
     dims = list(LENIENT_SUM_SECTIONS + LENIENT_COUNT_SECTIONS)
     filled = fill_unknowns(records, dims + ["user_id"])
-    groups = (
-        filled.select(F.inline(_pairs(dims)), cents(F.col("amount")).alias("_cents"))
-        .groupBy("section", "member")
-        .agg(from_cents(F.sum("_cents")).alias("_total"), F.count(F.lit(1)).alias("_rows"))
-    )
+    groups = _member_groups(filled, dims)
+    users = filled.agg(F.count_distinct("user_id")).scalar()
     section = F.col("section")
-    helper = section.isin("_user", "_city", "overview")
-    value = F.when(section.isin(*LENIENT_SUM_SECTIONS), F.col("_total")).otherwise(F.col("_rows")).cast(TOTAL)
+    helper = section.isin("_city", "overview")
+    value = F.when(section.isin(*LENIENT_SUM_SECTIONS), F.col("_total")).otherwise(F.col("count")).cast(TOTAL)
     sections = groups.select(keep_if(~helper, section, F.col("member"), value.alias("value")))
-    helpers = groups.select(keep_if(helper, section, F.col("_total"), F.col("_rows")))
+    helpers = groups.select(keep_if(helper, section, F.col("_total"), F.col("count")))
     is_overview = section == "overview"
-    rows = F.coalesce(F.sum(F.when(is_overview, F.col("_rows"))), F.lit(0))
+    rows = F.coalesce(F.sum(F.when(is_overview, F.col("count"))), F.lit(0))
     total = F.coalesce(F.sum(F.when(is_overview, F.col("_total"))), F.lit(0))
     summary = helpers.agg(
         rows.alias("total_count"),
         total.alias("total_amount"),
         F.coalesce(F.round(F.try_divide(total, rows), 2), F.lit(0)).alias("avg_amount"),
-        F.count(F.when(section == "_user", F.lit(1))).alias("unique_users"),
         F.count(F.when(section == "_city", F.lit(1))).alias("active_cities"),
-    )
+    ).withColumn("unique_users", users)
     measures = ["total_count", "total_amount", "avg_amount", "unique_users", "active_cities"]
     overview_rows = summary.select(
         F.inline(

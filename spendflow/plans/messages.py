@@ -9,7 +9,7 @@ from spendflow.functions import vectors as vec
 from spendflow.functions.times import format_utc
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
-from spendflow.operators.ordering import order_key, with_positions
+from spendflow.operators.ordering import materialize, order_key, with_positions
 from spendflow.session import path_exists, run_folder
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import messages, slot_layouts, transactions, vector_messages
@@ -102,14 +102,8 @@ def coerce_slots(spark: SparkSession, base_dir: str, width: int = 20) -> DataFra
     return vec.coerce_slots(vector_messages(spark, base_dir), width)
 
 
-def readable_vectors(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Result messages of 16 or 20 elements (coerced), and the rest set aside."""
-    raw = vector_messages(spark, base_dir)
-    coerced = vec.coerced_vectors(raw)
-    readable = coerced.where(F.col("slots").isin(16, 20))
-    readable_keys = readable.select("partition", "offset")
-    set_aside = raw.join(readable_keys, ["partition", "offset"], "left_anti").select("partition", "offset", "value")
-    return readable, set_aside
+READABLE = "coalesce(slots in (16, 20), false)"
+"""Result messages of one of the two known lengths."""
 
 
 def result_tick_feed(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -118,10 +112,16 @@ def result_tick_feed(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     Unreadable messages (partition, offset, value) are written as Parquet
     to ``quarantine_dir`` (a new folder under the checkpoint root by default).
     """
-    readable, set_aside = readable_vectors(spark, base_dir)
-    set_aside.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "vector-quarantine"))
+    parsed = vec.coerced_vectors(vector_messages(spark, base_dir), keep_unreadable=True)
+    parsed = materialize(parsed.withColumn("value", F.when(~F.expr(READABLE), F.col("value"))))
+    readable = parsed.where(READABLE)
+    parsed.where(~F.expr(READABLE)).select("partition", "offset", "value").write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "vector-quarantine"))
     ordered = with_positions(
-        readable.select("timestamp", "partition", "offset", "slots", "vector"), [F.col("timestamp"), F.col("partition"), F.col("offset")], order_key("timestamp", "partition", "offset"), name="tick"
+        readable.select("timestamp", "partition", "offset", "slots", "vector"),
+        [F.col("timestamp"), F.col("partition"), F.col("offset")],
+        order_key("timestamp", "partition", "offset"),
+        name="tick",
+        materialized=True,
     )
     return ordered.select(
         "tick", format_utc(F.col("timestamp"), "HH:mm:ss").alias("label"), "slots", "vector"
@@ -141,7 +141,7 @@ def dimension_panel(spark: SparkSession, base_dir: str, dimension: str = "city")
         panels[width] = F.array(
             *[F.struct(F.lit(s.slot).alias("slot"), F.lit(s.member).alias("member")) for s in chosen]
         )
-    readable, _ = readable_vectors(spark, base_dir)
+    readable = vec.coerced_vectors(vector_messages(spark, base_dir)).where(READABLE)
     panel = F.when(F.col("slots") == 20, panels[20]).otherwise(panels[16])
     return readable.select("partition", "offset", "timestamp", "vector", F.explode(panel).alias("_p")).select(
         "partition",
@@ -157,7 +157,7 @@ def encode_vectors(spark: SparkSession, base_dir: str, topic_folder: str | None
     """Each batch's 20-slot vector as a JSON array, published to the result topic."""
     slots = read_layout(slot_layouts(spark, base_dir), "full20")
     wide = spend.wide_spend(transactions(spark, base_dir), ["batch_id"], slots)
-    encoded = wide.select("batch_id", vec.encode_vector(F.col("vector")).alias("value"))
+    encoded = materialize(wide.select("batch_id", vec.encode_vector(F.col("vector")).alias("value")))
     publish(
         encoded,
         RESULT_TOPIC,

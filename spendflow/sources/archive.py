@@ -49,8 +49,9 @@ def write_batches(df: DataFrame, path: str) -> None:
         earlier = spark.read.parquet(path).where(F.col("arrival_date").isin(dates))
         kept = earlier.join(df.select("batch_id").distinct(), "batch_id", "left_anti")
         df = kept.unionByName(df.select(*kept.columns))
+    # Tasks of even size that each hold few dates, so a date gets few files.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "arrival_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("arrival_date")
         .parquet(path)

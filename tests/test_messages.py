@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions import vectors as vec
 from spendflow.plans import messages as jobs
+from spendflow.plans.spend import spend_vector
 from spendflow.sources import messages as msg
 from tests.compare import assert_matches_sql
 
@@ -152,3 +153,11 @@ def test_money_sums_are_exact_for_sixteen_digits(spark):
 
     df = spark.sql("SELECT cast(90071992547409.93 AS decimal(18,2)) AS amount UNION ALL SELECT 0.01")
     assert str(df.select(sum_money(F.col("amount"))).first()[0]) == "90071992547409.94"
+
+
+def test_encoded_vectors_hold_the_spend_of_each_batch(spark, sf0001, scratch):
+    sent = {r.batch_id: json.loads(r.value) for r in jobs.encode_vectors(spark, sf0001, scratch).collect()}
+    wanted = {}
+    for row in spend_vector(spark, sf0001).collect():
+        wanted.setdefault(row.batch_id, {})[row.slot] = float(row.total_amount)
+    assert sent == {batch: [slots[k] for k in sorted(slots)] for batch, slots in wanted.items()}
