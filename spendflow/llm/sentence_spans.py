@@ -7,46 +7,68 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.tables import saved
 
-#: A sentence ends after white space behind a full stop, question or exclamation mark, or behind a line break.
-SENTENCE_END = r"(?<=[.!?][^\p{L}\p{N}\s]{0,3}\s)(?=\S)|(?<=\n)(?=\S)"
+#: A sentence with the white space around it.  It ends at white space behind a full stop, question or exclamation mark,
+#: at a line break, or with the text.
+SENTENCE = r"(?s)\s*(?=\S).*?(?:[.!?][^\p{L}\p{N}\s]{0,3}\s+|\n\s*|\z)|\s+|\A\z"
 
 
 def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int = 15) -> DataFrame:
     """Drop the sentences covered by a run of sentences seen earlier in the collection.
 
-    Every run of ``sentences`` consecutive sentences is hashed, in all whole
-    texts; a shorter text is one run.  The first run of each hash, by smallest
-    ``doc_id`` and position, stays; sentences covered by any other one go.  Runs
-    of fewer than ``min_words`` words are too common to tell a copy and are left
-    alone.
+    In all whole texts, the shortest run of consecutive sentences from each
+    sentence on, and the shortest one up to each sentence, is hashed that has
+    ``sentences`` sentences and ``min_words`` words at least; fewer words are too
+    common to tell a copy.  So the runs within a repeated passage cover all of
+    it, however short its sentences are.  A text of fewer sentences is one run.
+    The first run of each hash, by smallest ``doc_id`` and position, stays;
+    sentences covered by any other one go.
 
     Returns ``doc_id``, ``text`` (what is left), ``n_sentences`` and
     ``n_removed`` for every row.  A null text counts as empty.  Rows with a null
     ``doc_id`` are returned untouched and don't count as an earlier copy; rows
     that repeat an id are one document.
     """
-    parts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), SENTENCE_END).alias("parts"))
+    parts = docs.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SENTENCE), F.lit(0)).alias("parts"))
+    longest = max(sentences, min_words)  # every sentence has a word
+    base = longest + 1  # a run is held as one number, start * base + length
+    enough = f"run.n >= least({sentences}, size(words)) and run.words >= {min_words}"
+
+    def length(near: str) -> str:
+        return f"""aggregate({near}, struct(0 as n, 0 as words),
+            (run, more) -> if({enough}, run, struct(run.n + 1 as n, run.words + more as words)),
+            run -> if({enough}, run.n, null))"""
+
+    said = F.transform("parts", lambda part: F.trim(part))
+    words = F.transform("said", lambda part: F.size(F.split(part, r"\s+")))
+    onward = F.expr(f"transform(words, (w, i) -> {length(f'slice(words, i + 1, {longest})')})")
+    back = F.expr(f"""transform(words, (w, i) -> {length(
+        f'reverse(slice(words, greatest(i + 2 - {longest}, 1), least(i + 1, {longest})))')})""")
     runs = F.expr(f"""
-        transform(sequence(0, greatest(size(parts) - {sentences}, 0)),
-                  i -> array_join(slice(parts, i + 1, {sentences}), ''))""")
-    run = F.trim(F.col("run"))
+        array_compact(array_union(transform(onward, (n, i) -> bigint(i) * {base} + n),
+                                  transform(back, (n, i) -> bigint(i + 1 - n) * {base} + n)))""")
+    hashed = F.expr(f"""
+        transform(runs, run -> struct(run, xxhash64(array_join(
+            slice(said, int(run div {base}) + 1, int(run % {base})), ' ')) as span))""")
     spans = saved(
         parts.where("doc_id is not null")
-        .select("doc_id", F.posexplode(runs).alias("at", "run"))
-        .where(F.size(F.split(run, r"\s+")) >= min_words)
-        .select("doc_id", "at", F.xxhash64(run).alias("span")),
+        .select("doc_id", said.alias("said"))
+        .select("doc_id", "said", words.alias("words"))
+        .select("doc_id", "said", onward.alias("onward"), back.alias("back"))
+        .select("doc_id", "said", runs.alias("runs"))
+        .select("doc_id", F.inline(hashed).alias("run", "span")),
         "spans",
     )
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "run")
     repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     covered = (
         spans.join(repeated.select("span", "first"), "span")
         .where(place > F.col("first"))
         .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("starts"))
+        .agg(F.collect_set("run").alias("runs"))
     )
     gone = F.expr(f"""
-        array_distinct(flatten(transform(starts, s -> sequence(s, least(s + {sentences}, size(parts)) - 1))))""")
+        array_distinct(flatten(transform(runs, run -> sequence(
+            int(run div {base}), int(run div {base} + run % {base}) - 1))))""")
     left = F.expr("transform(array_except(sequence(0, size(parts) - 1), gone), i -> parts[i])")
     return (
         parts.join(covered, "doc_id", "left")

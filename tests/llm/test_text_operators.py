@@ -170,6 +170,16 @@ def test_sentences_of_repeated_passages_go(spark):
         passage, "Own start of two. Own end.", "Er. Of. The. ", "Er. Of. The. ", "", ""]
 
 
+def test_repeated_passages_of_short_sentences_go_whole(spark):
+    short = "".join(f"Word {i} here. " for i in range(8))
+    tail = "This long sentence has quite a few more words than any other. " * 2 + "So it is said. Yes. No. Maybe. Well. "
+    rows = [(1, short + "End of one."), (2, "Start of two. " + short + "End of two."),
+            (3, tail + "End of three."), (4, "Start of four. " + tail + "End of four."), (5, "\n\n" + short.replace("Word", "Part"))]
+    got = by_id(sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in range(1, 6)] == [
+        rows[0][1], "Start of two. End of two.", rows[2][1], "Start of four. End of four.", rows[4][1]]
+
+
 def test_url_rules_and_block_list(spark):
     urls = ["http://a.Example.ORG/es/1?x", "http://org/en/1", "http://example.org/en/12#t", "ftp://x.com/de/", "http://x.com/fr",
             "https://www.spam.net/a", "http://notspam.net/a", None, "no url", "http://spam.net"]
