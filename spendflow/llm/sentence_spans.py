@@ -20,8 +20,8 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int =
     ``sentences`` sentences and ``min_words`` words at least; fewer words are too
     common to tell a copy.  So the runs within a repeated passage cover all of
     it, however short its sentences are.  A text of fewer sentences is one run.
-    The first run of each hash, by smallest ``doc_id`` and position, stays;
-    sentences covered by any other one go.
+    White space counts as one space.  The first run of each hash, by smallest
+    ``doc_id`` and position, stays; sentences covered by any other one go.
 
     Returns ``doc_id``, ``text`` (what is left), ``n_sentences`` and
     ``n_removed`` for every row.  A null text counts as empty.  Rows with a null
@@ -38,8 +38,8 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int =
             (run, more) -> if({enough}, run, struct(run.n + 1 as n, run.words + more as words)),
             run -> if({enough}, run.n, null))"""
 
-    said = F.transform("parts", lambda part: F.trim(part))
-    words = F.transform("said", lambda part: F.size(F.split(part, r"\s+")))
+    said = F.transform("parts", lambda part: F.trim(F.regexp_replace(part, r"\s+", " ")))
+    words = F.transform("said", lambda part: F.size(F.split(part, " ")))
     onward = F.expr(f"transform(words, (w, i) -> {length(f'slice(words, i + 1, {longest})')})")
     back = F.expr(f"""transform(words, (w, i) -> {length(
         f'reverse(slice(words, greatest(i + 2 - {longest}, 1), least(i + 1, {longest})))')})""")

@@ -180,6 +180,14 @@ def test_repeated_passages_of_short_sentences_go_whole(spark):
         rows[0][1], "Start of two. End of two.", rows[2][1], "Start of four. End of four.", rows[4][1]]
 
 
+def test_passages_are_found_whatever_white_space_they_hold(spark):
+    passage = ["This is the first sentence here.", "Then comes a second one with words.", "And the third one ends it."]
+    rows = [(1, " ".join(passage)), (2, "Own start.\n" + " ".join(passage) + "\nOwn end."),
+            (3, "Third start. " + "\n\n".join(passage).replace("second one", "second\tone") + "  Third end.")]
+    got = by_id(sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], "Own start.\nOwn end.", "Third start. Third end."]
+
+
 def test_url_rules_and_block_list(spark):
     urls = ["http://a.Example.ORG/es/1?x", "http://org/en/1", "http://example.org/en/12#t", "ftp://x.com/de/", "http://x.com/fr",
             "https://www.spam.net/a", "http://notspam.net/a", None, "no url", "http://spam.net"]
