@@ -68,23 +68,20 @@ def source_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(docs: DataFrame, min_documents: int = 10, max_share: float = 0.01) -> DataFrame:
+def judge_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """``doc_id`` and ``lost_words`` of documents that hold lines their source repeats too often.
 
     A line goes if it stands in more than ``min_documents`` documents of the
-    source and in more than ``max_share`` of them.  ``lost_words`` counts the
-    words of such lines; documents without any are not listed.  A null source
-    is a source of its own; rows that repeat an id are one document.
+    source, however large the source is.  ``lost_words`` counts the words of
+    such lines; documents without any are not listed.  A null source is a source
+    of its own; rows that repeat an id are one document.
     """
     lines = saved(source_lines(docs.withColumn("source", F.coalesce("source", F.lit("")))), "lines")
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count("*").alias("documents"))
     frequent = (
         lines.groupBy("source", "line", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("part"))
         .agg(F.count_distinct("doc_id").alias("n"))
         .groupBy("source", "line").agg(F.sum("n").alias("n"))
         .where(F.col("n") > min_documents)
-        .join(sizes, "source")
-        .where(F.col("n") > max_share * F.col("documents"))
         .select("source", "line")
     )
     return (

@@ -116,6 +116,12 @@ def test_lines_that_a_source_repeats_deplete_a_document(spark):
     assert set(got) == set(range(21)) and got[20].lost_words == 60 and got[0].lost_words == 10
 
 
+def test_a_line_is_frequent_in_a_source_of_any_size(spark):
+    rows = [(i, "large", "share this page" if i < 11 else f"own {chr(97 + i % 26) * (i // 26 + 1)}") for i in range(1200)]
+    got = by_id(line_frequency.judge_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    assert set(got) == set(range(11))
+
+
 def test_byte_bpe_equals_the_library_and_decodes_back(docs):
     import tiktoken
 
