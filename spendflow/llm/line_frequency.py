@@ -1,4 +1,4 @@
-"""Document quality from simple text measures and from lines that a source repeats."""
+"""Document quality from simple text measures, and removal of lines that a source repeats."""
 
 from __future__ import annotations
 
@@ -54,57 +54,65 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def source_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, ``source``, ``at``, ``words`` and the hash ``line``.
+    """Every line with a word: ``doc_id``, ``at``, ``words`` and ``line``, a hash of source and line.
 
-    Lines are compared in lower case, without outer white space and digits.
+    Lines are compared in lower case, without outer white space and digits;
+    ``words`` counts those of the line as it stands.
     """
-    line = F.trim(F.lower(F.translate("line", WHITE + "0123456789", " " * len(WHITE))))
-    words = F.size(F.array_remove(F.split("line", " "), ""))
+    spaced = F.translate("line", WHITE, " " * len(WHITE))
+    line = F.trim(F.lower(without(F.col("spaced"), "0123456789")))
+    words = F.size(F.array_remove(F.split("spaced", " "), ""))
     return (
         docs.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc_id", "source", "at", line.alias("line"))
+        .select("doc_id", "source", "at", spaced.alias("spaced"))
+        .select("doc_id", "source", "at", "spaced", line.alias("line"))
         .where("line != ''")
-        .select("doc_id", "source", "at", words.alias("words"), F.xxhash64("line").alias("line"))
+        .select("doc_id", "at", words.alias("words"), F.xxhash64("source", "line").alias("line"))
     )
 
 
 def judge_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
-    """``doc_id`` and ``lost_words`` of documents that hold lines their source repeats too often.
+    """``doc_id``, ``gone`` and ``lost_words`` of documents that hold lines their source repeats too often.
 
     A line goes if it stands in more than ``min_documents`` documents of the
-    source, however large the source is.  ``lost_words`` counts the words of
-    such lines; documents without any are not listed.  A null source is a source
-    of its own; rows that repeat an id are one document.
+    source, however large the source is.  ``gone`` lists the positions of such
+    lines and ``lost_words`` counts their words; documents without any are not
+    listed.  A null source is a source of its own; rows that repeat an id are one
+    document.
     """
     lines = saved(source_lines(docs.withColumn("source", F.coalesce("source", F.lit("")))), "lines")
     frequent = (
-        lines.groupBy("source", "line", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("part"))
+        lines.groupBy("line", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("part"))
         .agg(F.count_distinct("doc_id").alias("n"))
-        .groupBy("source", "line").agg(F.sum("n").alias("n"))
+        .groupBy("line").agg(F.sum("n").alias("n"))
         .where(F.col("n") > min_documents)
-        .select("source", "line")
+        .select("line")
     )
     return (
-        lines.join(frequent, ["source", "line"])
+        lines.join(frequent, "line")
         .groupBy("doc_id", "at").agg(F.max("words").alias("words"))
-        .groupBy("doc_id").agg(F.sum("words").alias("lost_words"))
+        .groupBy("doc_id").agg(F.collect_list("at").alias("gone"), F.sum("words").alias("lost_words"))
     )
 
 
 def quality(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5, max_lost: float = 0.5) -> DataFrame:
-    """Measures and verdict of every document.
+    """Every document without the lines its source repeats too often, with measures and verdict.
 
-    ``base_failed``: fewer than ``min_words`` words, or more than
-    ``max_repeat`` of them in repeated three-word windows.  ``kept``: not
-    failed, and no more than ``max_lost`` of the words stand in lines that the
-    source repeats too often.  Returns ``doc_id``, the measures of
-    ``text_measures``, ``lost_words``, ``base_failed`` and ``kept``.
+    ``base_failed``: the whole text has fewer than ``min_words`` words, or more
+    than ``max_repeat`` of them in repeated three-word windows.  ``kept``: not
+    failed, and ``text``, what is left, lacks no more than ``max_lost`` of the
+    words.  Returns ``doc_id``, ``text``, the measures of ``text_measures`` (of
+    the whole text), ``lost_words``, ``base_failed`` and ``kept``.
     """
-    measures = text_measures(docs.select("doc_id", "text")).drop("text")
+    measures = text_measures(docs.select("doc_id", "text"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat * F.col("n_words"))
     lost = F.coalesce("lost_words", F.lit(0)).cast("long")
+    lines = F.split("text", "\n")
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda at: F.get(lines, at))
     return (
         measures.join(judge_lines(docs), "doc_id", "left")
-        .withColumns({"lost_words": lost, "base_failed": failed})
+        .withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
+                      "lost_words": lost, "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= max_lost * F.col("n_words")))
+        .drop("gone")
     )

@@ -122,6 +122,17 @@ def test_a_line_is_frequent_in_a_source_of_any_size(spark):
     assert set(got) == set(range(11))
 
 
+def test_frequent_lines_are_cut_from_texts(spark):
+    line = "Share this 1 page"
+    own = [" ".join(chr(97 + i) + str(k) for k in range(60)) for i in range(12)]
+    rows = [(i, "s", f"{line}\n{own[i]}\n\n  {line.upper()}\t\nend {own[i][:1]}") for i in range(12)]
+    rows += [(12, "s", own[0] + "\n" + "\n".join([line] * 20)), (13, "other", line), (14, "s", None), (15, "s", line)]
+    got = by_id(line_frequency.quality(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    assert [got[i].text for i in range(16)] == [*(f"{own[i]}\n\nend {own[i][:1]}" for i in range(12)), own[0], line, None, ""]
+    assert all(row.n_words - row.lost_words == len((row.text or "").split()) for row in got.values())
+    assert [i for i in got if got[i].kept] == [i for i in got if i < 12]
+
+
 def test_byte_bpe_equals_the_library_and_decodes_back(docs):
     import tiktoken
 
