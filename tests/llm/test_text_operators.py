@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from spendflow.llm import (
     byte_bpe, html_text, line_frequency, sentence_spans, simhash, string_tiling, suffix_array, token_records, toxicity,
     url_filter,
@@ -81,6 +82,14 @@ def test_simhash_groups_match_brute_force(docs):
     assert [got[i].component_id for i in range(len(TEXTS))] == group
 
 
+def test_one_row_of_each_id_is_left_without_near_duplicates(spark):
+    one, other = text(90), text(90)
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, other), (None, text(90)), (None, text(90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, row.text) for row in got) == sorted([(1, one), (3, other), (0, rows[5][1]), (0, rows[6][1])])
+
+
 def test_close_fingerprints_always_share_a_cell():
     draw = np.random.default_rng(1)
     a = draw.integers(0, 2**63, 300).astype(np.uint64)
