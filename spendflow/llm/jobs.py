@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.llm import (
+    alignment,
     byte_bpe,
     html_text,
     line_frequency,
@@ -110,3 +111,12 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = token_records.write_records(read_table(spark, base_dir, "documents"), vocabulary, END_ID)
     return token_records.checksums(token_records.read_records(files))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' ids line up in every document, and how common its links are among all documents."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(read_table(spark, base_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
