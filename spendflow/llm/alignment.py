@@ -10,27 +10,29 @@ level by level.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.llm.arrays import Numbers, portions, take_runs
+from spendflow.llm.byte_bpe import SPLIT_PATTERN
 from spendflow.llm.tables import saved, shuffle_partitions
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 #: Portions whose documents are looked up together.
-BLOCK_PORTIONS = 16
+BLOCK_PORTIONS = 32
 #: Distinct pieces of text whose alignment a task remembers from one portion to the next.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 100_000
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one task joins.
 FAN_IN = 16
@@ -39,6 +41,7 @@ B_BITS, PAIR_BITS = 20, 38
 #: Both tokenizers start a new token at a space between two characters that aren't white space.
 PIECE_END = re.compile(r"(?<=\S) (?=\S)")
 ODD_SPACE = re.compile(r"\s | \s|\A | \Z")
+LONG_SPACE = re.compile(r"\s{2000}")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 NO_IDS = np.zeros(0, np.int64)
 
@@ -152,16 +155,19 @@ class Aligner:
     """Both tokenizers, and the alignment of the pieces of text seen so far."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        letters, vocabulary = byte_letters(), self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(map(letters.get, token)) if set(token) <= set(letters) else token.encode()
+        from tiktoken import Encoding
+
+        model, letters = json.loads(byte_level)["model"], byte_letters()
+        merged = [model["vocab"]["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level vocabulary isn't in the order of its merges")
+        ranks = {bytes(map(letters.get, token)): i for token, i in model["vocab"].items() if set(token) <= set(letters)}
+        self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
+        self.b = SentencePieceProcessor(model_proto=pieces)
         names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.b_bytes = [bytes.fromhex(byte[1]) if (byte := BYTE_PIECE.fullmatch(name)) else name.replace("▁", " ").encode()
                         for name in names]
@@ -179,17 +185,36 @@ class Aligner:
 
         Each piece has a space in front.  One that is empty or doesn't come back has no tokens.
         """
-        wanted = [(" " + piece).encode() if piece else None for piece in pieces]
-        a = [e.ids for e in self.a.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)]
-        b = self.b.encode(pieces, num_threads=1)
-        right = [b"".join(map(self.a_bytes.__getitem__, i)) == b"".join(map(self.b_bytes.__getitem__, j)) == text
-                 for text, i, j in zip(wanted, a, b)]
-        ends = np.cumsum([len(text) if fits else 0 for text, fits in zip(wanted, right)])
-        columns = []
-        for ids, names in ((a, self.a_bytes), (b, self.b_bytes)):
-            flat = list(chain.from_iterable(own for own, fits in zip(ids, right) if fits))
-            columns += [np.array(flat, np.int64), np.cumsum([len(names[i]) for i in flat], dtype=np.int64)]
-        return Tokens(*columns), ends, np.array(right, bool)
+        # Pieces without white space at their ends are encoded together: both tokenizers cut between them.
+        texts = []
+        for plain, run in groupby(pieces, lambda piece: piece != "" and piece.strip() == piece):
+            texts += [" ".join(run)] if plain else run
+        tokens, same = self.encode(texts)
+        right = [True] * len(pieces)
+        if not same or "" in pieces:
+            right = [piece != "" and self.encode([piece])[1] for piece in pieces]
+            tokens = self.encode([piece for piece, fits in zip(pieces, right) if fits])[0]
+        lengths = [len(piece.encode()) + 1 if fits else 0 for piece, fits in zip(pieces, right)]
+        return tokens, np.cumsum(lengths), np.array(right, bool)
+
+    def byte_level_ids(self, text: str) -> list[int]:
+        """The library overflows on long runs of white space, so texts with such a run are split into words here."""
+        if LONG_SPACE.search(text):
+            words = regex.finditer(SPLIT_PATTERN, text)
+            return list(chain.from_iterable(self.a._encode_single_piece(word[0]) for word in words))
+        return self.a.encode_ordinary(text)
+
+    def encode(self, texts: list[str]) -> tuple[Tokens, bool]:
+        """Tokens of all texts end to end, each with a space in front, and whether they give back the texts' bytes."""
+        wanted = "".join(f" {text}" for text in texts).encode()
+        columns, same = [], True
+        for ids, names in ((map(self.byte_level_ids, (f" {text}" for text in texts)), self.a_bytes),
+                           (self.b.encode(texts, num_threads=1), self.b_bytes)):
+            ids = list(chain.from_iterable(ids))
+            said = list(map(names.__getitem__, ids))
+            same &= b"".join(said) == wanted
+            columns += [np.array(ids, np.int64), np.cumsum(list(map(len, said)), dtype=np.int64)]
+        return Tokens(*columns), same
 
     def number(self, pieces: list[str]) -> np.ndarray:
         return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
@@ -198,8 +223,8 @@ class Aligner:
         """Align the pieces numbered since the last call."""
         fresh = list(self.numbers)[len(self.texts):]
         sizes, pairs, counts = [self.sizes], [self.pairs], [self.counts]
-        for first in range(0, len(fresh), 8192):
-            tokens, ends, right = self.tokens(fresh[first : first + 8192])
+        for first in range(0, len(fresh), 4096):
+            tokens, ends, right = self.tokens(fresh[first : first + 4096])
             common, (link_ends, links) = tokens.common_ends(), tokens.links()
             texts = tokens.group_texts(common)
             each = np.stack([np.diff(np.searchsorted(places, ends, side="right"), prepend=0)
@@ -295,9 +320,9 @@ def join_neighbours(table: pa.Table) -> pa.Table:
 def align(docs: DataFrame, byte_level: str, pieces: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """How a byte-level BPE (a) and a SentencePiece model (b) cut each whole text, with a space in front.
 
-    ``byte_level`` is the path of a ``tokenizers`` file; ``pieces`` that of a model
-    file that puts a space in front itself and has no piece with a space behind
-    another character.  Strings of special tokens are plain text.  Returns
+    ``byte_level`` is the path of a ``tokenizers`` file whose ids follow the order of
+    their merges; ``pieces`` that of a model file that puts a space in front itself
+    and has no piece with a space behind another character.  Strings of special tokens are plain text.  Returns
     ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links`` (pairs of tokens
     that share bytes), ``groups`` (ids as ``a1,a2|b1;a3|b2,b3``), ``pairs`` and
     ``times`` (each linked pair of ids, as a * 2**20 + b, and how often it is), and
