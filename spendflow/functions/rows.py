@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def keep_if(condition: Column, *columns: Column) -> Column:
+def keep_if(condition: Column, *columns: Column | str) -> Column:
     """A generator yielding ``struct(columns)`` once when ``condition`` holds, else nothing.
 
     Use as ``df.select(keep_if(cond, F.col("a"), ...))``; the struct's fields

@@ -182,3 +182,11 @@ def stored_reports(spark: SparkSession, base_dir: str, quarantine_dir: str | Non
     rows.where("section IS NULL").select("path").write.mode("overwrite").parquet(
         quarantine_dir or run_folder(spark, "report-quarantine"))
     return rows.where("section IS NOT NULL")
+
+
+def compact_archive(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the raw archive's one-batch files into few large ones per day; list unreadable ones with their path."""
+    root = root or run_folder(spark, "compacted")
+    files = archive_files(spark, base_dir)
+    arc.unreadable_raw_files(files).write.mode("overwrite").parquet(f"{root}/unreadable")
+    return arc.compact_raw_zone(files, root)

@@ -32,28 +32,28 @@ def zone_path(root: str, zone: str) -> str:
     return f"{root.rstrip('/')}/{zone}"
 
 
-def write_batches(df: DataFrame, path: str) -> None:
-    """Write rows of whole batches into a zone partitioned by ``arrival_date``.
-
-    Idempotent per batch: the arrival dates being written are read back
-    (partition pruning keeps it to those dates), rows of the incoming
-    batches are dropped from them, and the dates are rewritten with the
-    incoming rows added.  Spark stages a dynamic partition overwrite and
-    swaps the dates in at commit, so readers never see a half-written date
-    and a failed job changes nothing.  Batches keep their arrival date, so
-    an earlier copy of a batch is always in a date being rewritten.
+def write_batches(df: DataFrame, path: str, key: str = "batch_id", day: str = "arrival_date") -> None:
+    """Write rows of whole batches, named by ``key``, into a zone partitioned by their ``day``.
+
+    Idempotent per batch: the days being written are read back (partition
+    pruning keeps it to those days), rows of the incoming batches are dropped
+    from them, and the days are rewritten with the incoming rows added.  Spark
+    stages a dynamic partition overwrite and swaps the days in at commit, so
+    readers never see a half-written day and a failed job changes nothing.
+    Batches keep their day, so an earlier copy of a batch is always in a day
+    being rewritten.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        dates = [r[0] for r in df.select("arrival_date").distinct().collect()]
-        earlier = spark.read.parquet(path).where(F.col("arrival_date").isin(dates))
-        kept = earlier.join(df.select("batch_id").distinct(), "batch_id", "left_anti")
+        days = [r[0] for r in df.select(day).distinct().collect()]
+        earlier = spark.read.parquet(path).where(F.col(day).isin(days))
+        kept = earlier.join(df.select(key).distinct(), key, "left_anti")
         df = kept.unionByName(df.select(*kept.columns))
-    # Tasks of even size that each hold few dates, so a date gets few files.
+    # Tasks of even size that each hold few days, so a day gets few files.
     (
-        df.hint("rebalance", "arrival_date").write.mode("overwrite")
+        df.hint("rebalance", day).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("arrival_date")
+        .partitionBy(day)
         .parquet(path)
     )
 
@@ -191,6 +191,33 @@ def compact_raw_files(files: DataFrame) -> DataFrame:
     )
 
 
+def compact_raw_zone(files: DataFrame, root: str) -> DataFrame:
+    """Rewrite the records of the readable raw files into few files per day, and describe what they hold.
+
+    A file's day is the UTC date of its last change.  Records keep the path and
+    place they had; the originals stay.  Files merged by an earlier call are left
+    out, and a call that was cut short is made good by the next one, so merging
+    again changes nothing.  Spark's advisory partition size sets the size of files.
+    Returns ``day``, ``files``, ``records`` (read back) and ``source_bytes``.
+    """
+    spark, merged, records = files.sparkSession, f"{root}/merged", f"{root}/records"
+    new = files
+    if path_exists(spark, merged):
+        new = files.join(spark.read.parquet(merged).select("path"), "path", "left_anti")
+    parsed = parsed_raw_files(new).select(
+        keep_if(F.col("_readable"), "path", "length", utc_date(F.col("modified_at")).alias("day")))
+    if not parsed.isEmpty():
+        days = new.select("path", utc_date(F.col("modified_at")).alias("day"))
+        write_batches(load_raw_files(new).join(days, "path"), records, key="path", day="day")
+        write_batches(parsed, merged, key="path", day="day")
+    if not path_exists(spark, merged):
+        return spark.createDataFrame([], "day date, files long, records long, source_bytes long")
+    counts = spark.read.parquet(records).groupBy("day").agg(F.count("*").alias("records"))
+    return spark.read.parquet(merged).groupBy("day").agg(
+        F.count("*").alias("files"), F.sum("length").alias("source_bytes")
+    ).join(counts, "day", "left").select("day", "files", F.coalesce("records", F.lit(0)).alias("records"), "source_bytes")
+
+
 FIGURES = ("total_amount", "avg_amount", "count")
 
 
