@@ -17,6 +17,7 @@ from spendflow.schema import TOTAL
 from spendflow.session import path_exists, run_folder
 from spendflow.sources.tables import slot_layouts
 from spendflow.streaming import jobs, sinks
+from spendflow.streaming.parts import read_parts
 from spendflow.streaming.sources import stream_table, stream_topic
 
 FULL_TOPIC = "shop.txn"
@@ -66,8 +67,8 @@ def topic_spend_relay(spark: SparkSession, base_dir: str, root: str | None = Non
     slots = read_layout(slot_layouts(spark, base_dir), "compact16")
     messages = _messages(spark, base_dir, LEGACY_TOPIC, max_files, bootstrap_servers)
     _await(jobs.relay(messages, slots, root, f"{root}/_checkpoint"))
-    parts = _versions(spark, f"{root}/windows", "start timestamp, end timestamp, slot int, total_amount decimal(28,2)")
-    windows = jobs.window_vectors(parts)
+    windows = jobs.window_vectors(read_parts(
+        spark, f"{root}/windows", f"{root}/_checkpoint", "start timestamp, end timestamp, slot int, total_amount decimal(28,2)"))
     jobs.publish_windows(windows, root, bootstrap_servers=bootstrap_servers)
     return windows
 
@@ -109,9 +110,7 @@ def stream_tumbling_spend(spark: SparkSession, base_dir: str, width: str = "2 se
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.tumbling_spend(records, slots, f"{root}/windows", f"{root}/_checkpoint", width=width))
     schema = "window_start timestamp, slot int, dimension string, member string, total_amount decimal(28,2)"
-    parts = _versions(spark, f"{root}/windows", schema)
-    return parts.groupBy("window_start", "slot", "dimension", "member").agg(
-        F.sum("total_amount").cast(TOTAL).alias("total_amount"))
+    return jobs.sums_of("total_amount")(read_parts(spark, f"{root}/windows", f"{root}/_checkpoint", schema))
 
 
 def stream_window_unique_users(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -120,10 +119,9 @@ def stream_window_unique_users(spark: SparkSession, base_dir: str, root: str | N
     root = root or run_folder(spark, "unique-users")
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.window_unique_users(records, f"{root}/windows", f"{root}/_checkpoint"))
-    parts = _versions(spark, f"{root}/windows", "window_start timestamp, rows bigint, users binary")
-    merged = parts.groupBy("window_start").agg(
-        F.sum("rows").alias("rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
-    return merged.withColumn("users", F.least("users", "rows"))
+    merged = jobs.merged_users(read_parts(
+        spark, f"{root}/windows", f"{root}/_checkpoint", "window_start timestamp, rows bigint, users binary"))
+    return merged.withColumn("users", F.least(F.hll_sketch_estimate("users"), "rows"))
 
 
 def stream_running_totals(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -132,8 +130,9 @@ def stream_running_totals(spark: SparkSession, base_dir: str, root: str | None =
     root = root or run_folder(spark, "running-totals")
     records = stream_table(spark, base_dir, "txn_records", max_files)
     _await(jobs.batch_totals_so_far(records, f"{root}/totals", f"{root}/_checkpoint"))
-    parts = _versions(spark, f"{root}/totals", "batch_id bigint, total_rows bigint, total_amount decimal(28,2)")
-    return parts.agg(
+    totals = read_parts(spark, f"{root}/totals", f"{root}/_checkpoint",
+                        "batch_id bigint, total_rows bigint, total_amount decimal(28,2)")
+    return totals.agg(
         F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
         F.sum("total_amount").cast(TOTAL).alias("total_amount"),
         F.count_distinct("batch_id").alias("total_batches"),
@@ -150,3 +149,32 @@ def stream_recent_report(spark: SparkSession, base_dir: str, n: int = 1000, root
     if window is None:
         window = spark.createDataFrame([], records.schema)
     return rep.report(window).select(*rep.REPORT_COLUMNS)
+
+
+def stream_topic_health(spark: SparkSession, base_dir: str, root: str | None = None, max_files: int = 1,
+                        bootstrap_servers: str | None = None, max_offsets: int = 1_000_000) -> DataFrame:
+    """Messages, unreadable ones, records, missing amounts, spend and record rate per topic and hour.
+
+    A backlog is read in portions of ``max_files`` files, or of ``max_offsets``
+    messages from Kafka, until none is left.
+    """
+    root = root or run_folder(spark, "topic-health")
+    if bootstrap_servers:
+        messages = stream_topic(spark, bootstrap_servers, f"{FULL_TOPIC},{LEGACY_TOPIC},{FULL_TOPIC}.demo", max_offsets=max_offsets)
+    else:
+        messages = stream_table(spark, base_dir, "txn_messages", max_files)
+    _await(jobs.topic_health(messages, f"{root}/hours", f"{root}/_checkpoint"))
+    hours = jobs.TOPIC_SUMS(read_parts(spark, f"{root}/hours", f"{root}/_checkpoint", jobs.TOPIC_HEALTH))
+    return hours.withColumn("records_per_second", F.col("records") / 3600)
+
+
+def publish_finished_windows(spark: SparkSession, base_dir: str, root: str | None = None, max_files: int | None = None,
+                             width_seconds: int = 2, delay_seconds: int = 60,
+                             bootstrap_servers: str | None = None) -> DataFrame:
+    """Every finished window's vector, published while the stream of the flat table still runs."""
+    root = root or run_folder(spark, "finished-windows")
+    slots = read_layout(slot_layouts(spark, base_dir), "full20")
+    records = stream_table(spark, base_dir, "txn_records", max_files)
+    _await(jobs.finished_windows(records, slots, root, f"{root}/_checkpoint", width_seconds, delay_seconds,
+                                 bootstrap_servers=bootstrap_servers))
+    return read_parts(spark, f"{root}/published", f"{root}/_checkpoint", "window_start timestamp, rows bigint, value string")

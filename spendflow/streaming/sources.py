@@ -27,13 +27,17 @@ def stream_topic(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
+    max_offsets: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a Kafka topic; rows are (topic, partition, offset, timestamp, value).
+    """Subscribe to Kafka topics (names joined by commas); rows are (topic, partition, offset, timestamp, value).
 
-    Needs the ``spark-sql-kafka`` package on the classpath.
+    A micro-batch takes up to ``max_offsets`` messages, else all there are.  Needs the ``spark-sql-kafka`` package on the classpath.
     """
+    reader = spark.readStream.format("kafka")
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
     raw = (
-        spark.readStream.format("kafka")
+        reader
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
