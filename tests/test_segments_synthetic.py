@@ -25,7 +25,7 @@ def test_planted_segments_are_recovered(spark):
             rows.append((f"g{g}u{i}", a + (i % 5) - 2, n + (i % 3) - 1))
     features = spark.createDataFrame(rows, "user_id string, amount double, action_num double").withColumn(
         "features", F.array("amount", "action_num"))
-    _, segments = seg.fit(features, k=3, seed=1)
+    segments = seg.fit(features, k=3, seed=1)
     assigned = {r.user_id: r.cluster for r in seg.assign(features, segments).collect()}
     for g in range(3):
         assert {assigned[f"g{g}u{i}"] for i in range(30)} == {g}
