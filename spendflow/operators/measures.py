@@ -12,7 +12,6 @@ and need no shuffle at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from spendflow.functions import labels
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.layouts import Slot
-from spendflow.operators.ordering import materialize, order_key, trailing_lists, with_positions, with_running_sums
+from spendflow.operators.ordering import materialize, trailing_lists, with_positions, with_running_sums
 from spendflow.operators.spend import wide_spend
 from spendflow.schema import GOODS_MEMBERS, TOTAL
 
@@ -43,7 +42,7 @@ def batch_vectors(records: DataFrame, slots: Sequence[Slot]) -> DataFrame:
 
 def positioned_batches(records: DataFrame, slots: Sequence[Slot], name: str = "position") -> DataFrame:
     """``batch_vectors`` with a 1-based position in arrival order."""
-    return with_positions(batch_vectors(records, slots), batch_order(), order_key(*BATCH_ORDER), name=name)
+    return with_positions(batch_vectors(records, slots), batch_order(), name=name)
 
 
 def running_totals(records: DataFrame) -> DataFrame:
@@ -57,7 +56,6 @@ def running_totals(records: DataFrame) -> DataFrame:
     cumulative = with_running_sums(
         per_batch,
         batch_order(),
-        order_key(*BATCH_ORDER),
         {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")},
         position="cumulative_batches",
     )
@@ -88,9 +86,7 @@ def kpi_cards(records: DataFrame) -> DataFrame:
     cumulative = with_running_sums(
         per_batch,
         batch_order(),
-        order_key(*BATCH_ORDER),
         {"cumulative_amount": F.col("_amount"), "cumulative_rows": F.col("_rows")},
-        materialized=True,
     )
     uptime = F.floor(
         (F.unix_micros(F.col("arrived_at")) - F.unix_micros(first_arrival)) / F.lit(1_000_000)
@@ -265,92 +261,38 @@ def money_labels(records: DataFrame) -> DataFrame:
     return totals.withColumn("label", labels.yuan_label(F.col("total_amount")))
 
 
-class Place(NamedTuple):
-    city: str
-    lon: float | None
-    lat: float | None
+def mapped_cities(coords: DataFrame) -> DataFrame:
+    """The cities whose place on the map is known."""
+    return coords.where("city is not null and lon is not null and lat is not null").select("city", "lon", "lat")
 
 
-MAX_PLACES = 4096
-"""Largest coordinate lookup a job reads (it is broadcast)."""
+def city_spend(records: DataFrame) -> DataFrame:
+    """Per batch and stored city: spend, 0 if no amount is known."""
+    return records.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(
+        F.coalesce(sum_money(F.col("amount")), F.lit(0).cast(TOTAL)).alias("total_amount"))
 
-MAX_LITERAL_PLACES = 256
-"""Most mapped cities that become per-city conditional sums in one aggregate."""
 
+def city_geo_spend(records: DataFrame, coords: DataFrame) -> DataFrame:
+    """Per batch and mapped city seen in it: coordinates and spend (0 if unpriced)."""
+    return city_spend(records).join(mapped_cities(coords), "city").select("batch_id", "city", "lon", "lat", "total_amount")
 
-def read_places(coords: DataFrame) -> list[Place]:
-    """The city coordinate lookup, read once with a hard size bound."""
-    rows = coords.select("city", "lon", "lat").where(F.col("city").isNotNull()).limit(MAX_PLACES + 1).collect()
-    if len(rows) > MAX_PLACES:
-        raise ValueError(f"city coordinates exceed {MAX_PLACES} rows")
-    return [Place(r["city"], r["lon"], r["lat"]) for r in rows]
 
+def bubble_sizes(records: DataFrame, coords: DataFrame, divisor: float = 1000.0) -> DataFrame:
+    """Per batch and mapped city: spend (0 if none) and its clamped bubble size."""
+    cities = mapped_cities(coords).agg(F.collect_set("city")).scalar()
+    everywhere = records.select("batch_id").distinct().select("batch_id", F.explode(cities).alias("city"))
+    total = F.coalesce("total_amount", F.lit(0).cast(TOTAL))
+    return everywhere.join(city_spend(records), ["batch_id", "city"], "left").select(
+        "batch_id", "city", total.alias("total_amount"), labels.bubble_size(total, divisor).alias("size"))
 
-def _mapped(places: Sequence[Place]) -> list[Place]:
-    return [p for p in places if p.lon is not None and p.lat is not None]
 
-
-def places_frame(spark, places: Sequence[Place]) -> DataFrame:
-    return spark.createDataFrame([tuple(p) for p in places], "city string, lon double, lat double")
-
-
-def city_geo_spend(records: DataFrame, places: Sequence[Place]) -> DataFrame:
-    """Per batch and mapped city seen in it: coordinates and spend (0 if unpriced).
-
-    An ordinary (batch, city) aggregate joined to the coordinate lookup,
-    which is broadcast: ``read_places`` has bounded its size.
-    """
-    mapped = places_frame(records.sparkSession, _mapped(places))
-    per_city = records.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(
-        F.coalesce(sum_money(F.col("amount")), F.lit(0).cast(TOTAL)).alias("total_amount")
-    )
-    return per_city.join(F.broadcast(mapped), "city").select("batch_id", "city", "lon", "lat", "total_amount")
-
-
-def bubble_sizes(records: DataFrame, places: Sequence[Place], divisor: float = 1000.0) -> DataFrame:
-    """Per batch and mapped city: spend (0 if none) and its clamped bubble size.
-
-    Every batch gets a row for every mapped city, so the cities become
-    conditional sums of one aggregate; their number is bounded.
-    """
-    mapped = _mapped(places)
-    if len(mapped) > MAX_LITERAL_PLACES:
-        raise ValueError(f"more than {MAX_LITERAL_PLACES} mapped cities; zero-filled bubbles need a smaller lookup")
-    slots = [Slot(i + 1, "city", p.city) for i, p in enumerate(mapped)]
-    sums = wide_spend(records, ["batch_id"], slots)
-    entries = F.array(
-        *[F.struct(F.lit(p.city).alias("city"), F.col("vector")[i].alias("total_amount")) for i, p in enumerate(mapped)]
-    )
-    return sums.select("batch_id", F.inline(entries)).withColumn(
-        "size", labels.bubble_size(F.col("total_amount"), divisor)
-    )
-
-
-def map_feed(records: DataFrame, slots: Sequence[Slot], places: Sequence[Place], divisor: float = 1000.0) -> DataFrame:
+def map_feed(records: DataFrame, slots: Sequence[Slot], coords: DataFrame, divisor: float = 1000.0) -> DataFrame:
     """Per batch and layout city: spend, coordinates, bubble size and ascending rank."""
-    where = {p.city: p for p in places}
-    cities = [(i, s) for i, s in enumerate(slots) if s.dimension == "city"]
-    wide = batch_vectors(records, slots)
-    entries = F.array(
-        *[
-            F.struct(
-                F.col("vector")[i].alias("_key"),
-                F.lit(s.slot).alias("_slot"),
-                F.lit(s.member).alias("city"),
-                F.col("vector")[i].alias("total_amount"),
-                F.lit(where[s.member].lon if s.member in where else None).cast("double").alias("lon"),
-                F.lit(where[s.member].lat if s.member in where else None).cast("double").alias("lat"),
-            )
-            for i, s in cities
-        ]
-    )
-    ranked = wide.select("batch_id", F.posexplode(F.array_sort(entries)).alias("_rank", "_e"))
-    return ranked.select(
-        "batch_id",
-        F.col("_e.city").alias("city"),
-        F.col("_e.total_amount").alias("total_amount"),
-        F.col("_e.lon").alias("lon"),
-        F.col("_e.lat").alias("lat"),
-        labels.bubble_size(F.col("_e.total_amount"), divisor).alias("size"),
-        (F.col("_rank") + 1).cast("int").alias("rank"),
-    )
+    entries = F.array(*[
+        F.struct(F.col("vector")[i].alias("total_amount"), F.lit(s.slot).alias("slot"), F.lit(s.member).alias("city"))
+        for i, s in enumerate(slots) if s.dimension == "city"])
+    ranked = batch_vectors(records, slots).select("batch_id", F.posexplode(F.array_sort(entries)).alias("place", "entry"))
+    return ranked.select("batch_id", "entry.city", "entry.total_amount", "place").join(
+        coords.select("city", "lon", "lat"), "city", "left").select(
+        "batch_id", "city", "total_amount", "lon", "lat", labels.bubble_size(F.col("total_amount"), divisor).alias("size"),
+        (F.col("place") + 1).cast("int").alias("rank"))

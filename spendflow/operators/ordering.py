@@ -2,52 +2,28 @@
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 task.  Dashboard measures need exactly that -- positions in arrival order,
-running totals, trailing series -- so they are built here from buckets of
-the order instead:
-
-1. The input (already reduced, e.g. one row per batch) is checkpointed
-   once into ``spark.checkpoint.dir``, so every later pass reads the same
-   rows even if executors are lost and work is recomputed.
-2. Bucket bounds are taken from a seeded sample of the order key (a
-   struct of the order columns, ties broken by its later fields), sorted by
-   Spark; the bounds -- one per bucket, a list we size -- come back as
-   literals and each row's bucket is a binary search over them.  Buckets
-   are balanced whatever the skew of any one field, and deterministic.
-3. Each bucket numbers and sums its own rows with a window partitioned by
-   the bucket; per-bucket counts and totals (one row per bucket) get an
-   exclusive prefix, which is broadcast back -- its size is the bucket
-   count, a number we choose -- and added.
-
-Trailing windows (the last N values up to each row) then run on buckets
+running totals, trailing series -- so they are built here from ranges of
+the order instead: the input (already reduced, e.g. one row per batch) is
+repartitioned by range and checkpointed with the number of its partition.
+Each range then counts and sums its own rows, and the totals of the ranges
+before it, one row per range, are added.  The checkpoint keeps ranges the same
+for every later pass, even if executors are lost.
+
+Trailing windows (the last N values up to each row) run on buckets
 of consecutive positions, each carrying a copy of the previous bucket's
-last N-1 rows, so no bucket depends on another.  ``top_rows`` takes the
-first n rows of an order with a two-level merge.
+last N-1 rows, so no bucket depends on another.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendflow.session import checkpoint_root
 
-_BUCKET = "_bucket"
-_LOCAL = "_local"
-_OFFSET = "_offset"
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 20
-SAMPLE_SEED = 17
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if not buckets:
-        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        buckets = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(buckets, MAX_BUCKETS))
+_RANGE = "_range"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,156 +37,54 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _literal(value, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StructType):
-        return F.struct(*[_literal(value[i], f.dataType).alias(f.name) for i, f in enumerate(data_type.fields)])
-    return F.lit(value).cast(data_type)
-
-
-def _bounds(keyed: DataFrame, n: int) -> list[Column]:
-    """Up to ``n - 1`` ascending bucket bounds of ``_key``, as literal columns.
-
-    About ``n * SAMPLE_PER_BUCKET`` keys are sampled with a fixed seed from
-    the materialized input and sorted by Spark, so the bounds follow Spark's
-    own ordering of the key.
-    """
-    if n <= 1:
-        return []
-    total = keyed.count()
-    if total == 0:
-        return []
-    wanted = n * SAMPLE_PER_BUCKET
-    keys = keyed.select("_key")
-    if total > wanted:
-        keys = keys.sample(fraction=wanted / total, seed=SAMPLE_SEED)
-    sample = [r["_key"] for r in keys.orderBy("_key").limit(4 * wanted).collect()]
-    if not sample:
-        return []
-    picks = []
-    for i in range(1, n):
-        candidate = sample[min(len(sample) - 1, (i * len(sample)) // n)]
-        if not picks or candidate != picks[-1]:
-            picks.append(candidate)
-    key_type = keyed.schema["_key"].dataType
-    return [_literal(p, key_type) for p in picks]
-
-
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Index of the first bound >= key (binary search as nested CASE)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= bounds[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-def _bucketed(df: DataFrame, key: Column, buckets: int | None) -> DataFrame:
-    keyed = df.withColumn("_key", key)
-    bounds = _bounds(keyed, _bucket_count(df, buckets))
-    return keyed.withColumn(_BUCKET, _bucket_of(F.col("_key"), bounds)).drop("_key")
-
-
-def order_key(*columns: str) -> Column:
-    """The key of an ascending order on ``columns``: their struct."""
-    return F.struct(*[F.col(c) for c in columns])
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``order``, checkpointed, with ``_range`` ascending in that order."""
+    count = [ranges] if ranges else []
+    return materialize(df.repartitionByRange(*count, *order).withColumn(_RANGE, F.spark_partition_id()))
 
 
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
-    key: Column,
     by: Sequence[str] = (),
     name: str = "position",
-    buckets: int | None = None,
-    materialized: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``by`` group).
 
-    ``key`` is a column whose ascending order agrees with ``order`` --
-    usually ``F.struct`` of the order columns (see ``order_key``).  Rows
-    tied on the whole order get distinct, arbitrary positions.  Pass
-    ``materialized=True`` when ``df`` comes from ``materialize`` already.
+    Rows tied on the whole order get distinct, arbitrary positions.
     """
-    by = list(by)
-    bucketed = _bucketed(df if materialized else materialize(df), key, buckets)
-    local = bucketed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order)))
-    counts = bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    # Without groups the offsets table has one row per bucket: a known,
-    # small size.  With groups it grows with them, so the join strategy is
-    # left to the optimizer's size estimate.
-    offsets = F.broadcast(offsets) if not by else offsets
-    return local.join(offsets, [*by, _BUCKET]).select(
-        *df.columns, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long").alias(name)
-    )
+    parts = in_ranges(df, order, ranges)
+    before = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.groupBy(*by, _RANGE).agg(F.count("*").alias("_n"))
+    offsets = counts.select(*by, _RANGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*by, _RANGE).orderBy(*order))
+    return parts.withColumn("_own", own).join(offsets, [*by, _RANGE]).select(
+        *df.columns, (F.col("_before") + F.col("_own")).cast("long").alias(name))
 
 
 def with_running_sums(
     df: DataFrame,
     order: Sequence[Column],
-    key: Column,
     sums: Mapping[str, Column],
     position: str | None = None,
-    buckets: int | None = None,
-    materialized: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` (name -> expression) in ``order``.
 
-    ``order`` should be unique per row; ``key`` as in ``with_positions``.
-    ``position`` optionally names a 1-based position column as well;
-    ``materialized`` as in ``with_positions``.
+    ``order`` should be unique per row; ``position`` optionally names a 1-based
+    position column as well.
     """
-    bucketed = _bucketed(df if materialized else materialize(df), key, buckets)
-    upto = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_cols = [F.sum(expr).over(upto).alias(f"_cum_{k}") for k, expr in sums.items()]
-    if position:
-        local_cols.append(F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)).alias(_LOCAL))
-    local = bucketed.select("*", *local_cols)
-    totals = [F.sum(expr).alias(f"_tot_{k}") for k, expr in sums.items()]
-    if position:
-        totals.append(F.count(F.lit(1)).alias("_tot__n"))
-    per_bucket = bucketed.groupBy(_BUCKET).agg(*totals)
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    names = list(sums) + (["_n"] if position else [])
-    offsets = per_bucket.select(
-        _BUCKET, *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in names]
-    )
-    joined = local.join(F.broadcast(offsets), _BUCKET)
-    out = [F.col(c) for c in df.columns]
-    out += [(F.col(f"_off_{k}") + F.col(f"_cum_{k}")).alias(k) for k in sums]
-    if position:
-        out.append((F.col("_off__n") + F.col(_LOCAL)).cast("long").alias(position))
-    return joined.select(*out)
-
-
-WINDOW_LIMIT = 1000
-"""Largest k for which Spark trims each task to its top k before a shuffle."""
-
-
-def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order`` (ties broken arbitrarily).
-
-    ``orderBy(...).limit(n)`` keeps ``n`` rows per task and merges them all
-    in one task, which at thousands of input partitions is itself big.  Here
-    tasks are first grouped (about the square root of the session's number of
-    shuffle partitions): a ranked window with a limit keeps ``n`` rows per group --
-    Spark trims every task to its own ``n`` before the shuffle -- and only
-    groups x ``n`` rows reach the final merge.
-    """
-    if n > WINDOW_LIMIT:
-        return df.orderBy(*order).limit(n)
-    groups = max(2, math.isqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    ranked = (
-        df.withColumn("_group", F.spark_partition_id() % groups)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
-        .where(F.col("_rank") <= n)
-        .drop("_group", "_rank")
-    )
-    return ranked.orderBy(*order).limit(n)
+    sums = {**sums, position: F.lit(1).cast("long")} if position else sums
+    parts = in_ranges(df, order, ranges)
+    upto = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy(_RANGE).agg(*[F.sum(value).alias(f"_all_{name}") for name, value in sums.items()])
+    offsets = totals.select(_RANGE, *[
+        F.coalesce(F.sum(f"_all_{name}").over(before), F.lit(0)).alias(f"_before_{name}") for name in sums])
+    own = parts.select("*", *[F.sum(value).over(upto).alias(f"_own_{name}") for name, value in sums.items()])
+    return own.join(offsets, _RANGE).select(
+        *df.columns, *[(F.col(f"_before_{name}") + F.col(f"_own_{name}")).alias(name) for name in sums])
 
 
 def trailing_lists(

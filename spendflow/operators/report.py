@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.functions.rows import keep_if
-from spendflow.operators.ordering import top_rows, with_positions
 from spendflow.schema import MEAN_MONEY, REPORT_DIMENSIONS, TOTAL, UNKNOWN
 
 TOTAL_SECTIONS = ("city", "gender", "payment", "goods_type")
@@ -68,14 +67,8 @@ def spend_order(member: str) -> list[Column]:
 
 def ranked_breakdown(records: DataFrame, dimension: str) -> DataFrame:
     """``breakdown`` with a 1-based ``position`` by total, descending."""
-    # Ascending on this struct is the spend order: largest total first,
-    # null totals last, then the member with nulls last.
-    key = F.struct(
-        F.coalesce(-F.col("total_amount").cast("double"), F.lit(float("inf"))),
-        F.col(dimension).isNull(),
-        F.col(dimension),
-    )
-    return with_positions(breakdown(records, dimension), spend_order(dimension), key)
+    position = F.row_number().over(Window.orderBy(*spend_order(dimension))).cast("long")
+    return breakdown(records, dimension).withColumn("position", position)
 
 
 def overview(records: DataFrame) -> DataFrame:
@@ -216,8 +209,7 @@ def newest_first() -> list[Column]:
 def recent_records(records: DataFrame, n: int = 1000) -> DataFrame:
     """The newest ``n`` rows by arrival, with a 1-based ``position``.
 
-    A top-k (``top_rows``): each task keeps only its own newest ``n`` rows
-    before any shuffle, and the merge is two-level on wide inputs.
+    Each task keeps only its own newest ``n`` rows before they are merged.
     """
-    top = top_rows(records, newest_first(), n)
+    top = records.orderBy(*newest_first()).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*newest_first())).cast("long").alias("position"), *records.columns)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
 from spendflow.functions.times import utc_hour
-from spendflow.operators.ordering import top_rows
 from spendflow.operators.spend import producer_of
 from spendflow.schema import TOTAL
 from spendflow.sources.tables import transactions
@@ -60,13 +59,13 @@ def city_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_spenders(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` users with the largest total spend (ties by user id), ranked.
 
-    A top-k (``top_rows``): each task keeps only its own best ``n`` users.
+    Each task keeps only its own best ``n`` users before they are merged.
     """
     per_user = transactions(spark, base_dir).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         sum_money(F.col("amount")).alias("total_amount"), F.count(F.lit(1)).alias("count")
     )
     order = [F.col("total_amount").desc_nulls_last(), F.col("user_id")]
-    top = top_rows(per_user, order, n)
+    top = per_user.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "total_amount", "count")
 
 

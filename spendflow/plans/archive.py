@@ -9,7 +9,7 @@ from spendflow.functions.money import cents, from_cents
 from spendflow.functions.times import format_utc, utc_date
 from spendflow.operators import report as rep
 from spendflow.operators.layouts import read_layout
-from spendflow.operators.ordering import order_key, with_positions
+from spendflow.operators.ordering import with_positions
 from spendflow.operators.spend import wide_spend
 from spendflow.schema import MONEY, TOTAL
 from spendflow.session import run_folder
@@ -74,7 +74,7 @@ def archive_scan_load(spark: SparkSession, base_dir: str, view: str = "transacti
 def list_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each zone's data files in name order, with size and time."""
     files = arc.data_files(archive_files(spark, base_dir)).select("zone", "name", "path", "length", "modified_at")
-    ranked = with_positions(files, [F.col("name"), F.col("path")], order_key("name", "path"), by=["zone"])
+    ranked = with_positions(files, [F.col("name"), F.col("path")], by=["zone"])
     return ranked.select("zone", "name", "length", "modified_at", "position")
 
 
@@ -163,9 +163,7 @@ def replay_archive_to_topic(spark: SparkSession, base_dir: str, topic_folder: st
     checkpoint folder.
     """
     compact = arc.compact_raw_files(archive_files(spark, base_dir))
-    positions = with_positions(
-        compact.select("path", "modified_at"), [F.col("modified_at"), F.col("path")], order_key("modified_at", "path")
-    )
+    positions = with_positions(compact.select("path", "modified_at"), [F.col("modified_at"), F.col("path")])
     ordered = positions.join(compact.select("path", "value"), "path").select("path", "position", "value")
     publish(
         ordered.orderBy("position"),

@@ -50,18 +50,18 @@ def city_ranking(spark: SparkSession, base_dir: str, ascending: bool = True) ->
 
 def city_geo_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each mapped city's spend per batch with its coordinates."""
-    return ms.city_geo_spend(transactions(spark, base_dir), ms.read_places(city_coords(spark, base_dir)))
+    return ms.city_geo_spend(transactions(spark, base_dir), city_coords(spark, base_dir))
 
 
 def bubble_sizes(spark: SparkSession, base_dir: str, divisor: float = 1000.0) -> DataFrame:
     """Map bubble size per batch and mapped city."""
-    return ms.bubble_sizes(transactions(spark, base_dir), ms.read_places(city_coords(spark, base_dir)), divisor)
+    return ms.bubble_sizes(transactions(spark, base_dir), city_coords(spark, base_dir), divisor)
 
 
 def map_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The map page feed: spend, coordinates, bubble size and rank per batch city."""
     return ms.map_feed(
-        transactions(spark, base_dir), _full20(spark, base_dir), ms.read_places(city_coords(spark, base_dir))
+        transactions(spark, base_dir), _full20(spark, base_dir), city_coords(spark, base_dir)
     )
 
 

@@ -9,7 +9,7 @@ from spendflow.functions import vectors as vec
 from spendflow.functions.times import format_utc
 from spendflow.operators import spend
 from spendflow.operators.layouts import read_layout
-from spendflow.operators.ordering import materialize, order_key, with_positions
+from spendflow.operators.ordering import materialize, with_positions
 from spendflow.session import path_exists, run_folder
 from spendflow.sources import messages as msg
 from spendflow.sources.tables import messages, slot_layouts, transactions, vector_messages
@@ -119,9 +119,7 @@ def result_tick_feed(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     ordered = with_positions(
         readable.select("timestamp", "partition", "offset", "slots", "vector"),
         [F.col("timestamp"), F.col("partition"), F.col("offset")],
-        order_key("timestamp", "partition", "offset"),
         name="tick",
-        materialized=True,
     )
     return ordered.select(
         "tick", format_utc(F.col("timestamp"), "HH:mm:ss").alias("label"), "slots", "vector"

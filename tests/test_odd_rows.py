@@ -8,12 +8,12 @@ import os
 
 import pytest
 
-from spendflow.plans import analysis, archive, measures, messages, report, segments, spend, streaming
+from spendflow.plans import analysis, archive, measures, messages, report, segments, shoppers, spend, streaming, warehouse
 from spendflow.plans import reference_sql_names
 from tests.compare import assert_matches_sql
 from tests.conftest import data_root
 
-MODULES = [spend, report, messages, measures, archive, streaming, segments, analysis]
+MODULES = [spend, report, messages, measures, archive, streaming, segments, analysis, shoppers, warehouse]
 
 
 def job(name):

@@ -54,20 +54,20 @@ def test_positions_are_global_across_ranges(spark):
     from spendflow.operators.ordering import with_positions, with_running_sums
 
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit(1).alias("one"))
-    got = with_positions(df, [F.col("k")], F.col("k"), buckets=7).select("k", "position").collect()
+    got = with_positions(df, [F.col("k")], ranges=7).select("k", "position").collect()
     assert all(r.position == r.k + 1 for r in got)
-    sums = with_running_sums(df, [F.col("k")], F.col("k"), {"c": F.col("one")}, position="p", buckets=5).collect()
+    sums = with_running_sums(df, [F.col("k")], {"c": F.col("one")}, position="p", ranges=5).collect()
     assert all(r.c == r.k + 1 == r.p for r in sums)
 
 
 def test_positions_with_heavy_ties_and_text(spark):
-    from spendflow.operators.ordering import order_key, with_positions
+    from spendflow.operators.ordering import with_positions
 
     # Made-up names: one shared prefix, a third of rows tied on the first field, CJK and empty text.
     rows = [("raw_2026" if i % 3 == 0 else f"raw_2026_{i:05d}", i) for i in range(3000)]
     rows += [("北京", 3000), ("上海", 3001), ("", 3002)]
     df = spark.createDataFrame(rows, "name string, i int")
-    got = with_positions(df, [F.col("name"), F.col("i")], order_key("name", "i"), buckets=9).collect()
+    got = with_positions(df, [F.col("name"), F.col("i")], ranges=9).collect()
     expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert [(r.name, r.i) for r in sorted(got, key=lambda r: r.position)] == expected
 
@@ -79,15 +79,3 @@ def test_approx_overview_is_exact_where_promised_and_close_elsewhere(spark, sf00
         exact.total_count, exact.total_amount, exact.avg_amount)
     assert abs(approx.unique_users - exact.unique_users) <= 0.05 * exact.unique_users
     assert abs(approx.active_cities - exact.active_cities) <= max(1, 0.05 * exact.active_cities)
-
-
-def test_top_rows_two_level_equals_plain_top_k(spark):
-    from spendflow.operators.ordering import top_rows
-
-    df = spark.range(0, 300_000, 1, 100).select("id", (F.col("id") % 997).alias("v"))
-    order = [F.col("v").desc(), F.col("id").desc()]
-    two_level = sorted(r.id for r in top_rows(df, order, 1000).collect())
-    plain = sorted(r.id for r in df.orderBy(*order).limit(1000).collect())
-    assert two_level == plain
-    plan = top_rows(df, order, 1000)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
