@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from spendflow.llm.tables import saved
 
-#: A sentence with the white space around it.  It ends at white space behind a full stop, question or exclamation mark,
-#: at a line break, or with the text.
-SENTENCE = r"(?s)\s*(?=\S).*?(?:[.!?][^\p{L}\p{N}\s]{0,3}\s+|\n\s*|\z)|\s+|\A\z"
+#: A sentence or clause with the white space around it.  It ends at white space behind a full stop, question or
+#: exclamation mark, comma, colon or semicolon, at a line break, or with the text.
+SENTENCE = r"(?s)\s*(?=\S).*?(?:[.!?,;:][^\p{L}\p{N}\s]{0,3}\s+|\n\s*|\z)|\s+|\A\z"
 
 
-def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int = 15) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, sentences: int = 2, min_words: int = 15) -> DataFrame:
     """Drop the sentences covered by a run of sentences seen earlier in the collection.
 
     In all whole texts, the shortest run of consecutive sentences from each
     sentence on, and the shortest one up to each sentence, is hashed that has
     ``sentences`` sentences and ``min_words`` words at least; fewer words are too
     common to tell a copy.  So the runs within a repeated passage cover all of
-    it, however short its sentences are.  A text of fewer sentences is one run.
+    it, however short its sentences are.  Clauses count as sentences, so a passage
+    that was cut in mid-sentence is found too.  A text of fewer sentences is one run.
     White space counts as one space.  The first run of each hash, by smallest
     ``doc_id`` and position, stays; sentences covered by any other one go.
 

@@ -14,10 +14,11 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,9 +27,14 @@ from pyspark.sql import types as T
 
 from spendflow.llm.arrays import Numbers, portions, take_runs
 from spendflow.llm.tables import saved, shuffle_partitions
+from spendflow.operators.ordering import with_running_sums
 from spendflow.session import run_folder
 
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 4 << 20
+#: Distinct pieces of text whose ids a task remembers from one portion to the next.
+KEPT_PIECES = 400_000
+#: Stands for a null document id in a record, so such records come first.
+NULL_ID = -(2**63)
 #: The reversed CRC-32C polynomial.
 POLYNOMIAL = 0x82F63B78
 
@@ -137,26 +143,40 @@ def unframe(data: np.ndarray, starts: np.ndarray, width: int, check: Crc32c) ->
     return content[is_key].view("<i8"), content[~is_key].view(f"<u{width}"), (sizes - 8) // width
 
 
-def encode_portion(texts: list[str | None], tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each followed by ``end_id``, and their counts.
+class PieceEncoder:
+    """Encodes texts by their pieces, each distinct piece once.
 
-    The tokenizer must treat what stands between spaces and line breaks on its
-    own, so each distinct piece is encoded once.
+    The tokenizer must treat what stands between spaces and line breaks on its own.
     """
-    numbers = Numbers()
-    used = []
-    for text in texts:
-        pieces = (text or "").replace("\n", " ").split(" ")
-        used.append(np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces)))
-    encoded = [e.ids for e in tokenizer.encode_batch(list(numbers), add_special_tokens=False)] + [[end_id]]
-    counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter(chain.from_iterable(encoded), np.int64, int(counts.sum()))
-    end = np.array([len(encoded) - 1])
-    pieces = np.concatenate([part for own in used for part in (own, end)])
-    text = np.repeat(np.arange(len(used)), [len(own) + 1 for own in used])
-    return take_runs(flat, (np.cumsum(counts) - counts)[pieces], counts[pieces]), np.bincount(
-        text, counts[pieces], len(used)
-    ).astype(np.int64)
+
+    def __init__(self, tokenizer, end_id: int):
+        self.tokenizer, self.end = tokenizer, np.array([end_id], np.int32)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbers()
+        self.ids, self.counts = self.end, np.ones(1, np.int64)  # number 0 ends a text
+        self.numbers["\n"]  # no piece holds a line break
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the end id, and their counts."""
+        if len(self.numbers) > KEPT_PIECES:
+            self.forget()
+        known, used = len(self.numbers), []
+        for text in texts:
+            pieces = (text or "").replace("\n", " ").split(" ")
+            used.append(np.fromiter(chain(map(self.numbers.__getitem__, pieces), (0,)), np.int32, len(pieces) + 1))
+        fresh = list(islice(self.numbers, known, None))
+        ids, counts = [self.ids], [self.counts]
+        for first in range(0, len(fresh), 4096):  # the library's results take far more room than their ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh[first : first + 4096], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(counts[-1].sum())))
+        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+        pieces = np.concatenate(used)
+        each = self.counts[pieces]
+        ends = np.append(0, np.cumsum(each))[np.append(0, np.cumsum([len(own) for own in used]))]
+        return take_runs(self.ids, (np.cumsum(self.counts) - self.counts)[pieces], each), np.diff(ends)
 
 
 def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -167,8 +187,8 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     number of ids in the files before.  Only files in that list are valid: a
     task that runs again writes a new file.  ``folder`` must be one that all
     executors and Arrow reach; by default it lies in the checkpoint folder.  A
-    null or empty text is a record with the end id alone; a null ``doc_id``
-    can't be written and raises an error.
+    null or empty text is a record with the end id alone.  Every row is a record:
+    repeated ids lie side by side, null ones come first.
     """
     spark = docs.sparkSession
     folder = folder or run_folder(spark, "records")
@@ -183,15 +203,16 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
         kind = np.uint16 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-        check, place = Crc32c(), TaskContext.get().partitionId()
+        encoder, check, place = PieceEncoder(tokenizer, end_id), Crc32c(), TaskContext.get().partitionId()
         files, root = open_folder(folder)
         path = f"{root}/{place:06d}-{uuid.uuid4().hex}.records"
         n_docs = n_tokens = size = 0
         offsets = []
         with files.open_output_stream(path) as out:
             for portion in portions(batches, "text", PORTION_BYTES):
-                ids, counts = encode_portion(portion["text"].to_pylist(), tokenizer, end_id)
-                records, starts = frame(portion["doc_id"].to_numpy(), ids.astype(kind), counts, check)
+                ids, counts = encoder.encode(portion["text"].to_pylist())
+                keys = pc.fill_null(portion["doc_id"], NULL_ID).to_numpy()
+                records, starts = frame(keys, ids.astype(kind), counts, check)
                 out.write(records.data)
                 offsets.append(starts + size)
                 size += len(records)
@@ -207,11 +228,8 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(
         shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(run, "file long, path string, width long, n_docs long, n_tokens long")
-    files = saved(written, "record-files")
-    before = files.select(F.col("file").alias("earlier"), F.col("n_tokens").alias("n"))
-    first = files.join(before, F.col("earlier") < F.col("file"), "left").groupBy(*files.columns).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("first_token"))
-    return first.withColumn("folder", F.lit(folder))
+    files = with_running_sums(saved(written, "record-files"), [F.col("file")], {"upto": F.col("n_tokens")})
+    return files.select(*written.columns, (F.col("upto") - F.col("n_tokens")).alias("first_token"), F.lit(folder).alias("folder"))
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -237,7 +255,7 @@ def read_records(files: DataFrame) -> DataFrame:
                         keys, ids, counts = unframe(data, starts[first:last] - starts[first], row["width"], check)
                         ends_of = np.append(0, np.cumsum(counts))
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(keys), pa.array(before + ends_of[:-1]),
+                            pa.array(keys, mask=keys == NULL_ID), pa.array(before + ends_of[:-1]),
                             pa.ListArray.from_arrays(pa.array(ends_of.astype(np.int32)), pa.array(ids.astype(np.int32))),
                         ], ["doc_id", "start", "ids"])
                         before += int(ends_of[-1])
