@@ -31,22 +31,23 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, min_words: int =
     """
     parts = docs.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SENTENCE), F.lit(0)).alias("parts"))
     longest = max(sentences, min_words)  # every sentence has a word
-    base = longest + 1  # a run is held as one number, start * base + length
+    base = 2 * longest + 1  # a run is held as one number, start * base + length
     enough = f"run.n >= least({sentences}, size(words)) and run.words >= {min_words}"
 
-    def length(near: str) -> str:
-        return f"""aggregate({near}, struct(0 as n, 0 as words),
+    def length(most: int) -> str:
+        return f"""aggregate(slice(words, i + 1, {most}), struct(0 as n, 0 as words),
             (run, more) -> if({enough}, run, struct(run.n + 1 as n, run.words + more as words)),
             run -> if({enough}, run.n, null))"""
 
     said = F.transform("parts", lambda part: F.trim(F.regexp_replace(part, r"\s+", " ")))
     words = F.transform("said", lambda part: F.size(F.split(part, " ")))
-    onward = F.expr(f"transform(words, (w, i) -> {length(f'slice(words, i + 1, {longest})')})")
-    back = F.expr(f"""transform(words, (w, i) -> {length(
-        f'reverse(slice(words, greatest(i + 2 - {longest}, 1), least(i + 1, {longest})))')})""")
+    # Few sentences nearly always hold enough words.
+    onward = F.expr(f"transform(words, (w, i) -> coalesce({length(min(longest, 5))}, {length(longest)}))")
+    # The shortest run up to a sentence starts where the last run begins that ends before it or there.
     runs = F.expr(f"""
-        array_compact(array_union(transform(onward, (n, i) -> bigint(i) * {base} + n),
-                                  transform(back, (n, i) -> bigint(i + 1 - n) * {base} + n)))""")
+        flatten(transform(onward, (n, i) -> if(n is null, array(), transform(
+            sequence(n, greatest(n, coalesce(get(onward, i + 1) + 1, size(words) - i + 1) - 1)),
+            length -> bigint(i) * {base} + length))))""")
     hashed = F.expr(f"""
         transform(runs, run -> struct(run, xxhash64(array_join(
             slice(said, int(run div {base}) + 1, int(run % {base})), ' ')) as span))""")
@@ -54,13 +55,13 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, min_words: int =
         parts.where("doc_id is not null")
         .select("doc_id", said.alias("said"))
         .select("doc_id", "said", words.alias("words"))
-        .select("doc_id", "said", onward.alias("onward"), back.alias("back"))
+        .select("doc_id", "said", "words", onward.alias("onward"))
         .select("doc_id", "said", runs.alias("runs"))
         .select("doc_id", F.inline(hashed).alias("run", "span")),
         "spans",
     )
     place = F.struct("doc_id", "run")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     covered = (
         spans.join(repeated.select("span", "first"), "span")
         .where(place > F.col("first"))
