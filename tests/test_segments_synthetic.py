@@ -89,3 +89,29 @@ def test_segmentation_error_is_near_the_best_of_random_starts(spark, sf001):
     )
     vectors.unpersist()
     assert ours <= 1.01 * best
+
+
+def test_segment_study_matches_brute_force(spark, sf0001):
+    import numpy as np
+
+    study = {r.k: r for r in jobs.segment_count_study(spark, sf0001).collect()}
+    users = np.array([r.features for r in jobs.user_features(spark, sf0001).collect()])
+    apart = ((users[:, None] - users) ** 2).sum(2)
+    for k, row in study.items():
+        distance = ((users[:, None] - np.array(row.centers)) ** 2).sum(2)
+        own = distance.argmin(1)
+        assert len(row.centers) == k == len(set(own.tolist())) and row.cost == pytest.approx(distance.min(1).sum())
+        assert np.allclose([users[own == c].mean(0) for c in range(k)], row.centers, rtol=1e-6)
+        scores = []
+        for i in range(len(users)):
+            means = [apart[i][own == c].sum() / max((own == c).sum() - (c == own[i]), 1) for c in range(k)]
+            inside, outside = means[own[i]], min(m for c, m in enumerate(means) if c != own[i])
+            scores.append(0 if (own == own[i]).sum() == 1 else (outside - inside) / max(inside, outside))
+        assert row.silhouette == pytest.approx(np.mean(scores), rel=1e-6)
+    assert [k for k in study if study[k].best] == [max(study, key=lambda k: (study[k].silhouette, -k))]
+
+
+def test_saved_segments_are_loaded(spark, sf0001, scratch):
+    jobs.user_segmentation(spark, sf0001, model_dir=scratch)
+    kept = {r.user_id: r.cluster for r in spark.read.parquet(f"{scratch}/assignments").collect()}
+    assert {r.user_id: r.cluster for r in jobs.user_segments(spark, sf0001, model_dir=scratch).collect()} == kept

@@ -229,3 +229,55 @@ def test_relay_sends_a_split_window_once_with_its_whole_sum(spark, sf0001, scrat
     jobs.topic_spend_relay(spark, data, root=root, max_files=1)
     sent = spark.read.json(os.path.join(root, "topics", "shop.spend")).collect()
     assert sorted((r.key, json.loads(r.value)[0]) for r in sent) == [("2026-03-02T09:00:00", 3.0), ("2026-03-02T09:00:30", 4.0)]
+
+
+def test_parts_add_up_and_stay_few():
+    from spendflow.streaming.parts import GROUP, counting_parts
+
+    for batches in (1, GROUP - 1, GROUP, GROUP + 1, 5000):
+        paths = counting_parts("f", batches)
+        held = sum(GROUP ** int(path.split("=")[1].split("/")[0]) for path in paths)
+        assert held == batches and len(set(paths)) == len(paths) <= 4 * GROUP
+    assert counting_parts("f", 0) == []
+
+
+def test_finished_windows_are_the_same_in_portions_with_a_restart(spark, scratch):
+    """Made-up rows in order of arrival, one file for every few."""
+    import datetime as dt
+    import random
+
+    draw, start = random.Random(2), dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(360):
+        at = start + dt.timedelta(seconds=i)
+        late = draw.choice([0, 1, 5, 61, 64, 300])
+        rows.append((i, draw.choice(["北京", "上海", None]), draw.choice([1.0, 2.5, None]),
+                     None if i % 50 == 7 else at - dt.timedelta(seconds=late), at))
+    expected = {}
+    for i, city, amount, ts, at in rows:
+        if ts is not None:
+            window = ts - dt.timedelta(seconds=ts.second % 2)
+            if at <= window + dt.timedelta(seconds=62) < rows[-1][4]:
+                n, total = expected.get(window, (0, 0))
+                expected[window] = (n + 1, total + (amount or 0) * (city == "北京"))
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "slot_layouts.parquet"), f"{scratch}/slot_layouts.parquet")
+    schema = "batch_id int, city string, amount double, ts timestamp, arrived_at timestamp"
+
+    def deliver(portions):
+        for i in portions:
+            frame = spark.createDataFrame(rows[i * 20 : i * 20 + 20], schema).selectExpr(
+                "batch_id", "city", "cast(amount as decimal(18,2)) amount", "ts", "arrived_at",
+                "string(null) gender", "string(null) payment", "string(null) goods_type")
+            frame.coalesce(1).write.mode("append").parquet(f"{scratch}/txn_records.parquet")
+
+    deliver(range(10))
+    jobs.publish_finished_windows(spark, scratch, f"{scratch}/state", max_files=1)
+    deliver(range(10, 18))
+    got = jobs.publish_finished_windows(spark, scratch, f"{scratch}/state", max_files=1).collect()
+    assert len(got) == len(expected)
+    assert {r.window_start: (r.rows, json.loads(r.value)[0]) for r in got} == expected
+
+
+@pytest.mark.parametrize("name", ["stream_topic_health"])
+def test_topic_health_matches_reference_sql(spark, sf001, name):
+    assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, name)
