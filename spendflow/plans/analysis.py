@@ -9,6 +9,7 @@
   (lost batches), redelivered batches and batch-size extremes.
 * ``hourly_active_users`` -- exact distinct shoppers per arrival hour.
 * ``repeat_shoppers`` -- per day, shoppers seen before and their spend.
+* ``spend_forecast`` -- each city's spend per hour of the next day.
 * ``payment_shift`` -- users whose preferred payment method changed in a week.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.money import sum_money
 from spendflow.functions.times import utc_hour
+from spendflow.operators.forecast import hourly_forecast
 from spendflow.operators.spend import producer_of
 from spendflow.schema import TOTAL
 from spendflow.sources.tables import transactions
@@ -151,3 +153,8 @@ def payment_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return halves.select("user_id", _date(F.col("_week")).alias("week"), "first_payment", "second_payment",
                          (F.col("first_payment") != F.col("second_payment")).alias("changed"))
+
+
+def spend_forecast(spark: SparkSession, base_dir: str, days_back: int = 7) -> DataFrame:
+    """Each city's spend for every hour of the next day, and what such forecasts would have been on past days."""
+    return hourly_forecast(transactions(spark, base_dir), days_back)
