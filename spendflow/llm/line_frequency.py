@@ -40,17 +40,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
             slice(transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2))),
                   1, greatest(size(_words) - 2, 0))"""),
     })
-    windows = measured.withColumn("_sorted", F.sort_array("_windows"))
-    windows = windows.withColumn("_twice", F.expr("""
-        array_distinct(array_compact(zip_with(_sorted, slice(_sorted, 2, greatest(size(_sorted) - 1, 0)),
-                                              (a, b) -> if(a = b, a, null))))"""))
+    # Equal windows are neighbours once sorted; each covers its three words, or those up to the next one.
+    placed = measured.withColumn("_sorted", F.expr("sort_array(transform(_windows, (w, i) -> struct(w, i)))"))
+    placed = placed.withColumn("_places", F.expr("""
+        sort_array(array_compact(transform(_sorted, (s, k) ->
+            if(s.w = get(_sorted, k - 1).w or s.w = get(_sorted, k + 1).w, s.i, null))))"""))
     repeated = F.expr("""
-        if(size(_twice) = 0, 0, size(array_distinct(flatten(
-            filter(transform(_windows, (w, i) -> if(array_contains(_twice, w), array(i, i + 1, i + 2), null)),
-                   covered -> covered is not null)))))""")
-    return windows.withColumn("n_repeat_words", repeated.cast("long")).drop(
-        "_words", "_lines", "_windows", "_sorted", "_twice"
-    )
+        aggregate(transform(_places, (p, k) -> least(3, get(_places, k + 1) - p)), 0L, (total, n) -> total + n)""")
+    return placed.withColumn("n_repeat_words", repeated).drop("_words", "_lines", "_windows", "_sorted", "_places")
 
 
 def source_lines(docs: DataFrame) -> DataFrame:
@@ -107,12 +104,13 @@ def quality(docs: DataFrame, min_words: int = 50, max_repeat: float = 0.5, max_l
     measures = text_measures(docs.select("doc_id", "text"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat * F.col("n_words"))
     lost = F.coalesce("lost_words", F.lit(0)).cast("long")
-    lines = F.split("text", "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda at: F.get(lines, at))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "gone")
+    left = F.transform(stay, lambda at: F.get("_lines", at))
     return (
         measures.join(judge_lines(docs), "doc_id", "left")
+        .withColumn("_lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
         .withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
                       "lost_words": lost, "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= max_lost * F.col("n_words")))
-        .drop("gone")
+        .drop("gone", "_lines")
     )
