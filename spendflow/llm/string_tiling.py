@@ -25,6 +25,9 @@ PORTION_BYTES = 4 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that belong to words: digits, letters, and all of other scripts.
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: First and last characters of scripts written without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = (("\u0e00", "\u0eff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3000", "\u9fff"),
+            ("\uf900", "\ufaff"), ("\U00020000", "\U0003ffff"))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -37,13 +40,32 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(max(0, n - 1), base)), dtype=np.uint64)[:n]
 
 
+def unspaced(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces start and end in UTF-8 bytes."""
+    starts = np.flatnonzero(letters >= 0xE0)
+    width = np.where(letters[starts] >= 0xF0, 4, 3)
+    code = np.zeros(len(starts), np.uint32)
+    for k in range(4):  # the bytes as one number, which orders as the characters do
+        code = code << np.uint32(8) | np.where(k < width, letters[np.minimum(starts + k, len(letters) - 1)], 0).astype(np.uint32)
+    own = np.zeros(len(starts), bool)
+    for pair in UNSPACED:
+        low, high = (int.from_bytes(letter.encode().ljust(4, b"\0")) for letter in pair)
+        own |= (code >= low) & (code <= high)
+    return starts[own], (starts + width)[own]
+
+
 def words_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of all lower-cased texts, and the number of words of each text."""
+    """A hash of every word of all lower-cased texts, and the number of words of each text.
+
+    In scripts written without spaces each character is a word.
+    """
     letters, offsets = utf8(pc.utf8_lower(texts))
     inside = np.append(WORD_BYTE[letters], False)
     before = np.append(False, inside[:-1])
     first = np.zeros(len(inside), bool)
     first[offsets] = True  # words end with their text
+    for edges in unspaced(letters):
+        first[edges] = True
     starts = np.flatnonzero(inside & (first | ~before))
     ends = np.flatnonzero(before & (first | ~inside))
     # Each word's polynomial hash as a difference of running sums, divided by the power at its start.
@@ -81,23 +103,26 @@ def tiles(a: np.ndarray, b: np.ndarray, shortest: int) -> list[tuple[int, int, i
         last = len(power) - 1
         return at, (sums[side][at + length] - sums[side][at]) * power[last - at]
 
-    def matches(length: int) -> list[tuple[int, int]]:
+    def matches(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Starts in ``b`` of shared runs, and for each the range of its starts in ``a`` (the last array)."""
         (at_a, in_a), (at_b, in_b) = windows(0, length), windows(1, length)
-        shared = np.isin(in_b, in_a)
-        if not shared.any():
-            return []
+        own = np.isin(in_a, in_b)
+        at_a, in_a = at_a[own], in_a[own]
         order = np.argsort(in_a, kind="stable")
-        found = []
-        for start, key in zip(at_b[shared].tolist(), in_b[shared]):
-            first, end = np.searchsorted(in_a[order], key), np.searchsorted(in_a[order], key, side="right")
-            found += [(x, start) for x in at_a[order[first:end]].tolist()
-                      if (a[x : x + length] == b[start : start + length]).all()]
-        return found
+        at_a, in_a = at_a[order], in_a[order]
+        first, end = np.searchsorted(in_a, in_b), np.searchsorted(in_a, in_b, side="right")
+        for k in np.flatnonzero(first < end):  # one true match is enough
+            if same(at_a[first[k]], at_b[k], length):
+                return at_b[k:], first[k:], end[k:], at_a
+        return None
+
+    def same(x: int, y: int, length: int) -> bool:
+        return bool((a[x : x + length] == b[y : y + length]).all())
 
     result: list[tuple[int, int, int]] = []
     high = min(len(a), len(b))
     while high >= shortest:
-        low, longest, best = shortest, 0, []
+        low, longest, best = shortest, 0, None
         while low <= high:  # a match of some length holds matches of every shorter one
             middle = (low + high) // 2
             found = matches(middle)
@@ -107,16 +132,25 @@ def tiles(a: np.ndarray, b: np.ndarray, shortest: int) -> list[tuple[int, int, i
                 high = middle - 1
         if not best:
             break
-        for x, y in best:
-            if free[0][x : x + longest].all() and free[1][y : y + longest].all():
+        # No tile is shorter than these runs, so a run is free if both its ends are.
+        *runs, at_a = best
+        tried: dict[int, int] = {}  # how far the starts of a run in ``a`` are used up
+        for y, first, end in zip(*(side.tolist() for side in runs)):
+            if first == end or not (free[1][y] and free[1][y + longest - 1]):
+                continue
+            k = tried.get(first, first)
+            while k < end and not (free[0][at_a[k]] and free[0][at_a[k] + longest - 1]):
+                k += 1
+            tried[first] = k
+            if k < end and same(x := int(at_a[k]), y, longest):
                 free[0][x : x + longest] = free[1][y : y + longest] = False
                 result.append((x, y, longest))
-        high = longest
+        high = longest - 1
     return result
 
 
 def word_lists(table: DataFrame, key: str, shortest: int, held: object = None) -> DataFrame:
-    """``key``, ``words`` (hashes) and ``seeds`` (hashes of runs of ``shortest`` words).
+    """``key``, ``words`` (hashes) and ``seeds`` (hashes of runs of ``shortest`` words, or of a shorter whole text).
 
     With ``held``, a broadcast filter, only seeds that pass it, and only texts with such a seed.
     """
@@ -127,11 +161,16 @@ def word_lists(table: DataFrame, key: str, shortest: int, held: object = None) -
             text, at = run_positions(counts)
             seeds = run_hashes(words, shortest)
             whole = at[: len(seeds)] + shortest <= counts[text[: len(seeds)]]
-            if held is not None:
-                whole &= may_hold(held.value, seeds)
             seeds, seed_text = seeds[whole], text[: len(seeds)][whole]
-            own = np.bincount(seed_text, minlength=len(counts))
             ends = np.append(0, np.cumsum(counts))
+            short = np.flatnonzero((counts > 0) & (counts < shortest))
+            place = np.searchsorted(seed_text, short)
+            seeds = np.insert(seeds, place, [run_hashes(words[ends[k] : ends[k + 1]], counts[k])[0] for k in short])
+            seed_text = np.insert(seed_text, place, short)
+            if held is not None:
+                known = may_hold(held.value, seeds)
+                seeds, seed_text = seeds[known], seed_text[known]
+            own = np.bincount(seed_text, minlength=len(counts))
             seed_ends = np.append(0, np.cumsum(own))
             for row in np.flatnonzero(own) if held is not None else range(len(counts)):
                 yield pa.RecordBatch.from_arrays([
@@ -183,8 +222,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverag
     of at least ``shortest`` words; pairs below the limit are left out.
     ``tiles`` lists the runs as (start in the document, start in the item,
     length), in words.  Case, white space and ASCII punctuation don't count.
-    Null and empty texts hold nothing, and items of fewer than ``shortest``
-    words are never found.
+    Null and empty texts hold nothing.  A few words in a row stand in many texts
+    by chance, so an item of fewer than ``shortest`` words is found only in
+    documents that hold nothing else.  Rows that repeat an item count once;
+    rows that repeat a ``doc_id`` are judged one by one.
     """
     items = saved(word_lists(benchmark.where("item_id is not null").distinct(), "item_id", shortest), "items")
     held = docs.sparkSession.sparkContext.broadcast(seed_filter(items))
@@ -197,7 +238,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, coverag
             rows = []
             for row in range(batch.num_rows):
                 a, b = (np.asarray(batch.column(c)[row].values).view(np.uint64) for c in ("words", "item_words"))
-                marked = tiles(a, b, shortest)
+                marked = tiles(a, b, min(shortest, len(b)))
                 rows.append((sum(length for _, _, length in marked) / len(b), marked))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("item_id"), pa.array([share for share, _ in rows], pa.float64()),
