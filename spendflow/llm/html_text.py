@@ -14,8 +14,10 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Attributes up to the end of their tag.  Quotes count only after an equals sign.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+"""
+#: Markup.  What is left open ends with the page, so nothing is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|title|textarea|select|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<([/!?]?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(script|style|template|noscript|svg|title|textarea|select|iframe|object)\b{ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+    rf"|<([/!?]?)([a-zA-Z][\w:-]*+)({ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
+#: Numbered character references; eight digits are more than any character has.
+NUMBERED = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 #: Elements within a line of text; all others begin a new block.
@@ -42,29 +49,55 @@ SIBLINGS = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 32, 24
 INPUT_SIZE = PATH_SIZE + WORD_SIZE + 3
 PAGES_AT_ONCE = 128
+#: Blocks that the network reads together, filled-up places included; a longer page is read alone.
+BLOCKS_AT_ONCE = 1 << 16
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, float]]:
+class Path(NamedTuple):
+    """Names, classes and ids of the elements around a block: their slots as bits, and the innermost name."""
+
+    slots: int = 0
+    leaf: str = ""
+
+
+@lru_cache(maxsize=1 << 14)
+def name_slots(name: str) -> int:
+    """Two slots for each name in a path."""
+    code = zlib.crc32(name.encode())
+    return 1 << code % PATH_SIZE | 1 << (code >> 12) % PATH_SIZE
+
+
+def blocks(page: str | None) -> Iterator[tuple[Path, str, float]]:
     """Path, text and share of linked text of every leaf block with text.
 
-    The path has the names, classes and ids of the open elements.  Character
-    references are decoded and white space becomes one space.  Comments,
-    scripts, styles and other unseen parts are left out.
+    Character references are decoded and white space becomes one space.
+    Comments, scripts, styles and other unseen parts are left out, and so is a
+    tag that the page's end cuts off.  Time grows with the page's length, however
+    deep or broken its markup is.
     """
     page = page or ""
-    path: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, Path]] = [("", Path())]
+    times_open: Counter[str] = Counter()
     held: list[str] = []
     linked = place = 0
 
-    def finish() -> Iterator[tuple[tuple[str, ...], str, float]]:
-        text = " ".join(html.unescape("".join(held)).split())
+    def close() -> str:
+        name = open_tags.pop()[0]
+        times_open[name] -= 1
+        return name
+
+    def finish() -> Iterator[tuple[Path, str, float]]:
+        text = "".join(held)
+        if "&#" in text:
+            text = NUMBERED.sub(r"&#\1", text)  # Python refuses very long numbers
+        text = " ".join(html.unescape(text).split())
         if text:
-            yield tuple(name for _, names in path for name in names), text, min(1.0, linked / len(text))
+            yield open_tags[-1][1], text, min(1.0, linked / len(text))
 
     for token in TOKEN.finditer(page):
         text = page[place : token.start()]
         held.append(text)
-        linked += len(text) if any(tag == "a" for tag, _ in path[-4:]) else 0
+        linked += len(text) if any(tag == "a" for tag, _ in open_tags[-4:]) else 0
         place = token.end()
         name = (token[3] or "").lower()
         if not name or token[2] in ("!", "?"):
@@ -73,37 +106,37 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, float]]:
             yield from finish()
             held, linked = [], 0
         if token[2] == "/":
-            for depth in range(len(path) - 1, -1, -1):
-                if path[depth][0] == name:
-                    del path[depth:]
-                    break
+            while times_open[name] and close() != name:
+                pass
             continue
         if name in VOID or token[4].endswith("/"):
             continue
         if name not in INLINE:
-            while path and path[-1][0] in INLINE:  # left open by mistake
-                path.pop()
-        if path and path[-1][0] in SIBLINGS.get(name, ()):
-            path.pop()
-        words = (word for found in NAMES.findall(token[4]) for word in WORD.findall("".join(found).lower()))
-        path.append((name, (name, *("." + word for word in words))))
+            while open_tags[-1][0] in INLINE:  # left open by mistake
+                close()
+        if open_tags[-1][0] in SIBLINGS.get(name, ()):
+            close()
+        slots, leaf = open_tags[-1][1].slots | name_slots(name), name
+        for found in NAMES.findall(token[4]):
+            for word in WORD.findall("".join(found).lower()):
+                leaf = "." + word
+                slots |= name_slots(leaf)
+        open_tags.append((name, Path(slots, leaf)))
+        times_open[name] += 1
     held.append(page[place:])
     yield from finish()
 
 
 @lru_cache(maxsize=1 << 14)
-def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Two slots for each name in the path, one for the innermost name."""
-    vector = np.zeros(PATH_SIZE, np.float32)
-    for name in path:
-        code = zlib.crc32(name.encode())
-        vector[code % PATH_SIZE] = vector[(code >> 12) % PATH_SIZE] = 1
-    if path:
-        vector[zlib.crc32(b"leaf " + path[-1].encode()) % PATH_SIZE] += 0.5
+def path_vector(path: Path) -> np.ndarray:
+    """The path's slots, and one for its innermost name."""
+    vector = np.array([path.slots >> slot & 1 for slot in range(PATH_SIZE)], np.float32)
+    if path.leaf:
+        vector[zlib.crc32(b"leaf " + path.leaf.encode()) % PATH_SIZE] += 0.5
     return vector
 
 
-def vector(path: tuple[str, ...], text: str, linked: float) -> np.ndarray:
+def vector(path: Path, text: str, linked: float) -> np.ndarray:
     """Network input of a block."""
     words = text.encode().split()
     slots = np.bincount([zlib.crc32(word) % WORD_SIZE for word in words], minlength=WORD_SIZE) / len(words)
@@ -170,8 +203,10 @@ class BlockLabeller:
         """For each page, which of its blocks belong to the article."""
         result: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted(range(len(pages)), key=lambda k: len(pages[k]))
-        for first in range(0, len(order), PAGES_AT_ONCE):
-            part = order[first : first + PAGES_AT_ONCE]
+        while order:
+            longest = len(pages[order[-1]])
+            at_once = max(1, min(PAGES_AT_ONCE, BLOCKS_AT_ONCE // max(1, longest)))
+            part, order = order[-at_once:], order[:-at_once]
             odds, _, _ = self.read([pages[k] for k in part])
             for column, k in enumerate(part):
                 result[k] = odds[: len(pages[k]), column] > 0
@@ -326,7 +361,8 @@ def extract(pages: DataFrame, model: BlockLabeller) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the article of every whole page.
 
     Blocks stand in page order, one a line.  A null or empty page, and one
-    without an article, has an empty text.
+    without an article, has an empty text.  Rows that repeat an id are read one
+    by one.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
