@@ -41,7 +41,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
                   1, greatest(size(_words) - 2, 0))"""),
     })
     # Equal windows are neighbours once sorted; each covers its three words, or those up to the next one.
-    placed = measured.withColumn("_sorted", F.expr("sort_array(transform(_windows, (w, i) -> struct(w, i)))"))
+    # Most texts repeat none and need no sort.
+    placed = measured.withColumn("_sorted", F.expr("""
+        if(size(array_distinct(_windows)) = size(_windows), array(),
+           sort_array(transform(_windows, (w, i) -> struct(w, i))))"""))
     placed = placed.withColumn("_places", F.expr("""
         sort_array(array_compact(transform(_sorted, (s, k) ->
             if(s.w = get(_sorted, k - 1).w or s.w = get(_sorted, k + 1).w, s.i, null))))"""))
