@@ -188,3 +188,8 @@ def compact_archive(spark: SparkSession, base_dir: str, root: str | None = None)
     files = archive_files(spark, base_dir)
     arc.unreadable_raw_files(files).write.mode("overwrite").parquet(f"{root}/unreadable")
     return arc.compact_raw_zone(files, root)
+
+
+def erase_shopper(spark: SparkSession, base_dir: str, user_id: str | None = None, root: str | None = None) -> DataFrame:
+    """Write the archive without one shopper's records (by default the one with the most); list the changed files."""
+    return arc.erase_shopper(archive_files(spark, base_dir), root or run_folder(spark, "erased"), user_id)

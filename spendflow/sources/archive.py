@@ -10,6 +10,11 @@ rows, other batches are kept, and a retried task never duplicates rows.
 
 from __future__ import annotations
 
+import json
+import re
+import string
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ STAT_ZONES = ("raw_data", "processed", "warehouse", "analytics")
 """Zones whose size is reported; checkpoint data is bookkeeping."""
 
 RAW_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+BETWEEN_ITEMS = re.compile(r"[\s,]*")
+ITEM = json.JSONDecoder(parse_int=str, parse_float=str, strict=False)
 
 
 def zone_path(root: str, zone: str) -> str:
@@ -142,14 +149,15 @@ def _raw_field(e: Column, key: str) -> Column:
     return F.try_variant_get(e, f"$.{key}", "string")
 
 
+def is_raw_json() -> Column:
+    """Whether a file, by its ``zone`` and ``name``, should hold a raw batch."""
+    name = F.col("name")
+    return (F.col("zone") == "raw_data") & name.endswith(".json") & ~name.startswith("_") & ~name.startswith(".")
+
+
 def parsed_raw_files(files: DataFrame) -> DataFrame:
     """Raw-zone JSON files with ``_elements`` (null when unreadable)."""
-    raw = with_zone(files).where(
-        (F.col("zone") == "raw_data")
-        & F.col("name").endswith(".json")
-        & ~F.col("name").startswith("_")
-        & ~F.col("name").startswith(".")
-    )
+    raw = with_zone(files).where(is_raw_json())
     doc = whole_document(files, F.col("content").cast("string"))
     elements = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     all_objects = F.forall(F.col("_elements"), is_object)
@@ -218,6 +226,58 @@ def compact_raw_zone(files: DataFrame, root: str) -> DataFrame:
     ).join(counts, "day", "left").select("day", "files", F.coalesce("records", F.lit(0)).alias("records"), "source_bytes")
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def without_items(document: bytes, gone: Iterable[int]) -> bytes:
+    """A JSON array without the items at the places ``gone``; the others keep their bytes."""
+    text, gone = document.decode("utf-8", "surrogateescape"), set(gone)
+    at, place, kept = text.index("[") + 1, 0, []
+    while text[at := BETWEEN_ITEMS.match(text, at).end()] != "]":
+        _, end = ITEM.raw_decode(text, at)
+        if place not in gone:
+            kept.append(text[at:end])
+        at, place = end, place + 1
+    return ("[" + ",\n".join(kept) + "]").encode("utf-8", "surrogateescape")
+
+
+def erase_shopper(files: DataFrame, root: str, user_id: str | None = None) -> DataFrame:
+    """Write the archive without one shopper's records to ``root``/files; describe the files that held any.
+
+    Ids compare without regard to ASCII case; by default the shopper with the most
+    records goes.  Other records keep their bytes and order, other files all
+    of theirs, and every file its time, which orders the archive.  A file left without
+    records holds an empty array.  Raw files that cannot be read but name the
+    shopper are listed in ``root``/unreadable, for somebody to look at.
+
+    The new archive is complete once this returns; until then the old one is
+    untouched.  Its owner deletes the old one, since this never deletes what it was given.
+    Returns ``path``, ``removed`` and ``remaining`` records.
+    """
+    if user_id is None:
+        ids = load_raw_files(files).select(ascii_lower(F.col("user_id")).alias("id")).where("id is not null")
+        most = ids.groupBy("id").count().orderBy(F.desc("count"), "id").first()
+        user_id = most.id if most else None
+    wanted = ascii_lower(F.lit(user_id).cast("string"))
+    cut = F.udf(lambda document, gone: document and without_items(document, gone), "binary", useArrow=True)
+    parsed = parsed_raw_files(files)
+    named = F.contains(ascii_lower(F.col("content").cast("string")), wanted)
+    parsed.select(keep_if(~F.col("_readable") & named, F.col("path"))).write.parquet(f"{root}/unreadable")
+
+    places = F.transform("_elements", lambda e, at: F.when(ascii_lower(_raw_field(e, "user_id")) == wanted, at))
+    raw = parsed.select(
+        "path", "modified_at", "content", F.when(F.col("_readable"), F.array_compact(places)).alias("_gone"),
+        F.size("_elements").cast("long").alias("_records"))
+    raw = raw.withColumn("removed", F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long"))
+    raw = raw.withColumn("remaining", F.col("_records") - F.col("removed"))
+    rewritten = raw.withColumn("content", F.coalesce(cut(F.when(F.col("removed") > 0, F.col("content")), "_gone"), "content"))
+    others = with_zone(files).where(~is_raw_json()).select("path", "modified_at", "content")
+    whole = rewritten.drop("_gone", "_records").unionByName(others, allowMissingColumns=True)
+    whole.withColumn("length", F.octet_length("content").cast("long")).write.parquet(f"{root}/files")
+    return files.sparkSession.read.parquet(f"{root}/files").where("removed > 0").select("path", "removed", "remaining")
+
+
 FIGURES = ("total_amount", "avg_amount", "count")
 
 

@@ -7,7 +7,8 @@ from spendflow.sources import archive as arc
 from spendflow.sources.tables import archive_files, transactions
 from tests.compare import assert_matches_sql
 
-NAMES = ["list_archive", "storage_stats", "system_overview", "archive_scan_load", "recent_analytics_report"]
+NAMES = ["list_archive", "storage_stats", "system_overview", "archive_scan_load", "recent_analytics_report",
+         "erase_shopper"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -130,3 +131,29 @@ def test_stored_reports_read_back(spark, scratch):
     assert (city.position, city.member, str(city.total_amount), city["count"], city.users) == (1, "x", "1.01", 2, None)
     assert (overview.member, overview["count"], overview.users, overview.cities) == (None, 5, 3, 1)
     assert str(city.reported_at) == "2026-03-02 10:00:00"
+
+
+def test_erasing_a_shopper_leaves_all_else_as_it_was(spark, scratch):
+    """Made-up archive files."""
+    from spendflow.sources.archive import erase_shopper
+
+    other = '{"b": 1.50, "a": [1e400, "],{é"],\n "user_id": "Bo", "a": 2}'
+    raw = {
+        "a.json": f'[\n {{"user_id": "AL", "amount": 1}} , {other},{{"user_id":"al"}}, {{"x": {{"user_id": "al"}}}}]',
+        "b.json": '[{"user_id": "Al"}]', "c.json": f"[ {other} ]", "d.json": '[{"user_id": "aL"}, {"cut', "e.json": "[]",
+        "f.json": "", "_g.json": '[{"user_id": "al"}]',
+    }
+    files = {f"file:/r/n/raw_data/{k}": v for k, v in raw.items()} | {"file:/r/n/analytics/h.json": '{"al": 1}'}
+    table = spark.createDataFrame(list(files.items()), "path string, text string").selectExpr(
+        "path", "timestamp '2026-03-02 10:00:00' AS modified_at", "cast(text AS binary) AS content", "0L AS length")
+    rows = {r.path[-6:]: (r.removed, r.remaining) for r in erase_shopper(table, f"{scratch}/one").collect()}
+    assert rows == {"a.json": (2, 2), "b.json": (1, 0)}
+    assert [r.path[-6:] for r in spark.read.parquet(f"{scratch}/one/unreadable").collect()] == ["d.json"]
+    after = spark.read.parquet(f"{scratch}/one/files")
+    got = {r.path: bytes(r.content).decode() for r in after.collect()}
+    changed = {"file:/r/n/raw_data/a.json": f'[{other},\n{{"x": {{"user_id": "al"}}}}]', "file:/r/n/raw_data/b.json": "[]"}
+    assert got == files | changed
+    assert erase_shopper(after, f"{scratch}/two", "AL").count() == 0
+    again = {r.path: bytes(r.content).decode() for r in spark.read.parquet(f"{scratch}/two/files").collect()}
+    assert again == got
+    assert erase_shopper(table.where("false"), f"{scratch}/none").count() == 0
