@@ -255,3 +255,19 @@ def test_empty_tables(nothing):
     assert string_tiling.find_items(nothing, items).count() == 0
     records = token_records.write_records(nothing, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert token_records.read_records(records).count() == 0
+
+
+def test_sorted_suffixes_take_five_bytes_each_and_find_first_holders(monkeypatch):
+    """Made-up pieces of few letters, so that many windows repeat."""
+    written = []
+    write = suffix_array.ColumnFiles.write
+    monkeypatch.setattr(suffix_array.ColumnFiles, "write", lambda self, *columns: (
+        written.append(sum(column.nbytes for column in columns) / len(columns[0])), write(self, *columns)))
+    passages = ["ab" * 40, "abcd" * 20, "b" * 60, "xy" + "ab" * 30 + "z", "ab" * 40]
+    docs = np.array([7, 3, 5, 4, 2])
+    lengths = np.array([len(text) for text in passages])
+    letters = np.frombuffer("".join(passages).encode(), np.uint8)
+    got = suffix_array.first_holders(letters, np.cumsum(lengths) - lengths, lengths, docs)
+    windows = [(text[at : at + 50], doc) for text, doc in zip(passages, docs) for at in range(len(text) - 49)]
+    assert got.tolist() == [min(doc for other, doc in windows if other == window) for window, _ in windows]
+    assert max(written) <= 5
