@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents
+from spendflow.sources.tables import tasks_for
+
+ROWS_PER_TASK = 500_000
+"""Rows that a task sorts by user, once for each order."""
 
 
 def prefix_orders(names: Sequence[str]) -> list[tuple[str, ...]]:
@@ -34,27 +39,50 @@ def cube(records: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     combination, and each is marked with the subsets for which it is the first of
     its user with these values.  Marks add up like counts, so only the few full
     combinations are copied into the subsets, not rows.
+
+    The subsets are taken in turn by their first dimension, and a user's rows are
+    dealt out by its value, so a very busy user is not one task.  Then the rows are
+    reduced to what they are without that dimension.
     """
     names = list(dimensions)
-    rows = records.select(*[value.alias(name) for name, value in dimensions.items()], "user_id", cents(F.col("amount")).alias("cents"))
-    per_user = rows.groupBy(*names, "user_id").agg(F.sum("cents").alias("cents"), F.count("*").alias("count"))
-    marks = {frozenset(): "users_0"}
-    by_user = Window.partitionBy("user_id")
-    per_user = per_user.withColumn("users_0", F.row_number().over(by_user.orderBy(*names)) == 1)
-    for order in prefix_orders(names):
-        starts = [order[:size] for size in range(1, len(order) + 1) if frozenset(order[:size]) not in marks]
-        marks |= {frozenset(start): f"users_{len(marks) + i}" for i, start in enumerate(starts)}
-        # The user's first row with these values: the one before it, in this order, has others.
-        before = {start: F.lag(F.struct(*start)).over(by_user.orderBy(*order)) for start in starts}
-        per_user = per_user.select("*", *[
-            (~F.struct(*start).eqNullSafe(row)).alias(marks[frozenset(start)]) for start, row in before.items()])
+    tasks = tasks_for(records, ROWS_PER_TASK)
     known = F.col("user_id").isNotNull()
-    full = per_user.groupBy(*names).agg(
-        F.sum("cents").alias("cents"), F.sum("count").alias("count"),
-        *[F.count_if(known & F.col(mark)).alias(mark) for mark in marks.values()])
-    subsets = [F.struct(
-        F.lit(",".join(name for name in names if name in subset)).alias("dims"),
-        *[F.when(F.lit(name in subset), F.col(name)).alias(name) for name in names],
-        F.col(mark).alias("users")) for subset, mark in marks.items()]
-    return full.select("cents", "count", F.inline(F.array(*subsets))).groupBy("dims", *names).agg(
+    rows = records.select(
+        *[value.alias(name) for name, value in dimensions.items()], "user_id", cents(F.col("amount")).alias("cents"),
+        F.lit(1).alias("count"))
+    absent = {name: F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in names}
+    counted = []
+    for place, first in enumerate(names):
+        others = names[place + 1 :]
+        rows = rows.groupBy(first, *others, "user_id").agg(F.sum("cents").alias("cents"), F.sum("count").alias("count"))
+        marked, marks = first_of_user(rows.repartition(tasks, "user_id", first), first, others)
+        full = marked.groupBy(first, *others).agg(
+            F.sum("cents").alias("cents"), F.sum("count").alias("count"),
+            *[F.count_if(known & (F.col("marks").bitwiseAND(1 << bit) != 0)).alias(f"users_{bit}") for bit in marks.values()])
+        subsets = [F.struct(
+            F.lit(",".join(name for name in names if name == first or name in subset)).alias("dims"),
+            *[F.col(name) if name == first or name in subset else absent[name] for name in names],
+            F.col(f"users_{bit}").alias("users")) for subset, bit in marks.items()]
+        counted.append(full.select("cents", "count", F.inline(F.array(*subsets))))
+    users = rows.groupBy("user_id").agg(F.sum("cents").alias("cents"), F.sum("count").alias("count"))
+    counted.append(users.select("cents", "count", F.lit("").alias("dims"), *absent.values(), known.cast("long").alias("users")))
+    return reduce(DataFrame.unionByName, counted).groupBy("dims", *names).agg(
         from_cents(F.sum("cents")).alias("total_amount"), F.sum("count").alias("count"), F.sum("users").alias("users"))
+
+
+def first_of_user(rows: DataFrame, first: str, others: Sequence[str]) -> tuple[DataFrame, dict[frozenset[str], int]]:
+    """Add ``marks``: a bit for each subset of ``others`` for which a row is its user's first with these values and ``first``."""
+    marks = {frozenset(): 0}
+    by_user = Window.partitionBy("user_id", first)
+    is_first = F.row_number().over(by_user.orderBy(*(others or [first]))) == 1
+    rows = rows.withColumn("marks", is_first.cast("long"))
+    for order in prefix_orders(others):
+        starts = [order[:size] for size in range(1, len(order) + 1) if frozenset(order[:size]) not in marks]
+        added = F.col("marks")
+        for start in starts:
+            bit = marks[frozenset(start)] = len(marks)
+            # The user's row before this one, in this order, has other values.
+            before = F.lag(F.struct(*start)).over(by_user.orderBy(*order))
+            added += F.when(F.struct(*start).eqNullSafe(before), 0).otherwise(1 << bit)
+        rows = rows.withColumn("marks", added)
+    return rows, marks

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from spendflow.operators.cube import prefix_orders
@@ -14,3 +16,9 @@ def test_every_subset_starts_an_order():
     orders = prefix_orders("abcde")
     starts = {frozenset(order[:size]) for order in orders for size in range(1, 6)}
     assert len(starts) == 31 and len(orders) <= 12 and all(len(set(order)) == len(order) for order in orders)
+
+
+def test_busy_shopper_is_dealt_to_many_tasks(spark, sf0001):
+    plan = jobs.spend_cube(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Window \[.*\], \[(user_id#[^\]]*)\]", plan)
+    assert keys and all("," in key for key in keys)
