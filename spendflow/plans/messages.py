@@ -58,9 +58,8 @@ def publish_transactions(spark: SparkSession, base_dir: str, root: str | None =
                          bootstrap_servers: str | None = None) -> DataFrame:
     """Publish each batch of the flat table to the transaction topic, once per ``root``."""
     encoded = msg.encode_batches(transactions(spark, base_dir))
-    publish_new(encoded, "batch_id", root or run_folder(spark, "publish"), TRANSACTION_TOPIC,
-                bootstrap_servers=bootstrap_servers)
-    return encoded
+    return publish_new(encoded, "batch_id", root or run_folder(spark, "publish"), TRANSACTION_TOPIC,
+                       bootstrap_servers=bootstrap_servers)
 
 
 def append_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:

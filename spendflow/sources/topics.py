@@ -2,7 +2,7 @@
 
 With ``bootstrap_servers`` a DataFrame of ``key``/``value`` rows goes to
 Kafka through Spark's Kafka sink (the ``spark-sql-kafka`` package must be
-on the classpath).  Without one, the topic is a folder of JSON-lines files
+on the classpath).  Without one, the topic is a folder of gzipped JSON-lines files
 with the same ``key``/``value`` columns -- handy for tests and for
 deployments that land topics on shared storage.
 """
@@ -44,9 +44,9 @@ def publish(
         raise ValueError("either bootstrap_servers or folder is required")
     target = f"{folder.rstrip('/')}/{topic}"
     if part is None:
-        out.write.mode("append").json(target)
+        out.write.mode("append").json(target, compression="gzip")
     else:
-        out.write.mode("overwrite").json(f"{target}/part={part}")
+        out.write.mode("overwrite").json(f"{target}/part={part}", compression="gzip")
 
 
 def publish_new(
@@ -56,23 +56,28 @@ def publish_new(
     topic: str,
     key: Column | None = None,
     bootstrap_servers: str | None = None,
-) -> None:
+) -> DataFrame:
     """Publish the rows whose id no earlier call with the same ``root`` has sent.
 
     What is about to be sent is written down first, under the number of the
     sending; in a folder topic (``root``/topics) a sending that was cut short is
     replaced by the next call.  With Kafka its messages may arrive twice.
+
+    Returns the rows of ``df``.  Those sent now are read from what was written
+    down, not computed again.
     """
     spark = df.sparkSession
-    log, done, number = f"{root}/sendings", f"{root}/sent", 0
+    log, done, number, earlier = f"{root}/sendings", f"{root}/sent", 0, None
     if path_exists(spark, done):
         sent = spark.read.parquet(done)
         number = sent.agg(F.max("sending")).first()[0] + 1
-        df = df.join(sent.select(id_column), id_column, "left_anti")
+        sent = sent.where(F.col("sending") < number).select(id_column)
+        earlier = df.join(sent, id_column, "left_semi")
+        df = df.join(sent, id_column, "left_anti")
     df.write.mode("overwrite").parquet(f"{log}/sending={number}")
     sending = spark.read.schema(df.schema).parquet(f"{log}/sending={number}")
     if sending.isEmpty():
-        return
+        return df if earlier is None else earlier
     publish(
         sending,
         topic,
@@ -82,6 +87,7 @@ def publish_new(
         part=number,
     )
     sending.select(id_column).write.mode("overwrite").parquet(f"{done}/sending={number}")
+    return sending if earlier is None else earlier.unionByName(sending)
 
 
 def read_topic_folder(spark, folder: str, topic: str) -> DataFrame:

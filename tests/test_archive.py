@@ -114,6 +114,26 @@ def test_transactions_are_published_once(spark, sf0001, scratch):
     assert topic.exceptAll(rows.select("value")).count() == 0 and topic.count() == rows.count()
 
 
+def test_published_batches_are_written_compressed_and_not_computed_again(spark, sf0001, scratch):
+    import os
+
+    from spendflow.plans import messages as message_jobs
+    from spendflow.sources.topics import read_topic_folder
+
+    whole = transactions(spark, sf0001)
+    half = os.path.join(scratch, "half")
+    whole.where("batch_id % 2 = 0").write.parquet(os.path.join(half, "txn_records.parquet"))
+    first = message_jobs.publish_transactions(spark, half, root=f"{scratch}/out")
+    assert first.inputFiles() and all("/sendings/" in file for file in first.inputFiles())
+    sizes = [os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(f"{scratch}/out/topics") for name in names]
+    assert sum(sizes) < first.agg(F.sum(F.octet_length("value"))).first()[0] / 2
+
+    rows = message_jobs.publish_transactions(spark, sf0001, root=f"{scratch}/out")
+    topic = read_topic_folder(spark, f"{scratch}/out/topics", "shop.txn").select("value")
+    assert rows.count() == rows.select("batch_id").distinct().count() == whole.select("batch_id").distinct().count()
+    assert topic.exceptAll(rows.select("value")).count() == 0 and topic.count() == rows.count()
+
+
 def test_stored_reports_read_back(spark, scratch):
     """Made-up report files."""
     from spendflow.sources.archive import stored_reports
