@@ -66,7 +66,7 @@ def ingest(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parsed(spread(batch)).persist()
+        parsed = msg.parsed(spread(batch, "value")).persist()
         try:
             sinks.write_epoch(batch.select("topic", "partition", "offset", "timestamp", "value"), f"{root}/raw_data", epoch)
             sinks.write_epoch(msg.decode_parsed(parsed), f"{root}/history", epoch)
@@ -88,7 +88,7 @@ def per_message_spend(
     """One tick per readable message: its slot vector as rows; bad messages set aside."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parsed(spread(batch)).persist()
+        parsed = msg.parsed(spread(batch, "value")).persist()
         try:
             rows = message_spend(parsed, slots, with_dimension=False)
             sinks.write_epoch(rows.select("partition", "offset", "slot", "member", "total_amount"), f"{root}/ticks", epoch)
@@ -113,7 +113,7 @@ def vector_ticks(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        read = coerced_vectors(batch, keep_unreadable=True).persist()
+        read = coerced_vectors(spread(batch, "value"), keep_unreadable=True).persist()
         try:
             named = F.lit(None)
             for width, slots in layouts.items():

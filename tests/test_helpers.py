@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.money import cents, from_cents, sum_money
 from spendflow.operators.spend import producer_of
+from spendflow.sources import tables
 from spendflow.sources.tables import spread
 
 
@@ -14,6 +15,13 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
 
 
+def test_spread_bounds_the_text_of_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TEXT_PER_TASK", 1000)
+    texts = spark.range(0, 300, 1, 2).select(F.repeat(F.lit("x"), 100).alias("value"))
+    sizes = spread(texts, "value").rdd.mapPartitions(lambda rows: [sum(len(row.value) for row in rows)]).collect()
+    assert sum(sizes) == 30_000 and max(sizes) <= 2000
+
+
 def test_producer_is_exact_integer_division(spark):
     ids = [0, 999_999_999, 1_000_000_000, 7_000_000_123, 9_007_199_254_740_993]
     got = [r.p for r in spark.createDataFrame([(i,) for i in ids], "batch_id long").select(producer_of().alias("p")).collect()]
