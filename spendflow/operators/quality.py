@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.sources.tables import tasks_for
+
+ROWS_PER_TASK = 500_000
+"""Whole records that a task groups in memory."""
+
 USER_ID_PATTERN = r"\A[0-9a-f]{8}\z"
 """A well-formed user id: eight lower-case hex characters."""
 
@@ -15,9 +20,11 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per record with ``copies``, the times it appeared.
 
     Repeated deliveries are identical rows, so whole rows are grouped: a hash
-    aggregate without any sort.
+    aggregate without any sort.  Nearly all rows differ, so they are dealt out
+    before they are grouped, to as many tasks as keep each one's table small.
     """
-    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = records.repartition(tasks_for(records, ROWS_PER_TASK), "batch_id", "seq")
+    return dealt.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _violation(column: str, value: Column, bad: Column) -> Column:

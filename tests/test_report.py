@@ -79,3 +79,15 @@ def test_approx_overview_is_exact_where_promised_and_close_elsewhere(spark, sf00
         exact.total_count, exact.total_amount, exact.avg_amount)
     assert abs(approx.unique_users - exact.unique_users) <= 0.05 * exact.unique_users
     assert abs(approx.active_cities - exact.active_cities) <= max(1, 0.05 * exact.active_cities)
+
+
+def test_records_are_dealt_out_before_copies_are_counted(spark, sf0001, monkeypatch):
+    from spendflow.operators import quality
+    from spendflow.sources.tables import transactions
+
+    records = transactions(spark, sf0001)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    found = quality.dedupe_records(records.union(records))
+    per_task = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(per_task) == records.select("batch_id", "seq").distinct().count()
+    assert len(per_task) >= 2 * records.count() // 100 and max(per_task) <= 200
