@@ -1,5 +1,6 @@
 """Each operator against a plain restatement of its result, on small made-up rows with odd ones among them."""
 
+import json
 import os
 import random
 import re
@@ -7,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -169,6 +171,29 @@ def test_token_records_round_trip(docs):
         start += len(ids)
 
 
+def test_words_are_encoded_once_and_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        settings = file.read()
+    encoder = token_records.WordEncoder(settings, 2)
+    encoder.encode(pa.chunked_array([["Tree tree, (TREE) tree. tree's", "Bäume, BÄUME"], ["tree\tbäume"]]))
+    assert len(encoder.counts) == 1 + len(["tree", ",", "(", ")", ".", "'s", "bäume"])
+
+    # Odd characters and names of special tokens, made up for the test.
+    texts = [None, "", " \r\n", "<|endoftext|>A<|startoftext|>", "IT'S 's'S don'T 12a3", "İI ŉ ſß ẞ × ÷ ΑΣ", "e\u0301 \u0301x A\u030a",
+             "x\x1cy\x00z\x85q\xa0\u3000", "한국어 中文 😀", *(f"a{chr(c)}B{chr(c)}'s" for c in range(1, 0x400))]
+    plain = json.loads(settings)
+    own = plain | {"added_tokens": [*plain["added_tokens"], {
+        "id": 49408, "content": "B", "single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": False}]}
+    for version in (plain, own, plain | {"normalizer": {"type": "Lowercase"}}):
+        library = Tokenizer.from_str(json.dumps(version))
+        library.encode_special_tokens = True
+        ids, counts = token_records.WordEncoder(json.dumps(version), 2).encode(pa.chunked_array([texts]))
+        for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+            assert found.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 2], text
+
+
 def test_checksum_is_crc32c():
     masked = int(token_records.Crc32c().of(np.frombuffer(b"123456789", np.uint8), np.array([0, 9]))[0])
     value = (masked - 0xA282EAD8) % 2**32
