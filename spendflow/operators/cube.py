spend_cube: count all subtotals in two passes

Symptom: spend_cube moved 437 MB through shuffles for a table of 57 MB (3.8 million records).
Evidence: Each of the five dimensions had a pass of its own, and each pass shuffled nearly all rows of the shoppers twice; the plan had 33 exchanges.
Fix: Subsets with the first dimension are counted in one pass and all others in a second, where a shopper has at most one row for each combination of the other dimensions and these rows are in one task. Each sort order now looks at the row before once, not once for each subset.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1681 -> 1204 s, shuffle 4.47 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 730 -> 487 MB; at 6 GB of input CPU 6842 -> 4767 s, shuffle 27.27 -> 17.50 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 730 -> 537 MB; with hot keys, at 1 GB of input CPU 1399 -> 1070 s, shuffle 3.91 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 629 -> 487 MB.

@@ -40,49 +40,54 @@ def cube(records: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     its user with these values.  Marks add up like counts, so only the few full
     combinations are copied into the subsets, not rows.
 
-    The subsets are taken in turn by their first dimension, and a user's rows are
-    dealt out by its value, so a very busy user is not one task.  Then the rows are
-    reduced to what they are without that dimension.
+    Subsets with the first dimension come first: a user's rows are dealt out by its
+    value, so a very busy user is not one task.  The rows are then reduced to what
+    they are without it.  That leaves a user no more rows than there are combinations
+    of the other dimensions, so the remaining subsets are counted in one more pass.
     """
     names = list(dimensions)
     tasks = tasks_for(records, ROWS_PER_TASK)
     known = F.col("user_id").isNotNull()
+    totals = [F.sum("cents").alias("cents"), F.sum("count").alias("count")]
     rows = records.select(
         *[value.alias(name) for name, value in dimensions.items()], "user_id", cents(F.col("amount")).alias("cents"),
         F.lit(1).alias("count"))
     absent = {name: F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in names}
     counted = []
-    for place, first in enumerate(names):
-        others = names[place + 1 :]
-        rows = rows.groupBy(first, *others, "user_id").agg(F.sum("cents").alias("cents"), F.sum("count").alias("count"))
-        marked, marks = first_of_user(rows.repartition(tasks, "user_id", first), first, others)
-        full = marked.groupBy(first, *others).agg(
-            F.sum("cents").alias("cents"), F.sum("count").alias("count"),
-            *[F.count_if(known & (F.col("marks").bitwiseAND(1 << bit) != 0)).alias(f"users_{bit}") for bit in marks.values()])
+    for fixed in (names[:1], []):
+        kept = [*fixed, *names[1:]]
+        rows = rows.groupBy(*kept, "user_id").agg(*totals).repartition(tasks, "user_id", *fixed)
+        if not kept:
+            continue
+        marked, marks = first_of_user(rows, [(*fixed, *order) for order in prefix_orders(names[1:]) or [()]])
+        full = marked.groupBy(*kept).agg(*totals, *[
+            F.count_if(known & (F.col("marks").bitwiseAND(1 << bit) != 0)).alias(f"users_{bit}") for bit in marks.values()])
         subsets = [F.struct(
-            F.lit(",".join(name for name in names if name == first or name in subset)).alias("dims"),
-            *[F.col(name) if name == first or name in subset else absent[name] for name in names],
+            F.lit(",".join(name for name in names if name in subset)).alias("dims"),
+            *[F.col(name) if name in subset else absent[name] for name in names],
             F.col(f"users_{bit}").alias("users")) for subset, bit in marks.items()]
         counted.append(full.select("cents", "count", F.inline(F.array(*subsets))))
-    users = rows.groupBy("user_id").agg(F.sum("cents").alias("cents"), F.sum("count").alias("count"))
+    users = rows.groupBy("user_id").agg(*totals)
     counted.append(users.select("cents", "count", F.lit("").alias("dims"), *absent.values(), known.cast("long").alias("users")))
     return reduce(DataFrame.unionByName, counted).groupBy("dims", *names).agg(
         from_cents(F.sum("cents")).alias("total_amount"), F.sum("count").alias("count"), F.sum("users").alias("users"))
 
 
-def first_of_user(rows: DataFrame, first: str, others: Sequence[str]) -> tuple[DataFrame, dict[frozenset[str], int]]:
-    """Add ``marks``: a bit for each subset of ``others`` for which a row is its user's first with these values and ``first``."""
-    marks = {frozenset(): 0}
-    by_user = Window.partitionBy("user_id", first)
-    is_first = F.row_number().over(by_user.orderBy(*(others or [first]))) == 1
-    rows = rows.withColumn("marks", is_first.cast("long"))
-    for order in prefix_orders(others):
-        starts = [order[:size] for size in range(1, len(order) + 1) if frozenset(order[:size]) not in marks]
-        added = F.col("marks")
-        for start in starts:
-            bit = marks[frozenset(start)] = len(marks)
-            # The user's row before this one, in this order, has other values.
-            before = F.lag(F.struct(*start)).over(by_user.orderBy(*order))
-            added += F.when(F.struct(*start).eqNullSafe(before), 0).otherwise(1 << bit)
-        rows = rows.withColumn("marks", added)
+def first_of_user(rows: DataFrame, orders: Sequence[tuple[str, ...]]) -> tuple[DataFrame, dict[frozenset[str], int]]:
+    """Add ``marks``: a bit for each subset that starts one of ``orders``, set if a row is its user's first with these values."""
+    marks = {}
+    rows = rows.withColumn("marks", F.lit(0).cast("long"))
+    for order in orders:
+        # The user's row before this one, in this order; rows of one window agree in the first name.
+        by_user = Window.partitionBy("user_id", order[0]).orderBy(*order[1:] or order)
+        rows = rows.withColumn("before", F.lag(F.struct(*order)).over(by_user))
+        differs, added = F.col("before").isNull(), F.col("marks")
+        for size, name in enumerate(order, 1):
+            if size > 1:
+                differs |= ~F.col(name).eqNullSafe(F.col("before")[name])
+            start = frozenset(order[:size])
+            if start not in marks:
+                bit = marks[start] = len(marks)
+                added += F.when(differs, 1 << bit).otherwise(0)
+        rows = rows.withColumn("marks", added).drop("before")
     return rows, marks
