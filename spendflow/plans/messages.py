@@ -57,9 +57,8 @@ def encode_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_transactions(spark: SparkSession, base_dir: str, root: str | None = None,
                          bootstrap_servers: str | None = None) -> DataFrame:
     """Publish each batch of the flat table to the transaction topic, once per ``root``."""
-    encoded = msg.encode_batches(transactions(spark, base_dir))
-    return publish_new(encoded, "batch_id", root or run_folder(spark, "publish"), TRANSACTION_TOPIC,
-                       bootstrap_servers=bootstrap_servers)
+    return publish_new(transactions(spark, base_dir), "batch_id", root or run_folder(spark, "publish"), TRANSACTION_TOPIC,
+                       bootstrap_servers=bootstrap_servers, encode=msg.encode_batches)
 
 
 def append_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ deployments that land topics on shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,19 @@ def publish_new(
     topic: str,
     key: Column | None = None,
     bootstrap_servers: str | None = None,
+    encode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Publish the rows whose id no earlier call with the same ``root`` has sent.
 
+    ``encode`` makes messages, with the same ids, out of the rows of ``df``.  Rows of
+    ids sent earlier are left out before it, so only new messages are made for sending.
+
     What is about to be sent is written down first, under the number of the
     sending; in a folder topic (``root``/topics) a sending that was cut short is
     replaced by the next call.  With Kafka its messages may arrive twice.
 
-    Returns the rows of ``df``.  Those sent now are read from what was written
-    down, not computed again.
+    Returns the messages of all rows of ``df``.  Those sent now are read from what
+    was written down, not computed again.
     """
     spark = df.sparkSession
     log, done, number, earlier = f"{root}/sendings", f"{root}/sent", 0, None
@@ -72,8 +78,9 @@ def publish_new(
         sent = spark.read.parquet(done)
         number = sent.agg(F.max("sending")).first()[0] + 1
         sent = sent.where(F.col("sending") < number).select(id_column)
-        earlier = df.join(sent, id_column, "left_semi")
+        earlier = encode(df.join(sent, id_column, "left_semi"))
         df = df.join(sent, id_column, "left_anti")
+    df = encode(df)
     df.write.mode("overwrite").parquet(f"{log}/sending={number}")
     sending = spark.read.schema(df.schema).parquet(f"{log}/sending={number}")
     if sending.isEmpty():

@@ -136,6 +136,29 @@ def test_published_batches_are_written_compressed_and_not_computed_again(spark,
     assert topic.exceptAll(rows.select("value")).count() == 0 and topic.count() == rows.count()
 
 
+def test_batches_sent_earlier_are_left_out_before_encoding(spark, sf0001, scratch):
+    """With repeated rows, missing texts and rows without a batch, which are sent each time."""
+    from pyspark.sql import functions as F
+
+    from spendflow.plans import messages as message_jobs
+    from spendflow.sources.topics import read_topic_folder
+
+    whole = transactions(spark, sf0001).withColumn("city", F.when(F.col("seq") % 3 > 0, F.col("city")))
+    whole = whole.unionByName(whole.where("seq = 1")).unionByName(whole.limit(3).withColumn("batch_id", F.lit(None).cast("long")))
+    whole.write.parquet(f"{scratch}/all/txn_records.parquet")
+    whole.where("batch_id % 2 = 0 or batch_id is null").write.parquet(f"{scratch}/some/txn_records.parquet")
+    message_jobs.publish_transactions(spark, f"{scratch}/some", root=f"{scratch}/out")
+    rows = message_jobs.publish_transactions(spark, f"{scratch}/all", root=f"{scratch}/out")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [batch_id") < plan.index("Join LeftSemi")  # the join runs first
+
+    expected = message_jobs.encode_batches(spark, f"{scratch}/all")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    topic = [row.value for row in read_topic_folder(spark, f"{scratch}/out/topics", "shop.txn").collect()]
+    without_batch = [row.value for row in expected.where("batch_id is null").collect()]
+    assert sorted(topic) == sorted([row.value for row in expected.collect()] + without_batch)
+
+
 def test_stored_reports_read_back(spark, scratch):
     """Made-up report files."""
     from spendflow.sources.archive import stored_reports
