@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,13 +62,16 @@ def ingest(
     Per micro-batch: the raw message values go to ``raw_data``, decoded
     records to ``history``, per-message 20-slot spend rows to
     ``processed`` and unreadable messages to ``quarantine`` -- each under
-    the micro-batch's id.
+    the micro-batch's id.  The topic itself is read once: the others are made
+    from ``raw_data``.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parsed(spread(batch, "value")).persist()
+        text, raw = Observation(), batch.select("topic", "partition", "offset", "timestamp", "value")
+        sinks.write_epoch(raw.observe(text, F.sum(F.octet_length("value")).alias("size")), f"{root}/raw_data", epoch)
+        stored = batch.sparkSession.read.schema(raw.schema).parquet(sinks.epoch_path(f"{root}/raw_data", epoch))
+        parsed = msg.parsed(spread(stored, text.get["size"] or 0)).persist()
         try:
-            sinks.write_epoch(batch.select("topic", "partition", "offset", "timestamp", "value"), f"{root}/raw_data", epoch)
             sinks.write_epoch(msg.decode_parsed(parsed), f"{root}/history", epoch)
             sinks.write_epoch(message_spend(parsed, slots), f"{root}/processed", epoch)
             sinks.write_epoch(msg.bad_parsed(parsed), f"{root}/quarantine", epoch)

@@ -85,6 +85,26 @@ def test_ingest_outputs_are_replay_safe(spark, sf0001, scratch):
     assert history.count() == decode_batches(full).count()
 
 
+def test_ingest_reads_the_topic_once(spark, sf0001, scratch):
+    from spendflow.operators.layouts import read_layout
+    from spendflow.streaming import jobs as streams
+    from spendflow.streaming.sources import stream_table
+
+    slots = read_layout(spark.read.parquet(f"{sf0001}/slot_layouts.parquet"), "full20")
+    query = streams.ingest(stream_table(spark, sf0001, "txn_messages"), slots, scratch, f"{scratch}/_checkpoint")
+    query.awaitTermination()
+    # Spark counts a row each time that it is read.
+    read = sum(progress["numInputRows"] for progress in query.recentProgress)
+    assert read == messages(spark, sf0001).count() == spark.read.parquet(f"{scratch}/raw_data").count()
+
+
+def test_ingest_of_a_topic_without_messages(spark, sf0001, scratch):
+    data = os.path.join(scratch, "data")
+    _copy_lookups(spark, sf0001, data)
+    spark.read.parquet(f"{sf0001}/txn_messages.parquet").where("topic != 'shop.txn'").write.parquet(f"{data}/txn_messages.parquet")
+    assert jobs.stream_spend_ingest(spark, data, root=f"{scratch}/state").count() == 0
+
+
 def _split_by_arrival(spark, src, dest, table, time_col, fraction=0.6):
     """Copy ``table`` into ``dest`` as two files split by ``time_col``; return a function adding the second."""
     rows = spark.read.parquet(f"{src}/{table}.parquet")
